@@ -30,7 +30,7 @@ class TableStore:
         writer.parquet(self.path(name))
         # Read back with the written schema: partition columns keep their
         # type and position instead of being inferred from folder names.
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
