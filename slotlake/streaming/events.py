@@ -118,7 +118,7 @@ def stream_event_volume_by_day(spark: SparkSession, patient_path: str, external_
                               max_files_per_trigger)
              .unionByName(read_feed_stream(spark, external_path, "external_booking_events",
                                            "external", max_files_per_trigger)))
-        late = (F.timestamp_diff("SECOND", "created_at", ARRIVAL_COLUMN) > late_after_hours * 3600)
+        late = (F.timestamp_diff("MICROSECOND", "created_at", ARRIVAL_COLUMN) > int(late_after_hours * 3_600_000_000))
         return s.select("feed", F.to_date("created_at").alias("event_day"), "booking_event_id",
                         F.lit(1).cast("bigint").alias("deliveries"),
                         late.cast("bigint").alias("late_deliveries"))
