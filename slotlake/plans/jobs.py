@@ -21,7 +21,7 @@ from slotlake.operators import analytics, dimensions, engagement, events, grid,
 from slotlake.operators import quality, staging
 from slotlake.operators.marts import monthly_kpi_summary as kpi_summary
 from slotlake.plans import event_loads as loads
-from slotlake.plans.build import STORED_TABLES, WarehouseBuild
+from slotlake.plans.build import PARTITIONING, STORED_TABLES, WarehouseBuild
 from slotlake.plans.declared_tests import (
     ACCEPTED_VALUES, COMPOSITE_KEYS, FOREIGN_KEYS, RAW_NOT_NULL, TIME_COLUMNS, UNIQUE,
     declared_suite)
@@ -57,10 +57,17 @@ def _store(spark: SparkSession, label: str) -> TableStore:
 
 def _build(spark: SparkSession, source_dir: str, params: BuildParams = DOCUMENTED,
            stored: str | None = None) -> WarehouseBuild:
+    """A build; with ``stored`` every model is written on the way."""
     store = _store(spark, stored) if stored else None
     return WarehouseBuild(spark, _raw(spark, source_dir), params, store)
 
 
+def _model(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Build one model as a single plan and store only that table."""
+    df = _build(spark, source_dir).table(name)
+    return _store(spark, name).write(name, df, PARTITIONING.get(name))
+
+
 # ----------------------------------------------------------- staging views
 def stg_patients(spark, source_dir):
     return staging.stg_patients(_raw(spark, source_dir).patients)
@@ -126,7 +133,7 @@ def date_spine(spark, source_dir):
 
 
 def dim_dates(spark, source_dir):
-    return _build(spark, source_dir, stored="dim_dates").dim_dates
+    return _model(spark, source_dir, "dim_dates")
 
 
 def dim_dates_as_written(spark, source_dir):
@@ -139,28 +146,28 @@ def full_weeks_per_month(spark, source_dir):
 
 
 def dim_patients(spark, source_dir):
-    return _build(spark, source_dir, stored="dim_patients").dim_patients
+    return _model(spark, source_dir, "dim_patients")
 
 
 def dim_doctors(spark, source_dir):
-    return _build(spark, source_dir, stored="dim_doctors").dim_doctors
+    return _model(spark, source_dir, "dim_doctors")
 
 
 def dim_clinics(spark, source_dir):
-    return _build(spark, source_dir, stored="dim_clinics").dim_clinics
+    return _model(spark, source_dir, "dim_clinics")
 
 
 def dim_calendars(spark, source_dir):
-    return _build(spark, source_dir, stored="dim_calendars").dim_calendars
+    return _model(spark, source_dir, "dim_calendars")
 
 
 def dim_bookings(spark, source_dir):
-    return _build(spark, source_dir, stored="dim_bookings").dim_bookings
+    return _model(spark, source_dir, "dim_bookings")
 
 
 # -------------------------------------------------------------------- facts
 def fact_booking_events(spark, source_dir):
-    return _build(spark, source_dir, stored="fact_booking_events").fact_booking_events
+    return _model(spark, source_dir, "fact_booking_events")
 
 
 def calendar_active_days(spark, source_dir):
@@ -173,7 +180,7 @@ def calendar_active_days(spark, source_dir):
 
 
 def fact_booking_calendar_daily(spark, source_dir):
-    return _build(spark, source_dir, stored="fact_booking_calendar_daily").fact_booking_calendar_daily
+    return _model(spark, source_dir, "fact_booking_calendar_daily")
 
 
 def fact_booking_calendar_daily_as_written(spark, source_dir):
@@ -197,7 +204,7 @@ def doctor_first_engaged_month(spark, source_dir):
 
 
 def fact_doctors_engagement(spark, source_dir):
-    return _build(spark, source_dir, stored="fact_doctors_engagement").fact_doctors_engagement
+    return _model(spark, source_dir, "fact_doctors_engagement")
 
 
 def fact_doctors_engagement_as_written(spark, source_dir):
@@ -219,7 +226,7 @@ def patient_consecutive_month_engagement(spark, source_dir):
 
 
 def fact_patients_engagement(spark, source_dir):
-    return _build(spark, source_dir, stored="fact_patients_engagement").fact_patients_engagement
+    return _model(spark, source_dir, "fact_patients_engagement")
 
 
 def fact_patients_engagement_as_written(spark, source_dir):
@@ -228,7 +235,7 @@ def fact_patients_engagement_as_written(spark, source_dir):
 
 # -------------------------------------------------------------------- marts
 def mart_doctors_monthly(spark, source_dir):
-    return _build(spark, source_dir, stored="mart_doctors_monthly").mart_doctors_monthly
+    return _model(spark, source_dir, "mart_doctors_monthly")
 
 
 def mart_doctors_monthly_as_written(spark, source_dir):
@@ -236,7 +243,7 @@ def mart_doctors_monthly_as_written(spark, source_dir):
 
 
 def mart_doctors_metrics(spark, source_dir):
-    return _build(spark, source_dir, stored="mart_doctors_metrics").mart_doctors_metrics
+    return _model(spark, source_dir, "mart_doctors_metrics")
 
 
 def mart_doctors_metrics_as_written(spark, source_dir):
@@ -244,7 +251,7 @@ def mart_doctors_metrics_as_written(spark, source_dir):
 
 
 def mart_patient_metrics(spark, source_dir):
-    return _build(spark, source_dir, stored="mart_patient_metrics").mart_patient_metrics
+    return _model(spark, source_dir, "mart_patient_metrics")
 
 
 def mart_patient_metrics_as_written(spark, source_dir):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -44,21 +42,36 @@ def table_path(base_dir: str, table: str) -> str:
     return f"{base_dir.rstrip('/')}/{table}.parquet"
 
 
-@dataclass
 class RawTables:
-    """The eight raw tables of one export; event feeds keep ingested_at."""
+    """The eight raw tables of one export; event feeds keep ingested_at.
+
+    Built from frames directly, or lazily by ``load_raw``: a table is
+    validated and scanned only when a job first asks for it.
+    """
 
-    patients: DataFrame
-    doctors: DataFrame
-    clinics: DataFrame
-    calendars: DataFrame
-    patient_bookings: DataFrame
-    external_bookings: DataFrame
-    patient_booking_events: DataFrame
-    external_booking_events: DataFrame
+    def __init__(self, spark: SparkSession | None = None, base_dir: str | None = None,
+                 **frames: DataFrame):
+        unknown = set(frames) - set(RAW_TABLES)
+        if unknown:
+            raise ValueError(f"unknown raw tables {sorted(unknown)}")
+        self._spark = spark
+        self._base_dir = base_dir
+        self._frames: dict[str, DataFrame] = dict(frames)
 
     def get(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in RAW_TABLES:
+            raise KeyError(name)
+        if name not in self._frames:
+            if self._spark is None or self._base_dir is None:
+                raise KeyError(f"raw table {name} was not provided")
+            self._frames[name] = read_source(self._spark, table_path(self._base_dir, name), name,
+                                             with_arrival=name in EVENT_FEEDS)
+        return self._frames[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in RAW_TABLES:
+            raise AttributeError(name)
+        return self.get(name)
 
     def business_events(self, name: str) -> DataFrame:
         """An event feed without its arrival column."""
@@ -67,7 +80,5 @@ class RawTables:
 
 
 def load_raw(spark: SparkSession, base_dir: str) -> RawTables:
-    """Read all eight raw tables from ``base_dir/<table>.parquet``."""
-    frames = {t: read_source(spark, table_path(base_dir, t), t, with_arrival=t in EVENT_FEEDS)
-              for t in RAW_TABLES}
-    return RawTables(**frames)
+    """The raw tables under ``base_dir/<table>.parquet``, read on first use."""
+    return RawTables(spark=spark, base_dir=base_dir)
