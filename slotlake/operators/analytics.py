@@ -71,3 +71,43 @@ def booking_id_feed_clashes(patient: DataFrame, external: DataFrame) -> DataFram
     return (p.join(e, "booking_id")
             .select("booking_id", "patient_rows", "external_rows",
                     F.coalesce(same, F.lit(False)).alias("same_patient")))
+
+
+def clinic_monthly_bookings(pairs: DataFrame, calendars: DataFrame) -> DataFrame:
+    """Confirmed same-day bookings per clinic and month.
+
+    Each confirmed pair is attributed to the clinic of its calendar (via a
+    per-calendar lookup reduced to distinct (calendar_id, clinic_id) first),
+    then counted with distinct patients and doctors and the mobile share.
+    """
+    clinic_of = calendars.select("calendar_id", "clinic_id").distinct()
+    joined = pairs.join(clinic_of, "calendar_id")
+    return (joined.groupBy("clinic_id", "year_month")
+            .agg(F.count(F.lit(1)).alias("bookings"),
+                 F.count_distinct("patient_id").alias("distinct_patients"),
+                 F.count_distinct("doctor_id").alias("distinct_doctors"),
+                 F.count_if("is_mobile").alias("mobile_bookings"))
+            .withColumn("mobile_share", F.col("mobile_bookings") / F.col("bookings")))
+
+
+def engagement_streaks(monthly: DataFrame, entity: str = "doctor_id") -> DataFrame:
+    """Longest and latest run of consecutive engaged months per entity.
+
+    Gaps and islands over engaged months only: months minus their rank
+    within the entity give a constant per run of consecutive months.  The
+    window per entity holds at most one row per month.
+    """
+    from pyspark.sql import Window
+    engaged = (monthly.where(F.col("is_engaged_month") & F.col(entity).isNotNull())
+               .select(entity, "year_month"))
+    w = Window.partitionBy(entity).orderBy("year_month")
+    index = F.year("year_month") * 12 + F.month("year_month")
+    runs = (engaged.withColumn("_island", index - F.row_number().over(w))
+            .groupBy(entity, "_island")
+            .agg(F.min("year_month").alias("start"), F.max("year_month").alias("end"),
+                 F.count(F.lit(1)).alias("months")))
+    return (runs.groupBy(entity)
+            .agg(F.max("months").alias("longest_streak_months"),
+                 F.max_by("months", "end").alias("latest_streak_months"),
+                 F.max("end").alias("latest_engaged_month"),
+                 F.sum("months").alias("engaged_months")))

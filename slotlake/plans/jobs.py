@@ -287,6 +287,17 @@ def advance_booking_lead_days(spark, source_dir):
     return analytics.advance_booking_lead_days(bookings, b.creations)
 
 
+def clinic_monthly_bookings(spark, source_dir):
+    """Confirmed same-day bookings, patients, doctors and mobile share per clinic-month."""
+    b = _build(spark, source_dir)
+    return analytics.clinic_monthly_bookings(b.confirmed_bookings, b.dim_calendars)
+
+
+def doctor_engagement_streaks(spark, source_dir):
+    """Longest and latest run of consecutive engaged months per doctor."""
+    return analytics.engagement_streaks(_build(spark, source_dir).doctor_monthly)
+
+
 # ------------------------------------------------------------------- builds
 def build_doctor_kpis(spark, source_dir):
     """Nightly build of every table up to the monthly doctor KPIs."""
