@@ -111,3 +111,25 @@ def engagement_streaks(monthly: DataFrame, entity: str = "doctor_id") -> DataFra
                  F.max_by("months", "end").alias("latest_streak_months"),
                  F.max("end").alias("latest_engaged_month"),
                  F.sum("months").alias("engaged_months")))
+
+
+def patient_cohort_retention(instances: DataFrame) -> DataFrame:
+    """Monthly retention of patients grouped by their first booking month.
+
+    Patient-months are reduced to distinct pairs first (one row per patient
+    and month, whatever the booking volume); the cohort of a patient is its
+    earliest month.  Patients without an id are left out.
+    """
+    from slotlake.functions.dates import month_gap
+    active = (instances.where(F.col("patient_id").isNotNull())
+              .select("patient_id", "year_month").distinct())
+    first = active.groupBy("patient_id").agg(F.min("year_month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    per_month = (active.join(first, "patient_id")
+                 .groupBy("cohort_month", "year_month")
+                 .agg(F.count(F.lit(1)).alias("active_patients")))
+    return (per_month.join(F.broadcast(sizes), "cohort_month")
+            .select("cohort_month", "year_month",
+                    month_gap("cohort_month", "year_month").alias("months_since_first"),
+                    "cohort_size", "active_patients",
+                    (F.col("active_patients") / F.col("cohort_size")).alias("retention_rate")))

@@ -298,6 +298,11 @@ def doctor_engagement_streaks(spark, source_dir):
     return analytics.engagement_streaks(_build(spark, source_dir).doctor_monthly)
 
 
+def patient_cohort_retention(spark, source_dir):
+    """Share of each first-booking-month cohort of patients active in later months."""
+    return analytics.patient_cohort_retention(_build(spark, source_dir).patient_instances)
+
+
 # ------------------------------------------------------------------- builds
 def build_doctor_kpis(spark, source_dir):
     """Nightly build of every table up to the monthly doctor KPIs."""
