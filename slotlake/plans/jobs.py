@@ -11,6 +11,7 @@ Parameters default to the reporting setup: a 2025 date spine, run date
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -307,23 +308,21 @@ def patient_cohort_retention(spark, source_dir):
 def build_doctor_kpis(spark, source_dir):
     """Nightly build of every table up to the monthly doctor KPIs."""
     b = _build(spark, source_dir, stored="doctor-kpis")
-    for name in ("dim_dates", "dim_calendars", "dim_bookings", "fact_booking_events",
-                 "fact_booking_calendar_daily", "fact_doctors_engagement", "mart_doctors_monthly"):
-        b.table(name)
-    return b.mart_doctors_metrics
+    return b.build(["dim_dates", "dim_calendars", "dim_bookings", "fact_booking_events",
+                    "fact_booking_calendar_daily", "fact_doctors_engagement", "mart_doctors_monthly",
+                    "mart_doctors_metrics"])["mart_doctors_metrics"]
 
 
 def build_patient_kpis(spark, source_dir):
     """Nightly build of every table up to the monthly patient KPIs."""
     b = _build(spark, source_dir, stored="patient-kpis")
-    for name in ("dim_dates", "dim_calendars", "dim_bookings", "fact_booking_events",
-                 "fact_booking_calendar_daily", "fact_patients_engagement"):
-        b.table(name)
-    return b.mart_patient_metrics
+    return b.build(["dim_dates", "dim_calendars", "dim_bookings", "fact_booking_events",
+                    "fact_booking_calendar_daily", "fact_patients_engagement",
+                    "mart_patient_metrics"])["mart_patient_metrics"]
 
 
 def _test_tables(b: WarehouseBuild, staged_events: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    tables = {name: b.table(name) for name in STORED_TABLES}
+    tables = b.build_all()
     for name in ("stg_patients", "stg_doctors", "stg_clinics", "stg_calendars",
                  "stg_patient_bookings", "stg_external_bookings"):
         tables[name] = b.table(name)
@@ -332,12 +331,16 @@ def _test_tables(b: WarehouseBuild, staged_events: dict[str, DataFrame]) -> dict
 
 
 def _staged_events(spark, raw: RawTables, store: TableStore | None) -> dict[str, DataFrame]:
-    out = {}
-    for feed, src in (("patient", raw.patient_booking_events), ("external", raw.external_booking_events)):
+    """Both staging event tables after nightly strict loads (feeds in parallel)."""
+    def one(feed_src):
+        feed, src = feed_src
         name = loads.STAGING_NAMES[feed]
         tables = loads.replay_event_loads(spark, {feed: src}, *loads.cutoff_range(spark, src))
-        out[name] = store.write(name, tables[name]) if store else tables[name]
-    return out
+        return name, (store.write(name, tables[name]) if store else tables[name])
+
+    feeds = [("patient", raw.patient_booking_events), ("external", raw.external_booking_events)]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        return dict(pool.map(one, feeds))
 
 
 def build_warehouse(spark, source_dir):
@@ -383,11 +386,13 @@ def check_primary_keys(spark, source_dir):
 
 def check_unique(spark, source_dir):
     b = _build(spark, source_dir, stored="check-unique")
+    b.build([t for t, _ in UNIQUE])
     return _union([quality.check_unique(b.table(t), t, c) for t, c in UNIQUE])
 
 
 def check_composite_keys(spark, source_dir):
     b = _build(spark, source_dir, stored="check-keys")
+    b.build([t for t, _ in COMPOSITE_KEYS])
     frames = []
     for t, (month, entity) in COMPOSITE_KEYS:
         frames.append(quality.check_composite_key(b.table(t), t, [month, entity])
@@ -397,6 +402,7 @@ def check_composite_keys(spark, source_dir):
 
 def check_foreign_keys(spark, source_dir):
     b = _build(spark, source_dir, stored="check-fk")
+    b.build(sorted({t for fk in FOREIGN_KEYS for t in (fk[0], fk[2])}))
     return _union([quality.check_foreign_key(b.table(c), c, col, b.table(p), k)
                    for c, col, p, k in FOREIGN_KEYS])
 
@@ -459,9 +465,20 @@ def _replayed(spark, source_dir, lookback=None, label="event-load") -> DataFrame
     tables = loads.replay_event_loads(spark, feeds, *loads.cutoff_range(spark, *feeds.values()),
                                       lookback=lookback)
     store = _store(spark, label)
-    for name in loads.STAGING_NAMES.values():
-        store.write(name, tables[name])
-    return store.write(loads.FACT_NAME, tables[loads.FACT_NAME]).select(*loads.OUTPUT_COLUMNS)
+    written = _write_all(store, tables)
+    return written[loads.FACT_NAME].select(*loads.OUTPUT_COLUMNS)
+
+
+def _write_all(store: TableStore, tables: dict[str, DataFrame], version: int | None = None):
+    """Write independent tables as concurrent Spark jobs."""
+    def one(item):
+        name, df = item
+        if version is None:
+            return name, store.write(name, df)
+        return name, store.write_version(name, version, df)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        return dict(pool.map(one, tables.items()))
 
 
 def incremental_event_load(spark, source_dir):
@@ -502,15 +519,13 @@ def daily_incremental_refresh(spark, source_dir):
     if last > first:
         before = last - dt.timedelta(days=1)
         history = loads.replay_event_loads(spark, feeds, first, before)
-        for name, df in history.items():
-            store.write_version(name, loads.run_version(before), df)
+        _write_all(store, history, loads.run_version(before))
     fact = loads.nightly_event_load(store, raw.patient_booking_events, raw.external_booking_events, last)
     build = WarehouseBuild(spark, raw, DOCUMENTED, TableStore(spark, store.path("tonight")),
                            event_log=fact.select(*EVENT_COLUMNS))
-    build.fact_doctors_engagement
-    build.fact_patients_engagement
-    build.mart_patient_metrics
-    return build.mart_doctors_metrics
+    tables = build.build(["fact_booking_calendar_daily", "fact_doctors_engagement", "fact_patients_engagement",
+                          "mart_doctors_monthly", "mart_doctors_metrics", "mart_patient_metrics"])
+    return tables["mart_doctors_metrics"]
 
 
 def new_events_by_event_time(spark, source_dir):
