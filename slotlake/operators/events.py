@@ -97,3 +97,28 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     keeps every untouched target row.
     """
     return target.join(batch.select(*keys).distinct(), keys, "left_anti").unionByName(batch)
+
+
+def load_incremental(source: DataFrame, existing: DataFrame | None, keys: list[str],
+                     order: list[str], loaded_at: dt.datetime, time_col: str = "created_at",
+                     lookback: dt.timedelta | None = None, full_refresh: bool = False) -> DataFrame:
+    """One incremental load of ``source`` into a keyed table; returns the
+    table's new contents.
+
+    First run or full refresh: every source row.  Otherwise: source rows
+    whose ``time_col`` is strictly newer than the existing maximum minus
+    ``lookback``.  Taken rows are reduced to the greatest per key by
+    ``order``, stamped ``_loaded_at`` and upserted (never deleting).
+    """
+    if existing is None or full_refresh:
+        taken = source
+    else:
+        seconds = int((lookback or dt.timedelta(0)).total_seconds())
+        back = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds).cast("decimal(18,6)"))
+        high = existing.agg(F.max(time_col)).scalar() - back
+        taken = source.where(F.col(time_col) > F.coalesce(high, F.lit(FLOOR_TIME).cast("timestamp_ntz")))
+    reduced = latest_per_key(taken, keys, order)
+    stamped = stamp_load(reduced, loaded_at).select(*source.columns, "_loaded_at")
+    if existing is None or full_refresh:
+        return stamped
+    return upsert(existing.select(*stamped.columns), stamped, keys)

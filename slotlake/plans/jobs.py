@@ -126,22 +126,30 @@ def load_raw_sources(spark, source_dir):
 
 
 # --------------------------------------------------------------- dimensions
+def _check_calendars(spark, source_dir) -> None:
+    """Validate the calendars export that date tables are laid against."""
+    _raw(spark, source_dir).get("calendars")
+
+
 def date_spine(spark, source_dir):
-    """Days of the reporting spine (the calendars export is validated)."""
-    _raw(spark, source_dir)
+    """Days of the reporting spine."""
+    _check_calendars(spark, source_dir)
     from slotlake.functions.dates import date_spine as spine
     return spine(spark, DOCUMENTED.start, DOCUMENTED.end)
 
 
 def dim_dates(spark, source_dir):
+    _check_calendars(spark, source_dir)
     return _model(spark, source_dir, "dim_dates")
 
 
 def dim_dates_as_written(spark, source_dir):
+    _check_calendars(spark, source_dir)
     return _build(spark, source_dir, AS_WRITTEN).dim_dates
 
 
 def full_weeks_per_month(spark, source_dir):
+    _check_calendars(spark, source_dir)
     b = _build(spark, source_dir)
     return dimensions.full_weeks_per_month(b.dim_dates)
 
