@@ -20,6 +20,14 @@ FEEDS = {"patient": 0, "external": 1}
 # Stored in place of an empty target's maximum, as the original loads do.
 FLOOR_TIME = dt.datetime(1900, 1, 1)
 VERSION_ORDER = ["created_at", ARRIVAL_COLUMN, FEED_RANK]
+# Event ids per stored partition; a key's partition depends on its id only.
+IDS_PER_PARTITION = 1 << 20
+
+
+def event_partition(ids_per_partition: int = IDS_PER_PARTITION) -> Column:
+    """Stored partition of an event id.  Ids come from one sequence, so a
+    night's new events fall into the newest few partitions."""
+    return F.floor(F.col(EVENT_KEY) / F.lit(ids_per_partition)).cast("bigint")
 
 
 def tag_feed(df: DataFrame, feed: str) -> DataFrame:

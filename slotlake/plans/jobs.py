@@ -472,8 +472,7 @@ def _replayed(spark, source_dir, lookback=None, label="event-load") -> DataFrame
     feeds = _feeds(raw)
     tables = loads.replay_event_loads(spark, feeds, *loads.cutoff_range(spark, *feeds.values()),
                                       lookback=lookback)
-    store = _store(spark, label)
-    written = _write_all(store, tables)
+    written = loads.store_loaded_tables(_store(spark, label), tables)
     return written[loads.FACT_NAME].select(*loads.OUTPUT_COLUMNS)
 
 
@@ -526,8 +525,7 @@ def daily_incremental_refresh(spark, source_dir):
     store = _store(spark, "nightly")
     if last > first:
         before = last - dt.timedelta(days=1)
-        history = loads.replay_event_loads(spark, feeds, first, before)
-        _write_all(store, history, loads.run_version(before))
+        loads.store_loaded_tables(store, loads.replay_event_loads(spark, feeds, first, before))
     fact = loads.nightly_event_load(store, raw.patient_booking_events, raw.external_booking_events, last)
     build = WarehouseBuild(spark, raw, DOCUMENTED, TableStore(spark, store.path("tonight")),
                            event_log=fact.select(*EVENT_COLUMNS))

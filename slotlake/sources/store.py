@@ -8,7 +8,10 @@ version intact and a replayed run rewrites the same version number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+PART_COLUMN = "_part"
 
 
 class TableStore:
@@ -32,8 +35,10 @@ class TableStore:
         # type and position instead of being inferred from folder names.
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema=None) -> DataFrame:
+        """Read table ``name``; pass its schema when it may hold no rows."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
         return self._fs_exists(self.path(name))
@@ -63,6 +68,42 @@ class TableStore:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/v={version}")
         return self.read_version(name, version)
 
+    # -- keyed tables merged in place, partition by partition ------------
+    def merge_partitions(self, name: str, batch: DataFrame, keys: list[str], part: Column,
+                         prefer: list[str] | None = None) -> DataFrame:
+        """Upsert ``batch`` into keyed table ``name``, rewriting only the
+        partitions the batch touches.
+
+        ``part`` maps a key to its partition and must depend on the key
+        only, so a key never moves and untouched partitions are never read
+        or written.  The batch (one row per key) replaces stored rows with
+        the same key; with ``prefer`` (an ordering) a stored row is kept
+        when it is greater.  Re-applying a batch yields the same table, so
+        a run interrupted during its commit can simply be repeated.
+        """
+        batch = batch.withColumn(PART_COLUMN, part)
+        path = self.path(name)
+        if not self.exists(name):
+            batch.write.partitionBy(PART_COLUMN).parquet(path)
+            return self.read(name, batch.schema)
+        touched = [r[0] for r in batch.select(PART_COLUMN).distinct().collect()]
+        target = self.spark.read.schema(batch.schema).parquet(path)
+        current = target.where(F.col(PART_COLUMN).isin(touched)) if touched else target.limit(0)
+        if prefer is None:
+            merged = current.join(batch.select(*keys).distinct(), keys, "left_anti").unionByName(batch)
+        else:
+            from slotlake.functions.rows import latest_per_key
+            merged = latest_per_key(current.unionByName(batch), keys, prefer)
+        (merged.select(*batch.columns).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(PART_COLUMN).parquet(path))
+        return self.read(name, batch.schema)
+
+    def write_partitioned(self, name: str, df: DataFrame, part: Column) -> DataFrame:
+        """Replace keyed table ``name`` completely (first or full-refresh load)."""
+        out = df.withColumn(PART_COLUMN, part)
+        out.write.mode("overwrite").partitionBy(PART_COLUMN).parquet(self.path(name))
+        return self.read(name, out.schema)
+
     # -- file system helpers (Hadoop API, works on HDFS/S3/local) -------
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm

@@ -1,12 +1,13 @@
 """Streaming ingestion and monitoring of the two event feeds.
 
-Both jobs read the landing folders as file streams with declared schemas,
-keep their progress in a checkpoint and write results through
-``foreachBatch`` into versioned tables whose version is the micro-batch id.
-A batch always builds on the newest version *before* its own id, so a
-batch replayed after a crash rewrites the same version from the same base:
-no row is lost or doubled.  No watermark is used, because late events must
-never be dropped.
+Both jobs read the landing folders as file streams with declared schemas
+and keep their progress in a checkpoint.  The event table is merged in
+place, micro-batch by micro-batch, rewriting only the id-range partitions
+a batch touches; since a stored row is replaced only by a later version,
+a batch replayed after a crash changes nothing.  The small per-day volume
+tables are versioned by micro-batch id and each batch builds on the newest
+version before its own, so a replay rewrites the same version.  No
+watermark is used, because late events must never be dropped.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotlake.operators.events import FEED_RANK, latest_versions, tag_feed
+from slotlake.operators.events import (
+    EVENT_KEY, FEED_RANK, event_partition, latest_versions, tag_feed)
 from slotlake.sources.schemas import ARRIVAL_COLUMN, EVENT_COLUMNS, declared_schema
 from slotlake.sources.store import TableStore
 
@@ -56,14 +58,16 @@ def _run(query_builder, checkpoint: str, available_now: bool = True, timeout_s:
 
 
 def merge_latest(store: TableStore, table: str):
-    """foreachBatch function: keep the latest version of each event id."""
+    """foreachBatch function: keep the latest version of each event id.
+
+    The batch is reduced to one row per id and merged into the partitions
+    holding those ids only; a stored row survives when it is the later
+    version.  Replaying a batch merges the same rows again: no change.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*EVENT_COLUMNS, ARRIVAL_COLUMN, FEED_RANK)
         reduced = latest_versions(rows, order=VERSION_ORDER)
-        prev = store.read_latest(table, before=batch_id)
-        merged = reduced if prev is None else latest_versions(
-            prev.select(*rows.columns).unionByName(reduced), order=VERSION_ORDER)
-        store.write_version(table, batch_id, merged)
+        store.merge_partitions(table, reduced, [EVENT_KEY], event_partition(), prefer=VERSION_ORDER)
     return merge
 
 
@@ -86,8 +90,9 @@ def stream_booking_events(spark: SparkSession, patient_path: str, external_path:
 
 
 def streamed_event_table(store: TableStore) -> DataFrame | None:
-    latest = store.read_latest(EVENT_TABLE)
-    return None if latest is None else latest.select(*EVENT_COLUMNS)
+    if not store.exists(EVENT_TABLE):
+        return None
+    return store.read(EVENT_TABLE).select(*EVENT_COLUMNS)
 
 
 def _add_counts(store: TableStore, table: str, keys: list[str], counts: list[str]):

@@ -62,7 +62,7 @@ def test_replay_equals_nightly_runs_on_sample(spark, scratch):
         store, _ = _nightly(spark, f"{scratch}/{bool(lookback)}", p, e, cutoffs, lookback)
         replay = loads.replay_event_loads(spark, {"patient": p, "external": e}, first, last, lookback)
         for name in (*loads.STAGING_NAMES.values(), loads.FACT_NAME):
-            stored = store.read_latest(name).select(*replay[name].columns)
+            stored = store.read(name).select(*replay[name].columns)
             assert_same_rows(rows_of(replay[name]), rows_of(stored), name)
 
 
@@ -74,6 +74,23 @@ def test_rerunning_a_night_changes_nothing(spark, scratch):
     assert_same_rows(rows_of(again), before, "rerun")
 
 
+def test_interrupted_night_can_be_repeated(spark, scratch):
+    p, e = _feeds(spark, _late_event_rows())
+    store, _ = _nightly(spark, scratch, p, e, [T(2025, 3, 2)])
+    # The second night stages the patient feed, then stops before the fact.
+    cut = T(2025, 3, 3)
+    marks = loads._run_marks(store, loads.run_version(cut), cut)
+    assert marks["patient"] == T(2025, 3, 1, 11)
+    staged = p.where(F.col("ingested_at") < cut).where(F.col("created_at") > marks["patient"])
+    batch = loads.stamp_load(loads.latest_versions(staged, order=["created_at", "ingested_at"]), cut)
+    store.merge_partitions(loads.STAGING_NAMES["patient"], batch.select(*loads.STAGED_COLUMNS),
+                           ["booking_event_id"], loads.event_partition())
+    repeated = loads.nightly_event_load(store, p, e, cut)
+    fresh_store, clean = _nightly(spark, f"{scratch}/clean", p, e, [T(2025, 3, 2), cut])
+    cols = loads.STAGED_COLUMNS
+    assert_same_rows(rows_of(repeated.select(*cols)), rows_of(clean.select(*cols)), "repeated night")
+
+
 def test_full_refresh_loads_everything_once(spark, scratch):
     p, e = _feeds(spark, _late_event_rows(), [event(7, 7, 2, T(2025, 3, 1, 9), owner="doctor")])
     store = TableStore(spark, scratch)
