@@ -563,11 +563,11 @@ def upsert_booking_events(spark, source_dir):
         return df.where((F.col(ARRIVAL_COLUMN) >= cut) & (F.col(ARRIVAL_COLUMN) < day_end))
 
     store = _store(spark, "upsert")
-    target = store.write_version("fact_booking_events", 1,
-                                 events.fact_booking_events(before(p), before(e)))
+    part = events.event_partition()
+    store.write_partitioned("fact_booking_events", events.fact_booking_events(before(p), before(e)), part)
     batch = events.fact_booking_events(on_day(p), on_day(e))
-    merged = events.upsert(target, batch, [events.EVENT_KEY])
-    return store.write_version("fact_booking_events", 2, merged)
+    merged = store.merge_partitions("fact_booking_events", batch, [events.EVENT_KEY], part)
+    return merged.select(*EVENT_COLUMNS)
 
 
 def stream_booking_events(spark, source_dir):
