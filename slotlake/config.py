@@ -2,9 +2,10 @@
 
 Two readings of the engagement rules are supported.  ``documented`` follows
 the stated meaning of each table (one row per key, counts of true flags,
-bookings matched to their own events).  ``as_written`` reproduces the
-original SQL literally, including its fan-out join, split patient rows and
-flag counts that include false values.  Both share all other code.
+bookings matched to their own events).  ``as_written`` applies the rules
+literally: doctor bookings pair with every creation event of their
+calendar-day, patient months split by rebooking flag, and flag counts
+include false values.  Both share all other code.
 """
 
 from __future__ import annotations

@@ -60,7 +60,8 @@ def dim_dates(spark: SparkSession, start: dt.date, end: dt.date,
 
     A week (Monday to Sunday) is full when all seven days fall inside one
     month and inside the spine.  ``as_written`` leaves end_of_week NULL
-    for days whose Monday precedes the spine, as the original SQL does.
+    for days whose Monday precedes the spine (the literal rule takes the
+    end of a week from its Monday's row).
     Everything is per-row arithmetic plus one aggregate over the spine.
     """
     spine = date_spine(spark, start, end)

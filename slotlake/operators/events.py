@@ -17,7 +17,7 @@ from slotlake.sources.schemas import ARRIVAL_COLUMN, EVENT_COLUMNS
 EVENT_KEY = "booking_event_id"
 FEED_RANK = "_feed_rank"  # 0 patient feed, 1 external feed
 FEEDS = {"patient": 0, "external": 1}
-# Stored in place of an empty target's maximum, as the original loads do.
+# Compared against when the target is still empty.
 FLOOR_TIME = dt.datetime(1900, 1, 1)
 VERSION_ORDER = ["created_at", ARRIVAL_COLUMN, FEED_RANK]
 # Event ids per stored partition; a key's partition depends on its id only.

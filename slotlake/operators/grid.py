@@ -106,7 +106,7 @@ def fact_booking_calendar_daily(calendars: DataFrame, bookings: DataFrame, dates
     """The dense calendar-day fact with its row key.
 
     The key hashes date_day, calendar_id and booking_id; ``as_written``
-    hashes only date_day and booking_id, as the original SQL does, so that
+    hashes only date_day and booking_id (the literal key rule), so that
     empty calendar-days of one date share a key.
     """
     if (end - start).days > MAX_SPINE_DAYS:
