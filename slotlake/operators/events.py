@@ -107,26 +107,40 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     return target.join(batch.select(*keys).distinct(), keys, "left_anti").unionByName(batch)
 
 
-def load_incremental(source: DataFrame, existing: DataFrame | None, keys: list[str],
-                     order: list[str], loaded_at: dt.datetime, time_col: str = "created_at",
-                     lookback: dt.timedelta | None = None, full_refresh: bool = False) -> DataFrame:
-    """One incremental load of ``source`` into a keyed table; returns the
-    table's new contents.
+def incremental_batch(source: DataFrame, high_water_mark: dt.datetime | Column | None,
+                      keys: list[str], order: list[str], loaded_at: dt.datetime,
+                      time_col: str = "created_at", lookback: dt.timedelta | None = None) -> DataFrame:
+    """The rows one incremental run takes from ``source``, one per key.
 
-    First run or full refresh: every source row.  Otherwise: source rows
-    whose ``time_col`` is strictly newer than the existing maximum minus
+    Without a high-water mark (first run) every row is taken; otherwise
+    rows whose ``time_col`` is strictly newer than the mark minus
     ``lookback``.  Taken rows are reduced to the greatest per key by
-    ``order``, stamped ``_loaded_at`` and upserted (never deleting).
+    ``order`` and stamped ``_loaded_at``.
     """
-    if existing is None or full_refresh:
+    if high_water_mark is None:
         taken = source
     else:
+        mark = high_water_mark if isinstance(high_water_mark, Column) else F.lit(high_water_mark)
         seconds = int((lookback or dt.timedelta(0)).total_seconds())
         back = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds).cast("decimal(18,6)"))
-        high = existing.agg(F.max(time_col)).scalar() - back
-        taken = source.where(F.col(time_col) > F.coalesce(high, F.lit(FLOOR_TIME).cast("timestamp_ntz")))
+        threshold = F.coalesce(mark.cast("timestamp_ntz") - back, F.lit(FLOOR_TIME).cast("timestamp_ntz"))
+        taken = source.where(F.col(time_col) > threshold)
     reduced = latest_per_key(taken, keys, order)
-    stamped = stamp_load(reduced, loaded_at).select(*source.columns, "_loaded_at")
+    return stamp_load(reduced, loaded_at).select(*source.columns, "_loaded_at")
+
+
+def load_incremental(source: DataFrame, existing: DataFrame | None, keys: list[str],
+                     order: list[str], loaded_at: dt.datetime, time_col: str = "created_at",
+                     lookback: dt.timedelta | None = None, full_refresh: bool = False) -> DataFrame:
+    """One incremental load of ``source`` into a keyed table; returns the
+    table's new contents.
+
+    First run or full refresh: every source row.  Otherwise the table's own
+    newest ``time_col`` is the high-water mark; the run's batch
+    (``incremental_batch``) is upserted, never deleting.
+    """
     if existing is None or full_refresh:
-        return stamped
-    return upsert(existing.select(*stamped.columns), stamped, keys)
+        return incremental_batch(source, None, keys, order, loaded_at, time_col)
+    mark = existing.agg(F.max(time_col)).scalar()
+    batch = incremental_batch(source, mark, keys, order, loaded_at, time_col, lookback)
+    return upsert(existing.select(*batch.columns), batch, keys)

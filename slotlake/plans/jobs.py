@@ -476,18 +476,6 @@ def _replayed(spark, source_dir, lookback=None, label="event-load") -> DataFrame
     return written[loads.FACT_NAME].select(*loads.OUTPUT_COLUMNS)
 
 
-def _write_all(store: TableStore, tables: dict[str, DataFrame], version: int | None = None):
-    """Write independent tables as concurrent Spark jobs."""
-    def one(item):
-        name, df = item
-        if version is None:
-            return name, store.write(name, df)
-        return name, store.write_version(name, version, df)
-
-    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        return dict(pool.map(one, tables.items()))
-
-
 def incremental_event_load(spark, source_dir):
     """Event fact after strict nightly loads at every midnight of the arrivals."""
     return _replayed(spark, source_dir)

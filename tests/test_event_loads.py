@@ -56,8 +56,8 @@ def test_replay_equals_nightly_runs_on_sample(spark, scratch):
     lo, hi = T(2025, 5, 28), T(2025, 6, 6)
     window = (F.col("ingested_at") >= lo) & (F.col("ingested_at") < hi)
     p, e = raw.patient_booking_events.where(window), raw.external_booking_events.where(window)
-    first, last = loads.cutoff_range(spark, p, e)
-    cutoffs = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    cutoffs = loads.nightly_cutoffs(spark, p, e)
+    first, last = cutoffs[0], cutoffs[-1]
     for lookback in (None, dt.timedelta(hours=1)):
         store, _ = _nightly(spark, f"{scratch}/{bool(lookback)}", p, e, cutoffs, lookback)
         replay = loads.replay_event_loads(spark, {"patient": p, "external": e}, first, last, lookback)
@@ -79,7 +79,7 @@ def test_interrupted_night_can_be_repeated(spark, scratch):
     store, _ = _nightly(spark, scratch, p, e, [T(2025, 3, 2)])
     # The second night stages the patient feed, then stops before the fact.
     cut = T(2025, 3, 3)
-    marks = loads._run_marks(store, loads.run_version(cut), cut)
+    marks = loads._run_marks(store, loads.run_version(cut))
     assert marks["patient"] == T(2025, 3, 1, 11)
     staged = p.where(F.col("ingested_at") < cut).where(F.col("created_at") > marks["patient"])
     batch = loads.stamp_load(loads.latest_versions(staged, order=["created_at", "ingested_at"]), cut)
@@ -129,3 +129,18 @@ def test_new_rows_by_event_and_load_time(spark):
     assert ev.new_by_event_time(p, empty).count() == len(rows)
     arrived = ev.new_by_load_time(p, e, target)
     assert arrived.count() == 4
+
+
+def test_generic_incremental_load(spark):
+    schema = "k bigint, v string, created_at timestamp_ntz"
+    existing = spark.createDataFrame([(1, "a", T(2025, 1, 1, 10))], schema)
+    existing = ev.stamp_load(existing, T(2025, 1, 2))
+    source = spark.createDataFrame([(1, "a", T(2025, 1, 1, 10)), (2, "late", T(2025, 1, 1, 9, 30)),
+                                    (3, "new", T(2025, 1, 1, 12)), (3, "newer", T(2025, 1, 1, 13))], schema)
+    strict = ev.load_incremental(source, existing, ["k"], ["created_at"], T(2025, 1, 3))
+    assert sorted((r.k, r.v) for r in strict.collect()) == [(1, "a"), (3, "newer")]
+    tolerant = ev.load_incremental(source, existing, ["k"], ["created_at"], T(2025, 1, 3),
+                                   lookback=dt.timedelta(hours=1))
+    assert sorted((r.k, r.v) for r in tolerant.collect()) == [(1, "a"), (2, "late"), (3, "newer")]
+    first = ev.load_incremental(source, None, ["k"], ["created_at"], T(2025, 1, 3))
+    assert first.count() == 3 and {r._loaded_at for r in first.collect()} == {T(2025, 1, 3)}
