@@ -26,7 +26,7 @@ from slotlake.plans.build import PARTITIONING, STORED_TABLES, WarehouseBuild
 from slotlake.plans.declared_tests import (
     ACCEPTED_VALUES, COMPOSITE_KEYS, FOREIGN_KEYS, RAW_NOT_NULL, TIME_COLUMNS, UNIQUE,
     declared_suite)
-from slotlake.session import apply_session_conf, new_run_dir
+from slotlake.session import apply_session_conf, new_run_dir, warehouse_dir
 from slotlake.sources.raw import RawTables, load_raw, read_source, table_path
 from slotlake.sources.schemas import ARRIVAL_COLUMN, DECLARED_COLUMNS, EVENT_COLUMNS, RAW_TABLES
 from slotlake.sources.store import TableStore
@@ -63,6 +63,13 @@ def _build(spark: SparkSession, source_dir: str, params: BuildParams = DOCUMENTE
     return WarehouseBuild(spark, _raw(spark, source_dir), params, store)
 
 
+def _warehouse(spark: SparkSession, source_dir: str, label: str) -> WarehouseBuild:
+    """A stored build whose tables live in one stable folder per source, so
+    each nightly rebuild overwrites the previous night's tables."""
+    store = TableStore(spark, warehouse_dir(spark, label, source_dir))
+    return WarehouseBuild(spark, _raw(spark, source_dir), DOCUMENTED, store)
+
+
 def _model(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Build one model as a single plan and store only that table."""
     df = _build(spark, source_dir).table(name)
@@ -315,7 +322,7 @@ def patient_cohort_retention(spark, source_dir):
 # ------------------------------------------------------------------- builds
 def build_doctor_kpis(spark, source_dir):
     """Nightly build of every table up to the monthly doctor KPIs."""
-    b = _build(spark, source_dir, stored="doctor-kpis")
+    b = _warehouse(spark, source_dir, "doctor-kpis")
     return b.build(["dim_dates", "dim_calendars", "dim_bookings", "fact_booking_events",
                     "fact_booking_calendar_daily", "fact_doctors_engagement", "mart_doctors_monthly",
                     "mart_doctors_metrics"])["mart_doctors_metrics"]
@@ -323,7 +330,7 @@ def build_doctor_kpis(spark, source_dir):
 
 def build_patient_kpis(spark, source_dir):
     """Nightly build of every table up to the monthly patient KPIs."""
-    b = _build(spark, source_dir, stored="patient-kpis")
+    b = _warehouse(spark, source_dir, "patient-kpis")
     return b.build(["dim_dates", "dim_calendars", "dim_bookings", "fact_booking_events",
                     "fact_booking_calendar_daily", "fact_patients_engagement",
                     "mart_patient_metrics"])["mart_patient_metrics"]
@@ -354,7 +361,7 @@ def _staged_events(spark, raw: RawTables, store: TableStore | None) -> dict[str,
 def build_warehouse(spark, source_dir):
     """Build and store all thirteen tables, run the declared data tests
     (results stored beside them) and report each table's row count."""
-    b = _build(spark, source_dir, stored="warehouse")
+    b = _warehouse(spark, source_dir, "warehouse")
     built = b.build_all()
     results = quality.run_tests(declared_suite(), _test_tables(b, _staged_events(spark, b.raw, b.store)))
     b.store.write("data_test_results", results)

@@ -75,6 +75,14 @@ def new_run_dir(spark: SparkSession, label: str = "run") -> str:
     return f"{checkpoint_root(spark)}/slotlake/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def warehouse_dir(spark: SparkSession, label: str, source: str) -> str:
+    """A stable folder for tables built from ``source``: rebuilding from the
+    same source overwrites the same tables."""
+    import hashlib
+    digest = hashlib.md5(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/slotlake/{label}-{digest}"
+
+
 def local_path(path: str) -> str:
     """Strip a file: scheme so Python file APIs can use a local path."""
     return path[len("file:"):] if path.startswith("file:") else path
