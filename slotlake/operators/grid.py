@@ -9,15 +9,17 @@ calendar row is expanded to its (at most spine-length) list of months and
 joined to the broadcast date dimension on ``year_month``, an equi-join.
 Booked rows are found by joining bookings (the large side) to calendar
 months, so a hot calendar or day is a skewed *inner* join that adaptive
-execution can split; empty days are the grid minus the pre-aggregated set
-of booked (calendar, day) keys.
+execution can split.  Empty days never travel as day rows: bookings are
+reduced to one booked-day bit mask per calendar-month, joined to the
+calendar-months at month grain, and the free days are expanded afterwards
+against the broadcast dates.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.functions.dates import MAX_SPINE_DAYS
@@ -82,16 +84,41 @@ def booked_rows(calendars: DataFrame, bookings: DataFrame, dates: DataFrame,
             .drop(months["year_month"]))
 
 
+def _day_bit(day) -> Column:
+    """A one-bit mask for the day of the month (bit 0 = the 1st)."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(day) - 1)
+
+
+def booked_day_masks(bookings: DataFrame) -> DataFrame:
+    """(calendar_id, year_month, booked_mask): which days of each
+    calendar-month have at least one booking, as a 31-bit mask.
+
+    One row per calendar-month, combined map-side, so a hot calendar or
+    day reduces to a single partial row per task.
+    """
+    day = F.to_date("booking_date_time")
+    return (bookings
+            .where(F.col("booked_calendar_id").isNotNull() & F.col("booking_date_time").isNotNull())
+            .select(F.col("booked_calendar_id").alias("calendar_id"),
+                    F.trunc(day, "month").alias("year_month"), _day_bit(day).alias("_bit"))
+            .groupBy("calendar_id", "year_month")
+            .agg(F.bit_or("_bit").alias("booked_mask")))
+
+
 def empty_rows(calendars: DataFrame, bookings: DataFrame, dates: DataFrame,
                start: dt.date, end: dt.date, as_of: dt.date) -> DataFrame:
-    """Active calendar-days with no booking, booking columns NULL."""
-    grid = active_days(calendars, dates, start, end, as_of)
-    booked_keys = (bookings
-                   .where(F.col("booked_calendar_id").isNotNull() & F.col("booking_date_time").isNotNull())
-                   .select(F.col("booked_calendar_id").alias("calendar_id"),
-                           F.to_date("booking_date_time").alias("date_day"))
-                   .distinct())
-    empty = grid.join(booked_keys, ["calendar_id", "date_day"], "left_anti")
+    """Active calendar-days with no booking, booking columns NULL.
+
+    Calendar-months meet their booked-day masks at month grain; the days
+    are expanded afterwards against the broadcast date dimension and kept
+    where their bit is unset, so no day-level row is ever shuffled.
+    """
+    months = calendar_months(calendars, start, end, as_of)
+    masked = months.join(booked_day_masks(bookings), ["calendar_id", "year_month"], "left")
+    days = masked.join(small_dates(dates.select(*DATE_COLUMNS)), "year_month")
+    empty = (days.where((F.coalesce(F.col("booked_mask"), F.lit(0).cast("long"))
+                         .bitwiseAND(_day_bit(F.col("date_day")))) == 0)
+             .drop("booked_mask"))
     typed_nulls = {
         "booking_id": "bigint", "patient_id": "bigint", "booking_type": "string",
         "booked_by": "string", "booked_calendar_id": "bigint", "doctor_id": "bigint",
