@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 def calendar_monthly_utilization(daily: DataFrame) -> DataFrame:
     """Per calendar and month: active days, booked days and bookings.
 
-    Counted per calendar-day first (combined map-side), then per month,
-    so no distinct aggregate expands the rows.
+    Days are collected as 31-bit day-of-month masks (bitwise OR), which
+    combine map-side at calendar-month grain; the distinct day counts are
+    the masks' popcounts, so no day-level row is shuffled.
     """
-    per_day = (daily.groupBy("calendar_id", "year_month", "date_day")
-               .agg(F.count("booking_id").alias("_bookings")))
-    return (per_day.groupBy("calendar_id", "year_month")
-            .agg(F.count(F.lit(1)).alias("active_days"),
-                 F.count_if(F.col("_bookings") > 0).alias("booked_days"),
-                 F.sum("_bookings").cast("bigint").alias("bookings")))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("date_day") - 1)
+    booked = F.col("booking_id").isNotNull()
+    return (daily.groupBy("calendar_id", "year_month")
+            .agg(F.bit_or(bit).alias("_active"),
+                 F.bit_or(F.when(booked, bit).otherwise(F.lit(0).cast("long"))).alias("_booked"),
+                 F.count("booking_id").alias("bookings"))
+            .select("calendar_id", "year_month",
+                    F.bit_count("_active").cast("bigint").alias("active_days"),
+                    F.bit_count("_booked").cast("bigint").alias("booked_days"),
+                    "bookings"))
 
 
 def approx_unique_patients(pairs: DataFrame, rsd: float = 0.05,
