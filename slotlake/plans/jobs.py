@@ -78,26 +78,32 @@ def _model(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 # ----------------------------------------------------------- staging views
 def stg_patients(spark, source_dir):
+    """Staging view of patients: the declared columns of every raw row, unchanged."""
     return staging.stg_patients(_raw(spark, source_dir).patients)
 
 
 def stg_doctors(spark, source_dir):
+    """Staging view of doctors, both versions of a doctor exported twice included."""
     return staging.stg_doctors(_raw(spark, source_dir).doctors)
 
 
 def stg_clinics(spark, source_dir):
+    """Staging view of clinics, unchanged."""
     return staging.stg_clinics(_raw(spark, source_dir).clinics)
 
 
 def stg_calendars(spark, source_dir):
+    """Staging view of calendars; removal dates stay NULL while open."""
     return staging.stg_calendars(_raw(spark, source_dir).calendars)
 
 
 def stg_patient_bookings(spark, source_dir):
+    """Staging view of patient-side bookings, repeated rows kept."""
     return staging.stg_patient_bookings(_raw(spark, source_dir).patient_bookings)
 
 
 def stg_external_bookings(spark, source_dir):
+    """Staging view of doctor- and secretary-side bookings, repeated rows kept."""
     return staging.stg_external_bookings(_raw(spark, source_dir).external_bookings)
 
 
@@ -146,47 +152,57 @@ def date_spine(spark, source_dir):
 
 
 def dim_dates(spark, source_dir):
+    """Date dimension of the reporting spine, stored as a table."""
     _check_calendars(spark, source_dir)
     return _model(spark, source_dir, "dim_dates")
 
 
 def dim_dates_as_written(spark, source_dir):
+    """Date dimension under the literal rules (no week end before the first Monday)."""
     _check_calendars(spark, source_dir)
     return _build(spark, source_dir, AS_WRITTEN).dim_dates
 
 
 def full_weeks_per_month(spark, source_dir):
+    """Number of Monday-to-Sunday weeks lying wholly in each month of the spine."""
     _check_calendars(spark, source_dir)
     b = _build(spark, source_dir)
     return dimensions.full_weeks_per_month(b.dim_dates)
 
 
 def dim_patients(spark, source_dir):
+    """Patient dimension (staged rows), stored as the target of patient keys."""
     return _model(spark, source_dir, "dim_patients")
 
 
 def dim_doctors(spark, source_dir):
+    """Doctor dimension (staged rows), stored as the target of doctor keys."""
     return _model(spark, source_dir, "dim_doctors")
 
 
 def dim_clinics(spark, source_dir):
+    """Clinic dimension (staged rows), stored as the target of clinic keys."""
     return _model(spark, source_dir, "dim_clinics")
 
 
 def dim_calendars(spark, source_dir):
+    """Calendar dimension with open removal dates set to the far-future sentinel."""
     return _model(spark, source_dir, "dim_calendars")
 
 
 def dim_bookings(spark, source_dir):
+    """Both booking feeds stacked, calendar renamed booked_calendar_id, stored."""
     return _model(spark, source_dir, "dim_bookings")
 
 
 # -------------------------------------------------------------------- facts
 def fact_booking_events(spark, source_dir):
+    """Unified event log (latest version of each event id), stored."""
     return _model(spark, source_dir, "fact_booking_events")
 
 
 def calendar_active_days(spark, source_dir):
+    """Every spine day of each calendar's active months, up to the run month."""
     b = _build(spark, source_dir)
     p = b.params
     return (grid.active_days(b.stg_calendars.select(
@@ -196,81 +212,100 @@ def calendar_active_days(spark, source_dir):
 
 
 def fact_booking_calendar_daily(spark, source_dir):
+    """Dense calendar-day grid with that day's bookings, stored by month."""
     return _model(spark, source_dir, "fact_booking_calendar_daily")
 
 
 def fact_booking_calendar_daily_as_written(spark, source_dir):
+    """Calendar-day grid keyed by day and booking only (literal key rule)."""
     return _build(spark, source_dir, AS_WRITTEN).fact_booking_calendar_daily
 
 
 def confirmed_bookings(spark, source_dir):
+    """Grid bookings paired with their confirmed creation events made on the visit day."""
     return _build(spark, source_dir).confirmed_bookings
 
 
 def doctor_weekly_engagement(spark, source_dir):
+    """Doctor-made confirmed bookings per doctor and full week, with the 5/1 thresholds."""
     return _build(spark, source_dir).doctor_weekly
 
 
 def doctor_monthly_engagement(spark, source_dir):
+    """Engaged full weeks per doctor-month and whether every full week was engaged."""
     return _build(spark, source_dir).doctor_monthly
 
 
 def doctor_first_engaged_month(spark, source_dir):
+    """First engaged month and number of engaged months per doctor ever engaged."""
     return engagement.doctor_first_engaged_month(_build(spark, source_dir).doctor_monthly)
 
 
 def fact_doctors_engagement(spark, source_dir):
+    """Monthly doctor engagement with the running first engaged month, stored."""
     return _model(spark, source_dir, "fact_doctors_engagement")
 
 
 def fact_doctors_engagement_as_written(spark, source_dir):
+    """Doctor engagement under the literal rules (calendar-day fan-out join)."""
     return _build(spark, source_dir, AS_WRITTEN).fact_doctors_engagement
 
 
 def patient_rebooking_flags(spark, source_dir):
+    """Per confirmed patient-side booking: previous and next booking dates, 30-day rebooking."""
     b = _build(spark, source_dir)
     return engagement.patient_rebooking_flags(b.patient_instances, b.params.rebooking_within_days)
 
 
 def patient_monthly_channel_counts(spark, source_dir):
+    """Confirmed patient-side bookings and mobile ones per patient-month."""
     return engagement.patient_monthly_channel_counts(_build(spark, source_dir).patient_instances)
 
 
 def patient_consecutive_month_engagement(spark, source_dir):
+    """Whether a patient-month follows an active month and meets the 2/1 thresholds."""
     return _build(spark, source_dir).patient_monthly.select(
         "year_month", "patient_id", "follows_active_month", "is_engaged_month")
 
 
 def fact_patients_engagement(spark, source_dir):
+    """Monthly patient engagement and rebooking, stored."""
     return _model(spark, source_dir, "fact_patients_engagement")
 
 
 def fact_patients_engagement_as_written(spark, source_dir):
+    """Patient engagement under the literal rules (one row per rebooking flag value)."""
     return _build(spark, source_dir, AS_WRITTEN).fact_patients_engagement
 
 
 # -------------------------------------------------------------------- marts
 def mart_doctors_monthly(spark, source_dir):
+    """Bookings and distinct patients per doctor-month, split by engagement, stored."""
     return _model(spark, source_dir, "mart_doctors_monthly")
 
 
 def mart_doctors_monthly_as_written(spark, source_dir):
+    """Doctor monthly mart under the literal rules (NULL-doctor rows kept)."""
     return _build(spark, source_dir, AS_WRITTEN).mart_doctors_monthly
 
 
 def mart_doctors_metrics(spark, source_dir):
+    """Eleven monthly doctor KPIs, stored."""
     return _model(spark, source_dir, "mart_doctors_metrics")
 
 
 def mart_doctors_metrics_as_written(spark, source_dir):
+    """Monthly doctor KPIs under the literal rules (false flags counted)."""
     return _build(spark, source_dir, AS_WRITTEN).mart_doctors_metrics
 
 
 def mart_patient_metrics(spark, source_dir):
+    """Six monthly patient KPIs, stored."""
     return _model(spark, source_dir, "mart_patient_metrics")
 
 
 def mart_patient_metrics_as_written(spark, source_dir):
+    """Monthly patient KPIs under the literal rules (every row counted)."""
     return _build(spark, source_dir, AS_WRITTEN).mart_patient_metrics
 
 
@@ -285,19 +320,23 @@ def patient_kpis_with_advance_bookings(spark, source_dir):
 
 
 def monthly_kpi_summary(spark, source_dir):
+    """Doctor and patient KPIs side by side, one row per month in either."""
     b = _build(spark, source_dir)
     return kpi_summary(b.mart_doctors_metrics, b.mart_patient_metrics)
 
 
 def calendar_monthly_utilization(spark, source_dir):
+    """Active days, booked days and bookings per calendar and month."""
     return analytics.calendar_monthly_utilization(_build(spark, source_dir).fact_booking_calendar_daily)
 
 
 def approx_unique_patients_per_doctor_month(spark, source_dir):
+    """Bookings and approximate distinct patients per doctor-month (HyperLogLog)."""
     return analytics.approx_unique_patients(_build(spark, source_dir).confirmed_bookings)
 
 
 def advance_booking_lead_days(spark, source_dir):
+    """Median and 90th-percentile days from confirmed creation to visit, per month and feed."""
     b = _build(spark, source_dir)
     bookings = dimensions.dim_bookings(b.stg_patient_bookings, b.stg_external_bookings, with_feed=True)
     return analytics.advance_booking_lead_days(bookings, b.creations)
@@ -380,6 +419,7 @@ def run_data_tests(spark, source_dir):
 
 # ---------------------------------------------------------- quality checks
 def check_not_null(spark, source_dir):
+    """NULL counts of the columns declared not null on the raw tables."""
     raw = _raw(spark, source_dir)
     by_table: dict[str, list[str]] = {}
     for t, c in RAW_NOT_NULL:
@@ -388,6 +428,7 @@ def check_not_null(spark, source_dir):
 
 
 def check_primary_keys(spark, source_dir):
+    """NULL or repeated primary keys of the raw tables and the stacked bookings."""
     raw = _raw(spark, source_dir)
     keys = [("patients", "patient_id"), ("doctors", "doctor_id"), ("clinics", "clinic_id"),
             ("calendars", "calendar_id"), ("patient_bookings", "booking_id"),
@@ -400,12 +441,14 @@ def check_primary_keys(spark, source_dir):
 
 
 def check_unique(spark, source_dir):
+    """Repeated values of the columns declared unique on the built tables."""
     b = _build(spark, source_dir, stored="check-unique")
     b.build([t for t, _ in UNIQUE])
     return _union([quality.check_unique(b.table(t), t, c) for t, c in UNIQUE])
 
 
 def check_composite_keys(spark, source_dir):
+    """NULL parts or repeats of the month-and-entity keys of the built tables."""
     b = _build(spark, source_dir, stored="check-keys")
     b.build([t for t, _ in COMPOSITE_KEYS])
     frames = []
@@ -416,6 +459,7 @@ def check_composite_keys(spark, source_dir):
 
 
 def check_foreign_keys(spark, source_dir):
+    """Orphan rows and values for each declared relationship of the built tables."""
     b = _build(spark, source_dir, stored="check-fk")
     b.build(sorted({t for fk in FOREIGN_KEYS for t in (fk[0], fk[2])}))
     return _union([quality.check_foreign_key(b.table(c), c, col, b.table(p), k)
@@ -423,6 +467,7 @@ def check_foreign_keys(spark, source_dir):
 
 
 def check_accepted_values(spark, source_dir):
+    """Values outside the declared booked_by and event_owner_type lists."""
     raw = _raw(spark, source_dir)
     raw_name = {"stg_patient_bookings": "patient_bookings", "stg_external_bookings": "external_bookings",
                 "stg_patient_booking_events": "patient_booking_events",
@@ -432,6 +477,7 @@ def check_accepted_values(spark, source_dir):
 
 
 def check_source_freshness(spark, source_dir):
+    """Age of each raw table's newest row against a 24-hour limit."""
     raw = _raw(spark, source_dir)
     return _union([monitoring.check_freshness(raw.get(t) if col else None, t, col, MONITOR_AS_OF,
                                               FRESHNESS_HOURS, spark=spark)
@@ -439,6 +485,7 @@ def check_source_freshness(spark, source_dir):
 
 
 def check_volume_anomalies(spark, source_dir):
+    """Days whose row count deviates from the preceding 14 days of a raw table."""
     raw = _raw(spark, source_dir)
     return monitoring.check_volume({t: (raw.get(t), col) for t, col in TIME_COLUMNS.items() if col})
 
@@ -465,6 +512,7 @@ def monitor_sources(spark, source_dir):
 
 
 def booking_id_feed_clashes(spark, source_dir):
+    """Booking ids used by both booking feeds, with row counts and patient agreement."""
     raw = _raw(spark, source_dir)
     return analytics.booking_id_feed_clashes(raw.patient_bookings, raw.external_bookings)
 
@@ -494,6 +542,7 @@ def incremental_event_load_lookback(spark, source_dir):
 
 
 def late_events_lost_by_strict_load(spark, source_dir):
+    """Events the strict nightly load never stores, with how late they arrived."""
     raw = _raw(spark, source_dir)
     feeds = _feeds(raw)
     tables = loads.replay_event_loads(spark, feeds, *loads.cutoff_range(spark, *feeds.values()))
@@ -530,6 +579,7 @@ def daily_incremental_refresh(spark, source_dir):
 
 
 def new_events_by_event_time(spark, source_dir):
+    """Event rows newer, by event time, than the newest already stored."""
     raw = _raw(spark, source_dir)
     src = raw.patient_booking_events
     target = src.where(F.col(ARRIVAL_COLUMN) < F.lit(LOADED_BEFORE).cast("timestamp_ntz"))
@@ -537,6 +587,7 @@ def new_events_by_event_time(spark, source_dir):
 
 
 def new_events_by_load_time(spark, source_dir):
+    """Event rows of both feeds that arrived after the latest stored arrival."""
     raw = _raw(spark, source_dir)
     p, e = raw.patient_booking_events, raw.external_booking_events
     cut = F.lit(LOADED_BEFORE).cast("timestamp_ntz")
