@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,3 +140,60 @@ def patient_cohort_retention(instances: DataFrame) -> DataFrame:
                     month_gap("cohort_month", "year_month").alias("months_since_first"),
                     "cohort_size", "active_patients",
                     (F.col("active_patients") / F.col("cohort_size")).alias("retention_rate")))
+
+
+def bookings_outside_active_range(bookings_with_feed: DataFrame, calendars: DataFrame,
+                                  start, end, as_of) -> DataFrame:
+    """Bookings the calendar-day grid leaves out, with the reason.
+
+    A booking with a calendar and a visit time is on the grid when its
+    calendar is active in the visit month and the visit lies in the
+    reporting period.  Calendars are looked up by id (one row per calendar),
+    so the join is a many-to-one equi-join.
+    """
+    from slotlake.functions.dates import month_start
+    b = bookings_with_feed.where(F.col("booked_calendar_id").isNotNull()
+                                 & F.col("booking_date_time").isNotNull())
+    cal = calendars.select(F.col("calendar_id").alias("_cal"), F.col("created_at").alias("_created"),
+                           F.col("removed_at").alias("_removed"))
+    visit = F.to_date("booking_date_time")
+    visit_month = F.trunc(visit, "month")
+    last_month = F.trunc(F.lit(min(end - dt.timedelta(days=1), as_of)), "month")
+    reason = (F.when(F.col("_cal").isNull(), F.lit("unknown_calendar"))
+              .when((visit < F.lit(start)) | (visit >= F.lit(end)) | (visit_month > last_month),
+                    F.lit("outside_reporting_period"))
+              .when(F.col("_created").isNull(), F.lit("calendar_without_creation_date"))
+              .when(visit_month < month_start(F.col("_created")), F.lit("before_calendar_created"))
+              .when(F.col("_removed").isNotNull() & (visit_month > month_start(F.col("_removed"))),
+                    F.lit("after_calendar_removed")))
+    joined = b.join(cal, b["booked_calendar_id"] == cal["_cal"], "left")
+    return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("feed", "booking_id", "booked_calendar_id", "booking_date_time", "reason"))
+
+
+def event_restatements(stacked_events: DataFrame) -> DataFrame:
+    """Events delivered in more than one version, per feed and month of
+    their first version: how many, how many changed status or source, and
+    the average hours between first and last version.
+
+    Versions are reduced per (feed, event id) first; the per-month counts
+    then aggregate one row per event.
+    """
+    per_event = (stacked_events.groupBy("feed", "booking_event_id")
+                 .agg(F.min("created_at").alias("_first"), F.max("created_at").alias("_last"),
+                      F.count_distinct("status").alias("_statuses"),
+                      F.count_distinct("source").alias("_sources"),
+                      F.max(F.col("status").isNull().cast("int")).alias("_null_status"),
+                      F.max(F.col("source").isNull().cast("int")).alias("_null_source"),
+                      F.min(F.col("status").isNull().cast("int")).alias("_all_null_status"),
+                      F.min(F.col("source").isNull().cast("int")).alias("_all_null_source"))
+                 .where(F.col("_last") > F.col("_first")))
+    status_changed = (F.col("_statuses") + F.col("_null_status") - F.col("_all_null_status")) > 1
+    source_changed = (F.col("_sources") + F.col("_null_source") - F.col("_all_null_source")) > 1
+    lag_hours = (F.timestamp_diff("MICROSECOND", "_first", "_last").cast("double")
+                 / F.lit(3_600_000_000.0))
+    return (per_event.groupBy("feed", F.trunc(F.to_date("_first"), "month").alias("year_month"))
+            .agg(F.count(F.lit(1)).alias("restated_events"),
+                 F.count_if(status_changed).alias("status_changes"),
+                 F.count_if(source_changed).alias("source_changes"),
+                 F.avg(lag_hours).alias("avg_restatement_lag_hours")))

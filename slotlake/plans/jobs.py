@@ -358,6 +358,21 @@ def patient_cohort_retention(spark, source_dir):
     return analytics.patient_cohort_retention(_build(spark, source_dir).patient_instances)
 
 
+def bookings_outside_active_range(spark, source_dir):
+    """Bookings the calendar-day grid leaves out, with the reason."""
+    b = _build(spark, source_dir)
+    p = b.params
+    bookings = dimensions.dim_bookings(b.stg_patient_bookings, b.stg_external_bookings, with_feed=True)
+    return analytics.bookings_outside_active_range(bookings, b.stg_calendars, p.start, p.end, p.as_of)
+
+
+def event_restatements(spark, source_dir):
+    """Events delivered in several versions, per feed and month, with what changed."""
+    raw = _raw(spark, source_dir)
+    return analytics.event_restatements(events.stacked_feeds(raw.patient_booking_events,
+                                                             raw.external_booking_events))
+
+
 # ------------------------------------------------------------------- builds
 def build_doctor_kpis(spark, source_dir):
     """Nightly build of every table up to the monthly doctor KPIs."""
