@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotlake.functions.numeric import percent
+
 
 def calendar_monthly_utilization(daily: DataFrame) -> DataFrame:
     """Per calendar and month: active days, booked days and bookings.
@@ -197,3 +199,70 @@ def event_restatements(stacked_events: DataFrame) -> DataFrame:
                  F.count_if(status_changed).alias("status_changes"),
                  F.count_if(source_changed).alias("source_changes"),
                  F.avg(lag_hours).alias("avg_restatement_lag_hours")))
+
+
+# Spellings of one specialization that the doctor export mixes.
+SPECIALIZATION_ALIASES = {"dentist": "dentistry"}
+# Patient standing for unregistered walk-ins (booked by secretaries).
+WALK_IN_PATIENT_ID = 1
+# Upper bounds (exclusive) and labels of the patient age bands.
+AGE_BANDS = [(18, "0-17"), (35, "18-34"), (50, "35-49"), (65, "50-64"), (121, "65+")]
+
+
+def current_doctors(doctors: DataFrame) -> DataFrame:
+    """One row per doctor: the version with the latest update (a doctor
+    exported twice keeps its current version), specialization normalised:
+    lower-cased, trimmed, aliases merged, missing as 'unknown'."""
+    from slotlake.functions.rows import latest_per_key
+    latest = latest_per_key(doctors.select("doctor_id", "specialization", "updated_at", "created_at"),
+                            ["doctor_id"], ["updated_at", "created_at", "specialization"])
+    spec = F.lower(F.trim("specialization"))
+    for alias, canonical in SPECIALIZATION_ALIASES.items():
+        spec = F.when(spec == alias, F.lit(canonical)).otherwise(spec)
+    spec = F.when(spec.isNull() | (spec == ""), F.lit("unknown")).otherwise(spec)
+    return latest.select("doctor_id", spec.alias("specialization"))
+
+
+def doctor_kpis_by_specialization(monthly: DataFrame, doctors: DataFrame) -> DataFrame:
+    """Monthly doctor figures per specialization from the doctor mart."""
+    joined = monthly.join(current_doctors(doctors), "doctor_id", "left")
+    spec = F.coalesce("specialization", F.lit("unknown"))
+    out = (joined.groupBy("year_month", spec.alias("specialization"))
+           .agg(F.count("doctor_id").alias("doctors"),
+                F.count_if("is_engaged_month").alias("engaged_doctors"),
+                F.count_if("is_first_engaged_month").alias("new_engaged_doctors"),
+                F.sum("nb_of_bookings").cast("bigint").alias("bookings"),
+                F.sum("nb_of_unique_patient_visits").cast("bigint").alias("unique_patient_visits")))
+    return out.withColumn("percent_engaged", percent("engaged_doctors", "doctors"))
+
+
+def patient_segments(patients: DataFrame) -> DataFrame:
+    """One row per patient id with age band and normalised gender.
+
+    Ages outside 0-120 or missing are 'unknown'; the walk-in placeholder
+    patient is its own band.
+    """
+    band = F.lit("unknown")
+    for upper, label in reversed(AGE_BANDS):
+        band = F.when((F.col("patient_age") >= 0) & (F.col("patient_age") < upper), F.lit(label)).otherwise(band)
+    band = F.when(F.col("patient_id") == WALK_IN_PATIENT_ID, F.lit("walk_in")).otherwise(band)
+    g = F.lower(F.trim("gender"))
+    gender = (F.when(g.isin("female", "f"), F.lit("female"))
+              .when(g.isin("male", "m"), F.lit("male"))
+              .when(g == "other", F.lit("other")).otherwise(F.lit("unknown")))
+    per_row = patients.select("patient_id", band.alias("age_band"), gender.alias("gender"))
+    return per_row.groupBy("patient_id").agg(F.min("age_band").alias("age_band"),
+                                            F.min("gender").alias("gender"))
+
+
+def patient_engagement_by_segment(engagement: DataFrame, patients: DataFrame) -> DataFrame:
+    """Monthly patient engagement per age band and gender."""
+    seg = patient_segments(patients)
+    joined = engagement.join(seg, "patient_id", "left")
+    return (joined.groupBy("year_month", F.coalesce("age_band", F.lit("unknown")).alias("age_band"),
+                           F.coalesce("gender", F.lit("unknown")).alias("gender"))
+            .agg(F.count(F.lit(1)).alias("patients"),
+                 F.count_if("is_engaged_month").alias("engaged_patients"),
+                 F.count_if("is_rebooking").alias("rebooking_patients"),
+                 F.sum("number_of_bookings").cast("bigint").alias("bookings"),
+                 F.sum("number_of_bookings_w_mobile_app").cast("bigint").alias("mobile_bookings")))

@@ -373,6 +373,18 @@ def event_restatements(spark, source_dir):
                                                              raw.external_booking_events))
 
 
+def doctor_kpis_by_specialization(spark, source_dir):
+    """Monthly doctor engagement and bookings per normalised specialization."""
+    b = _build(spark, source_dir)
+    return analytics.doctor_kpis_by_specialization(b.mart_doctors_monthly, b.stg_doctors)
+
+
+def patient_engagement_by_segment(spark, source_dir):
+    """Monthly patient engagement per age band and gender."""
+    b = _build(spark, source_dir)
+    return analytics.patient_engagement_by_segment(b.fact_patients_engagement, b.stg_patients)
+
+
 # ------------------------------------------------------------------- builds
 def build_doctor_kpis(spark, source_dir):
     """Nightly build of every table up to the monthly doctor KPIs."""
