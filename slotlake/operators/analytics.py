@@ -266,3 +266,43 @@ def patient_engagement_by_segment(engagement: DataFrame, patients: DataFrame) ->
                  F.count_if("is_rebooking").alias("rebooking_patients"),
                  F.sum("number_of_bookings").cast("bigint").alias("bookings"),
                  F.sum("number_of_bookings_w_mobile_app").cast("bigint").alias("mobile_bookings")))
+
+
+def clinic_capacity_utilisation(utilisation: DataFrame, calendars: DataFrame) -> DataFrame:
+    """Share of active calendar-days with at least one booking, per clinic
+    and month, from the per-calendar utilisation (calendars weighted by
+    their active days)."""
+    clinic_of = calendars.select("calendar_id", "clinic_id").distinct()
+    per_clinic = (utilisation.join(clinic_of, "calendar_id")
+                  .groupBy("clinic_id", "year_month")
+                  .agg(F.count(F.lit(1)).alias("calendars"),
+                       F.sum("active_days").cast("bigint").alias("active_calendar_days"),
+                       F.sum("booked_days").cast("bigint").alias("booked_calendar_days"),
+                       F.sum("bookings").cast("bigint").alias("bookings")))
+    return per_clinic.withColumn("utilisation_percent",
+                                 percent("booked_calendar_days", "active_calendar_days"))
+
+
+def doctor_engagement_churn(engagement: DataFrame) -> DataFrame:
+    """Per month: engaged doctors, how many stay engaged the next month and
+    how many drop out, for months whose next month is in the data.
+
+    Each doctor's next month comes from a window over that doctor's months
+    (at most one row per month).
+    """
+    from pyspark.sql import Window
+    last = engagement.agg(F.max("year_month")).scalar()
+    w = Window.partitionBy("doctor_id").orderBy("year_month")
+    nxt = F.lead("year_month").over(w)
+    nxt_engaged = F.lead("is_engaged_month").over(w)
+    doc = (engagement.where(F.col("doctor_id").isNotNull())
+           .select("doctor_id", "year_month", "is_engaged_month",
+                   nxt.alias("_next_month"), nxt_engaged.alias("_next_engaged")))
+    stays = (F.col("_next_month") == F.add_months("year_month", 1)) & F.col("_next_engaged")
+    engaged = doc.where("is_engaged_month").withColumn("_stays", F.coalesce(stays, F.lit(False)))
+    out = (engaged.where(F.col("year_month") < last)
+           .groupBy("year_month")
+           .agg(F.count(F.lit(1)).alias("engaged_doctors"),
+                F.count_if("_stays").alias("retained_next_month"))
+           .withColumn("churned_next_month", F.col("engaged_doctors") - F.col("retained_next_month")))
+    return out.withColumn("churn_percent", percent("churned_next_month", "engaged_doctors"))

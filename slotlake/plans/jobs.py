@@ -385,6 +385,18 @@ def patient_engagement_by_segment(spark, source_dir):
     return analytics.patient_engagement_by_segment(b.fact_patients_engagement, b.stg_patients)
 
 
+def clinic_capacity_utilisation(spark, source_dir):
+    """Share of active calendar-days with a booking per clinic and month."""
+    b = _build(spark, source_dir)
+    util = analytics.calendar_monthly_utilization(b.fact_booking_calendar_daily)
+    return analytics.clinic_capacity_utilisation(util, b.stg_calendars)
+
+
+def doctor_engagement_churn(spark, source_dir):
+    """Engaged doctors per month and how many stay engaged the next month."""
+    return analytics.doctor_engagement_churn(_build(spark, source_dir).fact_doctors_engagement)
+
+
 # ------------------------------------------------------------------- builds
 def build_doctor_kpis(spark, source_dir):
     """Nightly build of every table up to the monthly doctor KPIs."""
