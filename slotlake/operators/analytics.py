@@ -306,3 +306,49 @@ def doctor_engagement_churn(engagement: DataFrame) -> DataFrame:
                 F.count_if("_stays").alias("retained_next_month"))
            .withColumn("churned_next_month", F.col("engaged_doctors") - F.col("retained_next_month")))
     return out.withColumn("churn_percent", percent("churned_next_month", "engaged_doctors"))
+
+
+# Lead-time bands (days from creation to visit), inclusive upper bounds.
+LEAD_TIME_BANDS = [(0, "same day"), (7, "1-7 days"), (30, "8-30 days")]
+LONGEST_LEAD_BAND = "over 30 days"
+
+
+def walk_in_share(bookings_with_feed: DataFrame, calendars: DataFrame,
+                  walk_in_patient: int = WALK_IN_PATIENT_ID) -> DataFrame:
+    """Per clinic and visit month: external bookings and the share made for
+    the walk-in placeholder patient (unregistered demand)."""
+    ext = (bookings_with_feed.where((F.col("feed") == "external") & F.col("booking_date_time").isNotNull())
+           .select(F.col("booked_calendar_id").alias("calendar_id"), "patient_id",
+                   F.trunc(F.to_date("booking_date_time"), "month").alias("year_month")))
+    clinic_of = calendars.select("calendar_id", "clinic_id").distinct()
+    walk_in = F.coalesce(F.col("patient_id") == walk_in_patient, F.lit(False))
+    out = (ext.join(clinic_of, "calendar_id")
+           .groupBy("clinic_id", "year_month")
+           .agg(F.count(F.lit(1)).alias("external_bookings"), F.count_if(walk_in).alias("walk_in_bookings")))
+    return out.withColumn("walk_in_percent", percent("walk_in_bookings", "external_bookings"))
+
+
+def cancellation_rate_by_lead_time(bookings_with_feed: DataFrame, events: DataFrame) -> DataFrame:
+    """Share of confirmed bookings later cancelled, by feed and lead-time band.
+
+    A booking counts once per feed row; it is cancelled when any
+    'booking-cancelled' event exists for its id.  Cancellations are reduced
+    to one row per booking id before the join.
+    """
+    creations = (events.where((F.col("event_type") == "booking-created")
+                              & (F.lower("status") == "confirmed"))
+                 .groupBy("booking_id").agg(F.min(F.to_date("created_at")).alias("_created_day")))
+    cancelled = (events.where(F.col("event_type") == "booking-cancelled")
+                 .select("booking_id").distinct().withColumn("_cancelled", F.lit(True)))
+    b = (bookings_with_feed.where(F.col("booking_date_time").isNotNull() & F.col("booking_id").isNotNull())
+         .select("booking_id", "feed", F.to_date("booking_date_time").alias("_visit")))
+    lead = F.datediff("_visit", "_created_day")
+    band = F.lit(LONGEST_LEAD_BAND)
+    for upper, label in reversed(LEAD_TIME_BANDS):
+        band = F.when(lead <= upper, F.lit(label)).otherwise(band)
+    band = F.when(lead < 0, F.lit("created after visit")).otherwise(band)
+    joined = b.join(creations, "booking_id").join(cancelled, "booking_id", "left")
+    out = (joined.groupBy("feed", band.alias("lead_time_band"))
+           .agg(F.count(F.lit(1)).alias("confirmed_bookings"),
+                F.count_if(F.coalesce("_cancelled", F.lit(False))).alias("cancelled_bookings")))
+    return out.withColumn("cancellation_percent", percent("cancelled_bookings", "confirmed_bookings"))

@@ -397,6 +397,20 @@ def doctor_engagement_churn(spark, source_dir):
     return analytics.doctor_engagement_churn(_build(spark, source_dir).fact_doctors_engagement)
 
 
+def walk_in_share(spark, source_dir):
+    """External bookings per clinic-month and the share made for walk-in patients."""
+    b = _build(spark, source_dir)
+    bookings = dimensions.dim_bookings(b.stg_patient_bookings, b.stg_external_bookings, with_feed=True)
+    return analytics.walk_in_share(bookings, b.stg_calendars)
+
+
+def cancellation_rate_by_lead_time(spark, source_dir):
+    """Share of confirmed bookings later cancelled, by feed and lead-time band."""
+    b = _build(spark, source_dir)
+    bookings = dimensions.dim_bookings(b.stg_patient_bookings, b.stg_external_bookings, with_feed=True)
+    return analytics.cancellation_rate_by_lead_time(bookings, b.fact_booking_events)
+
+
 # ------------------------------------------------------------------- builds
 def build_doctor_kpis(spark, source_dir):
     """Nightly build of every table up to the monthly doctor KPIs."""
