@@ -352,3 +352,29 @@ def cancellation_rate_by_lead_time(bookings_with_feed: DataFrame, events: DataFr
            .agg(F.count(F.lit(1)).alias("confirmed_bookings"),
                 F.count_if(F.coalesce("_cancelled", F.lit(False))).alias("cancelled_bookings")))
     return out.withColumn("cancellation_percent", percent("cancelled_bookings", "confirmed_bookings"))
+
+
+# Text layout of the old and new slot carried by reschedule events.
+SLOT_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+
+def reschedule_patterns(events_with_feed: DataFrame) -> DataFrame:
+    """How far rescheduled bookings move, per feed and month of the old slot.
+
+    Reschedule events carry the old and new slot as text; values that are
+    not a slot (free-text notes) count as unparsed and are kept out of the
+    shift statistics.
+    """
+    fmt = F.lit(SLOT_FORMAT)
+    old = F.try_to_timestamp(F.col("old_value"), fmt)
+    new = F.try_to_timestamp(F.col("new_value"), fmt)
+    r = (events_with_feed.where(F.col("event_type") == "booking-reschedules")
+         .select("feed", old.alias("_old"), new.alias("_new")))
+    parsed = F.col("_old").isNotNull() & F.col("_new").isNotNull()
+    shift_days = (F.unix_seconds("_new") - F.unix_seconds("_old")).cast("double") / F.lit(86400.0)
+    return (r.groupBy("feed", F.trunc(F.to_date("_old"), "month").alias("year_month"))
+            .agg(F.count(F.lit(1)).alias("reschedules"),
+                 F.count_if(~parsed).alias("unparsed_slots"),
+                 F.count_if(parsed & (F.col("_new") > F.col("_old"))).alias("moved_later"),
+                 F.count_if(parsed & (F.col("_new") < F.col("_old"))).alias("moved_earlier"),
+                 F.avg(F.when(parsed, shift_days)).alias("avg_shift_days")))

@@ -411,6 +411,14 @@ def cancellation_rate_by_lead_time(spark, source_dir):
     return analytics.cancellation_rate_by_lead_time(bookings, b.fact_booking_events)
 
 
+def reschedule_patterns(spark, source_dir):
+    """How far rescheduled bookings move, per feed and month of the old slot."""
+    raw = _raw(spark, source_dir)
+    stacked = events.stacked_feeds(raw.patient_booking_events, raw.external_booking_events)
+    latest = events.latest_versions(stacked, keep=[c for c in stacked.columns if c != events.EVENT_KEY])
+    return analytics.reschedule_patterns(latest)
+
+
 # ------------------------------------------------------------------- builds
 def build_doctor_kpis(spark, source_dir):
     """Nightly build of every table up to the monthly doctor KPIs."""
