@@ -584,12 +584,13 @@ def _feeds(raw: RawTables) -> dict[str, DataFrame]:
 
 
 def _replayed(spark, source_dir, lookback=None, label="event-load") -> DataFrame:
+    """Event fact after nightly loads at every midnight of the arrivals: the
+    history is backfilled in one pass, the last night runs as a nightly load."""
     raw = _raw(spark, source_dir)
-    feeds = _feeds(raw)
-    tables = loads.replay_event_loads(spark, feeds, *loads.cutoff_range(spark, *feeds.values()),
-                                      lookback=lookback)
-    written = loads.store_loaded_tables(_store(spark, label), tables)
-    return written[loads.FACT_NAME].select(*loads.OUTPUT_COLUMNS)
+    p, e = raw.patient_booking_events, raw.external_booking_events
+    first, last = loads.cutoff_range(spark, p, e)
+    fact = loads.backfill_then_run_nightly(spark, _store(spark, label), p, e, first, last, lookback)
+    return fact.select(*loads.OUTPUT_COLUMNS)
 
 
 def incremental_event_load(spark, source_dir):
@@ -628,10 +629,8 @@ def daily_incremental_refresh(spark, source_dir):
     feeds = _feeds(raw)
     first, last = loads.cutoff_range(spark, *feeds.values())
     store = _store(spark, "nightly")
-    if last > first:
-        before = last - dt.timedelta(days=1)
-        loads.store_loaded_tables(store, loads.replay_event_loads(spark, feeds, first, before))
-    fact = loads.nightly_event_load(store, raw.patient_booking_events, raw.external_booking_events, last)
+    fact = loads.backfill_then_run_nightly(spark, store, raw.patient_booking_events,
+                                           raw.external_booking_events, first, last)
     build = WarehouseBuild(spark, raw, DOCUMENTED, TableStore(spark, store.path("tonight")),
                            event_log=fact.select(*EVENT_COLUMNS))
     tables = build.build(["fact_booking_calendar_daily", "fact_doctors_engagement", "fact_patients_engagement",
