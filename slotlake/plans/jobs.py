@@ -26,7 +26,7 @@ from slotlake.plans.build import PARTITIONING, STORED_TABLES, WarehouseBuild
 from slotlake.plans.declared_tests import (
     ACCEPTED_VALUES, COMPOSITE_KEYS, FOREIGN_KEYS, RAW_NOT_NULL, TIME_COLUMNS, UNIQUE,
     declared_suite)
-from slotlake.session import apply_session_conf, new_run_dir, warehouse_dir
+from slotlake.session import apply_session_conf, new_run_dir, tune_shuffle_partitions, warehouse_dir
 from slotlake.sources.raw import RawTables, load_raw, read_source, table_path
 from slotlake.sources.schemas import ARRIVAL_COLUMN, DECLARED_COLUMNS, EVENT_COLUMNS, RAW_TABLES
 from slotlake.sources.store import TableStore
@@ -48,7 +48,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:
+    """The raw export, with session settings sized to it."""
     apply_session_conf(spark)
+    tune_shuffle_partitions(spark, [table_path(source_dir, t) for t in RAW_TABLES])
     return load_raw(spark, source_dir)
 
 

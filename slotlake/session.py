@@ -47,6 +47,38 @@ def apply_session_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+# Target bytes of input per shuffle partition before adaptive coalescing.
+BYTES_PER_SHUFFLE_PARTITION = 64 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths`` (Hadoop content summary)."""
+    sc = spark.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        jpath = sc._jvm.org.apache.hadoop.fs.Path(p)
+        fs = jpath.getFileSystem(conf)
+        if fs.exists(jpath):
+            total += int(fs.getContentSummary(jpath).getLength())
+    return total
+
+
+def tune_shuffle_partitions(spark: SparkSession, paths: list[str]) -> int:
+    """Size ``spark.sql.shuffle.partitions`` to the job's input.
+
+    Enough partitions that each holds about 64 MB of input (so wide stages
+    fit executor memory without spilling at any scale), at least the
+    cluster's parallelism; adaptive execution then coalesces the small ones.
+    """
+    parallelism = spark.sparkContext.defaultParallelism
+    wanted = input_bytes(spark, paths) // BYTES_PER_SHUFFLE_PARTITION + 1
+    n = int(min(MAX_SHUFFLE_PARTITIONS, max(parallelism, wanted)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    return n
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
