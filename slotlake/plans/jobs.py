@@ -524,9 +524,8 @@ def check_composite_keys(spark, source_dir):
 def check_foreign_keys(spark, source_dir):
     """Orphan rows and values for each declared relationship of the built tables."""
     b = _build(spark, source_dir, stored="check-fk")
-    b.build(sorted({t for fk in FOREIGN_KEYS for t in (fk[0], fk[2])}))
-    return _union([quality.check_foreign_key(b.table(c), c, col, b.table(p), k)
-                   for c, col, p, k in FOREIGN_KEYS])
+    tables = b.build(sorted({t for fk in FOREIGN_KEYS for t in (fk[0], fk[2])}))
+    return quality.foreign_key_report(FOREIGN_KEYS, tables)
 
 
 def check_accepted_values(spark, source_dir):
