@@ -53,3 +53,18 @@ def test_volume_stream_counts_late_rows(spark, scratch):
     total = raw.patient_booking_events.count() + raw.external_booking_events.count()
     assert out.agg(F.sum("deliveries")).first()[0] == total
     assert out.where("distinct_events > deliveries").count() == 0
+
+
+def test_replayed_micro_batch_changes_nothing(spark, scratch):
+    raw = load_raw(spark, data_dir("sf0.001"))
+    from slotlake.operators.events import tag_feed
+    batch = tag_feed(raw.patient_booking_events, "patient")
+    store = TableStore(spark, f"{scratch}/tables")
+    merge = streams.merge_latest(store, streams.EVENT_TABLE)
+    merge(batch, 0)
+    once = rows_of(streams.streamed_event_table(store))
+    merge(batch, 0)
+    assert rows_of(streams.streamed_event_table(store)) == once
+    older = batch.withColumn("created_at", F.col("created_at") - F.expr("INTERVAL 1 DAY"))
+    merge(older, 1)
+    assert rows_of(streams.streamed_event_table(store)) == once
