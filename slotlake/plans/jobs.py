@@ -26,7 +26,8 @@ from slotlake.plans.build import PARTITIONING, STORED_TABLES, WarehouseBuild
 from slotlake.plans.declared_tests import (
     ACCEPTED_VALUES, COMPOSITE_KEYS, FOREIGN_KEYS, RAW_NOT_NULL, TIME_COLUMNS, UNIQUE,
     declared_suite)
-from slotlake.session import apply_session_conf, new_run_dir, tune_shuffle_partitions, warehouse_dir
+from slotlake.session import (
+    apply_session_conf, input_bytes, new_run_dir, tune_shuffle_partitions, warehouse_dir)
 from slotlake.sources.raw import RawTables, load_raw, read_source, table_path
 from slotlake.sources.schemas import ARRIVAL_COLUMN, DECLARED_COLUMNS, EVENT_COLUMNS, RAW_TABLES
 from slotlake.sources.store import TableStore
@@ -39,6 +40,8 @@ LOOKBACK = dt.timedelta(hours=1)
 # Check time and limit of source freshness monitoring.
 MONITOR_AS_OF = dt.datetime(2026, 2, 1)
 FRESHNESS_HOURS = 24.0
+# Input size above which single-table jobs cache intermediates they reuse.
+PERSIST_ABOVE_BYTES = 1 << 30
 # Load stamp of a full-refresh event load.
 FULL_REFRESH_LOADED_AT = dt.datetime(2026, 2, 1)
 
@@ -73,9 +76,18 @@ def _warehouse(spark: SparkSession, source_dir: str, label: str) -> WarehouseBui
 
 
 def _model(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Build one model as a single plan and store only that table."""
-    df = _build(spark, source_dir).table(name)
-    return _store(spark, name).write(name, df, PARTITIONING.get(name))
+    """Build one model as a single plan and store only that table.
+
+    Intermediates read by several parts of the plan (the daily grid, the
+    confirmed pairs) are persisted for the duration of the write once the
+    input is large enough that recomputing them costs more than caching.
+    """
+    large = input_bytes(spark, [table_path(source_dir, t) for t in RAW_TABLES]) > PERSIST_ABOVE_BYTES
+    build = WarehouseBuild(spark, _raw(spark, source_dir), DOCUMENTED, persist_shared=large)
+    try:
+        return _store(spark, name).write(name, build.table(name), PARTITIONING.get(name))
+    finally:
+        build.release()
 
 
 # ----------------------------------------------------------- staging views
