@@ -1,9 +1,11 @@
 """Writing warehouse tables as Parquet folders.
 
-Each build writes its tables under one folder.  Incrementally maintained
-tables are kept as numbered versions: a new version is written completely
-before it becomes the one readers see, so a failed run leaves the previous
-version intact and a replayed run rewrites the same version number.
+Each build writes its tables under one folder.  Keyed tables that are
+updated incrementally (the event tables) are partitioned by a function of
+the key and merged in place, partition by partition, with dynamic
+partition overwrite.  Small running aggregates (the streaming volume
+tables) are kept as numbered versions: a new version is written completely
+before readers see it, and a replayed micro-batch rewrites the same version.
 """
 
 from __future__ import annotations
