@@ -15,6 +15,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Broadcast only what is proven small: the planner's file-size estimates
+    # are not trusted (static broadcasting is off); adaptive execution turns
+    # a join into a broadcast once the shuffled side's measured size is under
+    # the limit, and explicit hints mark tables bounded by construction.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     # Coalesce shuffle partitions to the advisory size rather than to the
     # default parallelism, so small stages do not run hundreds of tiny tasks.
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "true",
