@@ -378,3 +378,21 @@ def reschedule_patterns(events_with_feed: DataFrame) -> DataFrame:
                  F.count_if(parsed & (F.col("_new") > F.col("_old"))).alias("moved_later"),
                  F.count_if(parsed & (F.col("_new") < F.col("_old"))).alias("moved_earlier"),
                  F.avg(F.when(parsed, shift_days)).alias("avg_shift_days")))
+
+
+def same_day_cancellations(pairs: DataFrame, events: DataFrame) -> DataFrame:
+    """Per doctor and visit month: confirmed bookings and how many were
+    cancelled on the visit day itself (a proxy for no-shows).
+
+    Cancellations are reduced to distinct (booking, calendar, day) keys
+    before they meet the pairs, so repeated cancellation events count once.
+    """
+    cancels = (events.where(F.col("event_type") == "booking-cancelled")
+               .select("booking_id", "calendar_id", F.to_date("created_at").alias("date_day"))
+               .distinct().withColumn("_cancelled", F.lit(True)))
+    rows = pairs.where(F.col("doctor_id").isNotNull())
+    joined = rows.join(cancels, ["booking_id", "calendar_id", "date_day"], "left")
+    out = (joined.groupBy("year_month", "doctor_id")
+           .agg(F.count(F.lit(1)).alias("confirmed_bookings"),
+                F.count_if(F.coalesce("_cancelled", F.lit(False))).alias("cancelled_on_visit_day")))
+    return out.withColumn("same_day_cancel_percent", percent("cancelled_on_visit_day", "confirmed_bookings"))

@@ -433,6 +433,12 @@ def reschedule_patterns(spark, source_dir):
     return analytics.reschedule_patterns(latest)
 
 
+def same_day_cancellations(spark, source_dir):
+    """Confirmed bookings per doctor-month and how many were cancelled on the visit day."""
+    b = _build(spark, source_dir)
+    return analytics.same_day_cancellations(b.confirmed_bookings, b.fact_booking_events)
+
+
 # ------------------------------------------------------------------- builds
 def build_doctor_kpis(spark, source_dir):
     """Nightly build of every table up to the monthly doctor KPIs."""
