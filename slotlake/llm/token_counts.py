@@ -67,22 +67,18 @@ def piece_counter(model: bytes) -> Callable[[list[str]], list[int]]:
                     "".join(pieces.encode("  a   b ", out_type=str)) == "▁▁▁a▁▁▁b▁")
     if crosses or not keeps_blanks:
         return whole
-    known: dict[str, int] = {}
+    # The encoder puts one blank before what it is given.  With that blank
+    # written out every word has one to give up, and a lone one is a piece.
+    known = {" ": 1}
 
     def by_word(texts: list[str]) -> list[int]:
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        counts = []
-        for text in texts:
-            words = BLANKS_AND_WORD.findall(text)
-            # The encoder puts one blank before what it is given, so a word
-            # gives up its first; the start of the text has none to give.
-            first, rest = words[:1], [w[1:] for w in words[1:]]
-            new = list({*first, *rest} - known.keys())
-            known.update(zip(new, whole(new), strict=True))
-            known[""] = 1
-            counts.append(sum(map(known.__getitem__, first)) + sum(map(known.__getitem__, rest)))
-        return counts
+            known[" "] = 1
+        split = [BLANKS_AND_WORD.findall(f" {text}") if text else [] for text in texts]
+        new = [w for w in set().union(*split) if w not in known]
+        known.update(zip(new, whole([w[1:] for w in new]), strict=True))
+        return [sum(map(known.__getitem__, words)) for words in split]
 
     return by_word
 
