@@ -9,8 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from slotlake.llm import mixing, token_counts
+from slotlake.llm import decontamination, mixing, quality, simhash, token_counts, toxicity
+from slotlake.llm.text import id_remainder
 from slotlake.session import new_run_dir
 
 
@@ -34,3 +36,38 @@ def document_token_counts(spark: SparkSession, source_dir: str, tokenizer_dir: s
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, with sources weighing 1, 2, 3 in turn."""
     return mixing.mix_sources(spark, table(spark, source_dir, "documents")).drop("source")
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SimHash of every document, and the smallest id among its near-duplicates."""
+    found = simhash.near_duplicates(spark, table(spark, source_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _classified(docs: DataFrame, held_out, score) -> DataFrame:
+    return (docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from four fifths of the labels."""
+    docs, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
+    held_out = id_remainder("doc_id", 5) == 0
+    model = quality.fit_quality(docs, labels.where(~held_out))
+    return _classified(docs, held_out, quality.quality_score(model))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned from three quarters of the labels."""
+    docs, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
+    held_out = id_remainder("doc_id", 4) == 2
+    model = toxicity.fit_toxicity(spark, docs, labels.where(~held_out))
+    return _classified(docs, held_out, toxicity.toxicity_score(spark, model))
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document repeat benchmark items, and a digest of which items."""
+    found = decontamination.find_contamination(
+        spark, table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+    named = F.sha2(F.concat_ws(",", "items").cast("binary"), 256)
+    return found.select("doc_id", "n_words", "n_hit", "n_items", named.alias("items_sha256"), "contaminated")
