@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotlake.llm import decontamination, mixing, quality, simhash, token_counts, toxicity
-from slotlake.llm.text import id_remainder
+from slotlake.llm import conversations, decontamination, mixing, quality, repeats, simhash, token_counts, toxicity
+from slotlake.llm.text import content_digest, id_remainder
 from slotlake.session import new_run_dir
 
 
@@ -71,3 +71,15 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
     named = F.sha2(F.concat_ws(",", "items").cast("binary"), 256)
     return found.select("doc_id", "n_words", "n_hit", "n_items", named.alias("items_sha256"), "contaminated")
+
+
+def chat_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training text of every conversation that no longer one starts with."""
+    return conversations.render_conversations(table(spark, source_dir, "conversations"))
+
+
+def repeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere in strings of 200 bytes, and a digest of the rest."""
+    docs = table(spark, source_dir, "documents")
+    cut = repeats.remove_repeats(spark, docs).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    return docs.select("doc_id", content_digest().alias("content")).join(cut, "content").drop("content")

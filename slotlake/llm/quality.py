@@ -25,7 +25,8 @@ from slotlake.llm.labels import labelled_texts
 # Labelled documents that fit the tables; every document is scored.
 MAX_LABELLED = 100_000
 FEATURES = ("words", "word_length", "upper", "marks", "digits", "distinct_words", "top_word", "repeated_word",
-            "repeated_pair", "repeated_line", "line_length", "wordless", "line_ends", "packed", "longest_word", "top_mark")
+            "repeated_pair", "repeated_line", "line_length", "line_ends", "packed",
+            "longest_word", "top_mark")
 BINS, PAIR_BINS, PAIRS = 48, 8, 6
 ROUNDS, RATE, DEPTH, LEAST_ROWS = 150, 0.1, 2, 20
 
@@ -52,7 +53,6 @@ def describe(text: str | None) -> list[float]:
     return [np.log1p(n), lengths.mean(), of(UPPER) / max(letters, 1), marks / size, of(DIGIT) / size,
             len(each) / n, max(each.values()) / n, sum(map(bytes.__eq__, words, words[1:])) / n,
             1 - pairs / max(n - 1, 1), 1 - len(set(lines)) / len(lines), np.log1p(n / len(lines)),
-            sum(c for w, c in each.items() if not (KIND[np.frombuffer(w[:64], np.uint8)] & LETTER).any()) / n,
             sum(line.rstrip()[-1:] in b".!?" for line in lines) / len(lines),
             len(zlib.compress(raw, 1)) / size, np.log1p(lengths.max()),
             float(count[(KIND & MARK) > 0].max()) / max(marks, 1)]

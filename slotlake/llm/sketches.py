@@ -106,7 +106,8 @@ def merge_groups(sketched: DataFrame, by: str, column: str = "fingerprint", k: i
     schema = f"{by} {dict(sketched.dtypes)[by]}, part int, {column} string"
 
     def merged(rows: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-        return rows.groupby(keys, dropna=False)[column].agg(lambda s: merge(list(s), k)).reset_index()
+        groups = rows.groupby(keys, dropna=False)[column].agg(lambda s: merge(list(s), k)).reset_index()
+        return groups.astype({column: object, by: object})  # Arrow wants strings in one piece
 
     def within_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
