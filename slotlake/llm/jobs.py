@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotlake.llm import conversations, decontamination, mixing, quality, repeats, simhash, token_counts, toxicity
+from slotlake.llm import conversations, decontamination, mixing, quality, repeats, scoring, simhash, token_counts, toxicity
 from slotlake.llm.text import content_digest, id_remainder
 from slotlake.session import new_run_dir
 
@@ -62,7 +62,7 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     docs, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
     held_out = id_remainder("doc_id", 4) == 2
     model = toxicity.fit_toxicity(spark, docs, labels.where(~held_out))
-    return _classified(docs, held_out, toxicity.toxicity_score(spark, model))
+    return _classified(docs, held_out, toxicity.toxicity_score(model))
 
 
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,3 +83,11 @@ def repeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = table(spark, source_dir, "documents")
     cut = repeats.remove_repeats(spark, docs).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
     return docs.select("doc_id", content_digest().alias("content")).join(cut, "content").drop("content")
+
+
+def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """log10 probability of every document, learned from four fifths of them, beside that by word frequencies."""
+    docs = table(spark, source_dir, "documents")
+    held_out = id_remainder("doc_id", 5) == 1
+    found = scoring.score_texts(spark, docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])

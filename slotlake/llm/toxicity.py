@@ -11,7 +11,9 @@ in a long text as in a short one.
 from __future__ import annotations
 
 import re
+import zlib
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -22,12 +24,12 @@ from slotlake.llm.labels import labelled_texts
 from slotlake.llm.text import stored
 
 # Labelled documents that fit the models, and n-grams of each order that scoring looks up.
-MAX_LABELLED = 100_000
-MAX_NGRAMS = 100_000
+MAX_LABELLED = 40_000
+MAX_NGRAMS = 50_000
 DISCOUNT = 0.75
-# An expression seen in fewer documents is left to the shared counts.
-LEAST_DOCUMENTS = 3
-WINDOW = 12
+# An expression seen in fewer contexts is left to the shared counts.
+LEAST_CONTEXTS = 5
+WINDOW = 5
 # One labelled document in so many sets the scale of scores instead of adding to the counts.
 SCALE_FOLD = 5
 WORDS = re.compile(r"[^\W_]+")
@@ -39,7 +41,6 @@ class ToxicityModel:
     """Log-likelihood ratios of known expressions, and the scale that makes them probabilities."""
 
     words: dict[str, float]
-    unknown: float
     pairs: dict[tuple[str, str], float]
     slope: float = 1.0
     offset: float = 0.0
@@ -49,9 +50,14 @@ class ToxicityModel:
         found = WORDS.findall((text or "").lower())
         if not found:
             return 0.0
-        word, pair, unknown = self.words.get, self.pairs.get, self.unknown
-        ratio = np.array([r if (r := pair(p)) is not None else word(p[1], unknown)
+        word, pair = self.words.get, self.pairs.get
+        ratio = np.array([r if (r := pair(p)) is not None else word(p[1], 0.0)
                           for p in zip([START, *found], found)])
+        last: dict[str, int] = {}
+        for i, w in enumerate(found):
+            if i - last.get(w, -WINDOW) < WINDOW:
+                ratio[i] = 0.0  # saying it again adds nothing within a window
+            last[w] = i
         total = np.concatenate(([0.0], np.cumsum(ratio)))
         width = min(WINDOW, len(ratio))
         return float((total[width:] - total[:-width]).max() / width)
@@ -76,66 +82,81 @@ def scale(excess: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(fit[0]), float(fit[1])
 
 
-def smoothed(counts: pd.DataFrame, total: pd.Series, kinds: pd.Series, lower: pd.DataFrame) -> pd.DataFrame:
-    """Discounted share of each expression under both classes, plus what the lower order gets."""
-    taken = np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)
-    return taken + np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0) * lower
+def contexts(batches):
+    """(label, before, word, context) of each word: the word before it, and a checksum of the one before that."""
+    for batch in batches:
+        seen = set()
+        for label, text in zip(batch["label"], batch["body"], strict=True):
+            found = [START, START, *WORDS.findall(text.lower())]
+            seen.update(zip(repeat(label), found[1:], found[2:], found))
+        if not seen:
+            continue
+        labels, before, words, earlier = zip(*seen)
+        yield pd.DataFrame({"label": labels, "before": before, "word": words,
+                            "context": [zlib.crc32(w.encode("utf-8", "replace")) for w in earlier]})
+
+
+def class_counts(rows: DataFrame, *by: str) -> DataFrame:
+    """Occurrences of each expression in toxic and in ordinary documents."""
+    return rows.groupBy(*by).agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
+
+
+def telling(counts: DataFrame, by: list[str], toxic_share: float) -> pd.DataFrame:
+    """The expressions whose classes differ most for how often they occur; rare ones are left out."""
+    count = F.col("toxic") + F.col("ordinary")
+    evidence = F.abs(F.col("toxic") - toxic_share * count) / F.sqrt(count)
+    return counts.where(count >= LEAST_CONTEXTS).orderBy(evidence.desc(), *by).limit(MAX_NGRAMS).toPandas()
+
+
+def log_ratio(toxic, ordinary, toxic_total, ordinary_total, toxic_lower, ordinary_lower) -> np.ndarray:
+    """Difference of two discounted log-probabilities, each with its share of the lower order added."""
+    share = lambda count, total, lower: np.maximum(count - DISCOUNT, 0) / total + lower
+    return np.log(share(toxic, toxic_total, toxic_lower) / share(ordinary, ordinary_total, ordinary_lower))
 
 
 def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, label: str = "toxic",
                  max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Fit both models to the labelled ones among ``docs`` (doc_id, text).
 
-    An expression counts once for each document that holds it.  Without
-    documents of both classes every text gets the same score.
+    As in Kneser-Ney smoothing, what counts is in how many contexts an
+    expression occurs, so copies of a text add nothing.  Without documents
+    of both classes every text gets the same score.
     """
     rows = stored(spark, labelled_texts(docs, labels, label, max_labelled), "toxicity-labelled")
     fold = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(SCALE_FOLD)) == 0
-    words = F.filter(F.split(F.lower("body"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    following = F.explode(F.array_distinct(F.arrays_zip(
-        F.concat(F.array(F.lit(START)), words).alias("before"), words.alias("word"))))
-    seen = (rows.where(~fold).select("label", following.alias("pair"))
-            .select("label", "pair.before", "pair.word").where("word is not null"))
-    classes = [F.sum(F.col("label")).alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")]
-    both = ["toxic", "ordinary"]
-    pairs = stored(spark, seen.groupBy("before", "word").agg(*classes), "toxicity-pairs")
-    # The sums and kinds below cover every expression, also those that no table keeps.
-    kinds = [F.sum((F.col(c) > 0).cast("long")).alias(f"{c}_kinds") for c in both]
-    sums = [F.sum(c).alias(c) for c in both]
-    by_word = stored(spark, pairs.groupBy("word").agg(*sums, F.count(F.lit(1)).alias("befores")), "toxicity-words")
-    totals = by_word.agg(*sums, *kinds, F.sum("befores").alias("befores"), F.count(F.lit(1)).alias("vocabulary")).first()
-    if not totals.toxic or not totals.ordinary:
-        return ToxicityModel({}, 0.0, {}, 0.0, -50.0 if totals.ordinary else 0.0)
-
-    # Expressions whose classes differ most, weighed by how often they occur.
-    share = F.lit(totals.toxic / (totals.toxic + totals.ordinary))
-    count = F.col("toxic") + F.col("ordinary")
-    evidence = F.abs(F.col("toxic") - share * count) / F.sqrt(count)
-    telling = lambda frame: (frame.where(count >= LEAST_DOCUMENTS)
-                             .orderBy(evidence.desc(), *[c for c in ("before", "word") if c in frame.columns])
-                             .limit(MAX_NGRAMS))
-    known = telling(by_word).toPandas().set_index("word")
-    total = pd.Series({c: totals[c] for c in both})
-    kind = pd.Series({c: totals[f"{c}_kinds"] for c in both})
-    shared = (known["befores"] + 1) / (totals.befores + totals.vocabulary)
-    word_share = smoothed(known[both], total, kind, pd.DataFrame({c: shared for c in both}))
-    weight = DISCOUNT * kind / total
-    model = ToxicityModel(np.log(word_share["toxic"] / word_share["ordinary"]).to_dict(),
-                          float(np.log(weight["toxic"] / weight["ordinary"])), {})
-
-    contexts = pairs.groupBy("before").agg(*[F.sum(c).alias(f"{c}_total") for c in both], *kinds)
-    follow = telling(pairs.join(F.broadcast(spark.createDataFrame(
-        known.reset_index()[["word"]], "word string")), "word")).join(contexts, "before").toPandas()
-    named = lambda suffix: follow[[c + suffix for c in both]].set_axis(both, axis=1)
-    pair_share = smoothed(follow[both], named("_total"), named("_kinds"),
-                          word_share.loc[follow["word"]].reset_index(drop=True))
-    model.pairs = dict(zip(zip(follow["before"], follow["word"]), np.log(pair_share["toxic"] / pair_share["ordinary"])))
-
-    sent = spark.sparkContext.broadcast(model)
+    seen = (rows.where(~fold).select("label", "body")
+            .mapInPandas(contexts, "label int, before string, word string, context long").distinct())
+    pairs = stored(spark, class_counts(seen, "before", "word"), "toxicity-pairs")
+    once = pairs.select("before", "word", F.explode(F.array(
+        F.when(F.col("toxic") > 0, 1), F.when(F.col("ordinary") > 0, 0))).alias("label")).where("label is not null")
+    words = stored(spark, class_counts(once, "word"), "toxicity-words")
+    both = (F.col("toxic") > 0).cast("int") + (F.col("ordinary") > 0).cast("int")
+    total = words.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.sum(both).alias("classes")).first()
+    if not total.toxic or not total.ordinary:
+        return ToxicityModel({}, {}, 0.0, 0.0 if total.toxic or not total.ordinary else -50.0)
+    toxic_share = total.toxic / (total.toxic + total.ordinary)
+
+    # What discounting frees goes by the number of classes that know a word,
+    # and in equal parts to both: a word that neither knows tells nothing.
+    known = telling(words, ["word"], toxic_share).set_index("word")
+    freed = DISCOUNT * total.classes / (total.toxic + total.ordinary)
+    shared = freed * ((known["toxic"] > 0).astype(int) + (known["ordinary"] > 0)) / total.classes
+    of_words = log_ratio(known["toxic"], known["ordinary"], total.toxic, total.ordinary, shared, shared)
+
+    before = class_counts(once, "before").where("toxic > 0 and ordinary > 0").select(
+        "before", F.col("toxic").alias("toxic_total"), F.col("ordinary").alias("ordinary_total"))
+    pair = telling(pairs, ["before", "word"], toxic_share).merge(
+        before.join(F.broadcast(spark.createDataFrame([(w,) for w in [START, *known.index]], "before string")), "before", "left_semi")
+        .toPandas(), on="before").merge(known.add_suffix("_word"), left_on="word", right_index=True)
+    lower = [DISCOUNT * (np.maximum(pair[f"{c}_word"] - DISCOUNT, 0) / total[c]
+                         + freed * ((pair["toxic_word"] > 0).astype(int) + (pair["ordinary_word"] > 0)) / total.classes)
+             for c in ("toxic", "ordinary")]
+    of_pairs = log_ratio(pair["toxic"], pair["ordinary"], pair["toxic_total"], pair["ordinary_total"], *lower)
+    model = ToxicityModel(of_words.to_dict(), dict(zip(zip(pair["before"], pair["word"]), of_pairs, strict=True)))
 
     def measured(batches):
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "excess": [sent.value.excess(t) for t in batch["body"]]})
+            yield pd.DataFrame({"label": batch["label"], "excess": [model.excess(t) for t in batch["body"]]})
 
     held = rows.where(fold).select("label", "body").mapInPandas(measured, "label int, excess double").toPandas()
     held = held.sort_values(["excess", "label"])
@@ -143,11 +164,9 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, label:
     return model
 
 
-def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column | str = "text") -> Column:
+def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
     """Probability that a text is toxic; a text without words has no excess either way."""
-    sent = spark.sparkContext.broadcast(model)
-
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
-        return sent.value.score(texts)
+        return model.score(texts)
     return scored(text)

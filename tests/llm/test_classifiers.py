@@ -47,7 +47,7 @@ def test_quality_on_unseen_texts(labelled):
 def test_toxicity_on_unseen_texts(spark, labelled):
     docs = labelled.select("doc_id", "text")
     model = toxicity.fit_toxicity(spark, docs, labelled.where("doc_id < 900").select("doc_id", "toxic"))
-    assert held_out_errors(labelled, toxicity.toxicity_score(spark, model), "toxic") < 0.03
+    assert held_out_errors(labelled, toxicity.toxicity_score(model), "toxic") < 0.03
 
 
 def test_odd_texts_and_missing_labels(spark, labelled):
@@ -55,6 +55,6 @@ def test_odd_texts_and_missing_labels(spark, labelled):
     none = labelled.select("doc_id", F.lit(None).cast("int").alias("quality"), F.lit(None).cast("int").alias("toxic"))
     for labels in (none, none.limit(0), labelled.select("doc_id", "quality", F.lit(0).alias("toxic"))):
         by_quality = quality.quality_score(quality.fit_quality(odd, labels))
-        by_toxicity = toxicity.toxicity_score(spark, toxicity.fit_toxicity(spark, odd, labels))
+        by_toxicity = toxicity.toxicity_score(toxicity.fit_toxicity(spark, odd, labels))
         rows = odd.select(by_quality.alias("q"), by_toxicity.alias("t")).collect()
         assert len(rows) == 5 and all(0 <= r.q <= 1 and 0 <= r.t <= 1 for r in rows)
