@@ -1,9 +1,11 @@
 """Run one job from the command line.
 
-    python -m slotlake <job> <source_dir> [--output <path>] [--master <url>]
+    python -m slotlake <job> <source_dir> [--output <path>] [--state <path>] [--master <url>]
 
 Without --output the first rows are printed; with it the result is written
-as Parquet.  ``python -m slotlake --list`` prints the job names.
+as Parquet.  --state names the folder where nightly loads, builds and
+streams keep their tables and go on from.  ``run_data_tests`` exits with an
+error if a test fails.  ``python -m slotlake --list`` prints the job names.
 """
 
 from __future__ import annotations
@@ -12,13 +14,14 @@ import argparse
 import inspect
 import sys
 
+from slotlake.operators.quality import DataTestFailure, raise_on_failures
 from slotlake.plans import jobs
 
 
 def job_names() -> list[str]:
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if not name.startswith("_") and fn.__module__ == jobs.__name__
-                  and list(inspect.signature(fn).parameters) == ["spark", "source_dir"])
+                  and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"])
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -26,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("source_dir", nargs="?")
     parser.add_argument("--output")
+    parser.add_argument("--state")
     parser.add_argument("--master")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
@@ -36,11 +40,20 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("unknown job or missing source_dir (see --list)")
     from slotlake.session import build_session
     spark = build_session(app_name=f"slotlake-{args.job}", master=args.master)
-    df = getattr(jobs, args.job)(spark, args.source_dir)
+    job = getattr(jobs, args.job)
+    if args.state and "state_dir" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no state")
+    df = job(spark, args.source_dir, **({"state_dir": args.state} if args.state else {}))
     if args.output:
         df.write.mode("overwrite").parquet(args.output)
     else:
         df.show(50, truncate=False)
+    if args.job == "run_data_tests":
+        try:
+            raise_on_failures(df)
+        except DataTestFailure as failure:
+            print(failure, file=sys.stderr)
+            return 1
     return 0
 
 

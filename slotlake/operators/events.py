@@ -21,7 +21,7 @@ FEEDS = {"patient": 0, "external": 1}
 FLOOR_TIME = dt.datetime(1900, 1, 1)
 VERSION_ORDER = ["created_at", ARRIVAL_COLUMN, FEED_RANK]
 # Event ids per stored partition; a key's partition depends on its id only.
-IDS_PER_PARTITION = 1 << 20
+IDS_PER_PARTITION = 1 << 26
 
 
 def event_partition(ids_per_partition: int = IDS_PER_PARTITION) -> Column:

@@ -4,6 +4,8 @@ Every job reads the raw Parquet exports in ``source_dir`` (one
 ``<table>.parquet`` per raw table), runs on Spark and returns its result
 as a DataFrame.  Jobs that store tables write them under a fresh folder
 below the session's checkpoint directory and return what was written.
+Jobs with a ``state_dir`` keep their tables there instead when it is given:
+the next run overwrites them or continues from them.
 Parameters default to the reporting setup: a 2025 date spine, run date
 2025-12-31, same-day creation events only and documented semantics.
 """
@@ -27,7 +29,7 @@ from slotlake.plans.declared_tests import (
     ACCEPTED_VALUES, COMPOSITE_KEYS, FOREIGN_KEYS, RAW_NOT_NULL, TIME_COLUMNS, UNIQUE,
     declared_suite)
 from slotlake.session import (
-    apply_session_conf, input_bytes, new_run_dir, tune_shuffle_partitions, warehouse_dir)
+    apply_session_conf, new_run_dir, tune_shuffle_partitions)
 from slotlake.sources.raw import RawTables, load_raw, read_source, table_path
 from slotlake.sources.schemas import ARRIVAL_COLUMN, DECLARED_COLUMNS, EVENT_COLUMNS, RAW_TABLES
 from slotlake.sources.store import TableStore
@@ -40,8 +42,8 @@ LOOKBACK = dt.timedelta(hours=1)
 # Check time and limit of source freshness monitoring.
 MONITOR_AS_OF = dt.datetime(2026, 2, 1)
 FRESHNESS_HOURS = 24.0
-# Input size above which single-table jobs cache intermediates they reuse.
-PERSIST_ABOVE_BYTES = 1 << 30
+# New files that one streaming micro-batch takes from each feed.
+FILES_PER_BATCH = 1_000
 # Load stamp of a full-refresh event load.
 FULL_REFRESH_LOADED_AT = dt.datetime(2026, 2, 1)
 
@@ -57,8 +59,8 @@ def _raw(spark: SparkSession, source_dir: str) -> RawTables:
     return load_raw(spark, source_dir)
 
 
-def _store(spark: SparkSession, label: str) -> TableStore:
-    return TableStore(spark, new_run_dir(spark, label))
+def _store(spark: SparkSession, label: str, state_dir: str | None = None) -> TableStore:
+    return TableStore(spark, state_dir or new_run_dir(spark, label))
 
 
 def _build(spark: SparkSession, source_dir: str, params: BuildParams = DOCUMENTED,
@@ -68,26 +70,20 @@ def _build(spark: SparkSession, source_dir: str, params: BuildParams = DOCUMENTE
     return WarehouseBuild(spark, _raw(spark, source_dir), params, store)
 
 
-def _warehouse(spark: SparkSession, source_dir: str, label: str) -> WarehouseBuild:
-    """A stored build whose tables live in one stable folder per source, so
-    each nightly rebuild overwrites the previous night's tables."""
-    store = TableStore(spark, warehouse_dir(spark, label, source_dir))
-    return WarehouseBuild(spark, _raw(spark, source_dir), DOCUMENTED, store)
+def _warehouse(spark: SparkSession, source_dir: str, label: str, state_dir: str | None = None) -> WarehouseBuild:
+    """A stored build; with ``state_dir`` each rebuild overwrites the tables there."""
+    return WarehouseBuild(spark, _raw(spark, source_dir), DOCUMENTED, _store(spark, label, state_dir))
 
 
 def _model(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Build one model as a single plan and store only that table.
+    """Build one model and store it.
 
-    Intermediates read by several parts of the plan (the daily grid, the
-    confirmed pairs) are persisted for the duration of the write once the
-    input is large enough that recomputing them costs more than caching.
+    The daily grid and the confirmed pairs, which several parts of the plan
+    read, are stored on the way.
     """
-    large = input_bytes(spark, [table_path(source_dir, t) for t in RAW_TABLES]) > PERSIST_ABOVE_BYTES
-    build = WarehouseBuild(spark, _raw(spark, source_dir), DOCUMENTED, persist_shared=large)
-    try:
-        return _store(spark, name).write(name, build.table(name), PARTITIONING.get(name))
-    finally:
-        build.release()
+    store = _store(spark, name)
+    build = WarehouseBuild(spark, _raw(spark, source_dir), DOCUMENTED, scratch=TableStore(spark, store.path("shared")))
+    return store.write(name, build.table(name), PARTITIONING.get(name))
 
 
 # ----------------------------------------------------------- staging views
@@ -440,17 +436,17 @@ def same_day_cancellations(spark, source_dir):
 
 
 # ------------------------------------------------------------------- builds
-def build_doctor_kpis(spark, source_dir):
+def build_doctor_kpis(spark, source_dir, state_dir=None):
     """Nightly build of every table up to the monthly doctor KPIs."""
-    b = _warehouse(spark, source_dir, "doctor-kpis")
+    b = _warehouse(spark, source_dir, "doctor-kpis", state_dir)
     return b.build(["dim_dates", "dim_calendars", "dim_bookings", "fact_booking_events",
                     "fact_booking_calendar_daily", "fact_doctors_engagement", "mart_doctors_monthly",
                     "mart_doctors_metrics"])["mart_doctors_metrics"]
 
 
-def build_patient_kpis(spark, source_dir):
+def build_patient_kpis(spark, source_dir, state_dir=None):
     """Nightly build of every table up to the monthly patient KPIs."""
-    b = _warehouse(spark, source_dir, "patient-kpis")
+    b = _warehouse(spark, source_dir, "patient-kpis", state_dir)
     return b.build(["dim_dates", "dim_calendars", "dim_bookings", "fact_booking_events",
                     "fact_booking_calendar_daily", "fact_patients_engagement",
                     "mart_patient_metrics"])["mart_patient_metrics"]
@@ -478,10 +474,10 @@ def _staged_events(spark, raw: RawTables, store: TableStore | None) -> dict[str,
         return dict(pool.map(one, feeds))
 
 
-def build_warehouse(spark, source_dir):
+def build_warehouse(spark, source_dir, state_dir=None):
     """Build and store all thirteen tables, run the declared data tests
     (results stored beside them) and report each table's row count."""
-    b = _warehouse(spark, source_dir, "warehouse")
+    b = _warehouse(spark, source_dir, "warehouse", state_dir)
     built = b.build_all()
     results = quality.run_tests(declared_suite(), _test_tables(b, _staged_events(spark, b.raw, b.store)))
     b.store.write("data_test_results", results)
@@ -489,11 +485,11 @@ def build_warehouse(spark, source_dir):
                    .select(F.lit(n).alias("table_name"), "row_count") for n in STORED_TABLES])
 
 
-def run_data_tests(spark, source_dir):
+def run_data_tests(spark, source_dir, state_dir=None):
     """Evaluate the 52 declared tests on a documented build; store and
-    return one status row per test (reporting mode: failures are rows,
-    ``quality.raise_on_failures`` turns them into an error)."""
-    b = _build(spark, source_dir, stored="data-tests")
+    return one status row per test.  From the command line a failed test
+    fails the run, after its results are stored."""
+    b = _warehouse(spark, source_dir, "data-tests", state_dir)
     results = quality.run_tests(declared_suite(), _test_tables(b, _staged_events(spark, b.raw, b.store)))
     return b.store.write("data_test_results", results)
 
@@ -602,24 +598,26 @@ def _feeds(raw: RawTables) -> dict[str, DataFrame]:
     return {"patient": raw.patient_booking_events, "external": raw.external_booking_events}
 
 
-def _replayed(spark, source_dir, lookback=None, label="event-load") -> DataFrame:
-    """Event fact after nightly loads at every midnight of the arrivals: the
-    history is backfilled in one pass, the last night runs as a nightly load."""
+def _replayed(spark, source_dir, lookback=None, label="event-load", state_dir=None) -> DataFrame:
+    """Event fact after nightly loads at every midnight of the arrivals.
+
+    With a ``state_dir`` that was loaded before only the missing nights run;
+    otherwise history is backfilled in one pass before the last night."""
     raw = _raw(spark, source_dir)
     p, e = raw.patient_booking_events, raw.external_booking_events
     first, last = loads.cutoff_range(spark, p, e)
-    fact = loads.backfill_then_run_nightly(spark, _store(spark, label), p, e, first, last, lookback)
+    fact = loads.backfill_then_run_nightly(spark, _store(spark, label, state_dir), p, e, first, last, lookback)
     return fact.select(*loads.OUTPUT_COLUMNS)
 
 
-def incremental_event_load(spark, source_dir):
+def incremental_event_load(spark, source_dir, state_dir=None):
     """Event fact after strict nightly loads at every midnight of the arrivals."""
-    return _replayed(spark, source_dir)
+    return _replayed(spark, source_dir, state_dir=state_dir)
 
 
-def incremental_event_load_lookback(spark, source_dir):
+def incremental_event_load_lookback(spark, source_dir, state_dir=None):
     """Event fact after nightly loads that re-read one hour behind the mark."""
-    return _replayed(spark, source_dir, LOOKBACK, "event-load-lookback")
+    return _replayed(spark, source_dir, LOOKBACK, "event-load-lookback", state_dir)
 
 
 def late_events_lost_by_strict_load(spark, source_dir):
@@ -640,14 +638,14 @@ def full_refresh_event_load(spark, source_dir):
     return fact.select(*loads.OUTPUT_COLUMNS)
 
 
-def daily_incremental_refresh(spark, source_dir):
-    """Nightly refresh: history up to the previous night is backfilled in
-    one pass, then tonight's run loads events incrementally and rebuilds
-    and stores every downstream table; returns tonight's doctor KPIs."""
+def daily_incremental_refresh(spark, source_dir, state_dir=None):
+    """Nightly refresh: load the nights that the stored events lack (all
+    history at first, in one pass), then rebuild and store every downstream
+    table; returns tonight's doctor KPIs."""
     raw = _raw(spark, source_dir)
     feeds = _feeds(raw)
     first, last = loads.cutoff_range(spark, *feeds.values())
-    store = _store(spark, "nightly")
+    store = _store(spark, "nightly", state_dir)
     fact = loads.backfill_then_run_nightly(spark, store, raw.patient_booking_events,
                                            raw.external_booking_events, first, last)
     build = WarehouseBuild(spark, raw, DOCUMENTED, TableStore(spark, store.path("tonight")),
@@ -695,21 +693,31 @@ def upsert_booking_events(spark, source_dir):
     return merged.select(*EVENT_COLUMNS)
 
 
-def stream_booking_events(spark, source_dir):
-    """Stream both feeds into the event table (checkpointed upserts)."""
+def _stream_run(spark, source_dir, label: str, state_dir: str | None) -> str:
+    """Folder of a stream's tables and checkpoint, with the session sized for its feeds."""
     apply_session_conf(spark)
-    run = new_run_dir(spark, "stream-events")
+    tune_shuffle_partitions(spark, [table_path(source_dir, t) for t in ("patient_booking_events", "external_booking_events")])
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", streams.ROCKSDB)
+    return state_dir or new_run_dir(spark, label)
+
+
+def stream_booking_events(spark, source_dir, state_dir=None):
+    """Stream both feeds into the event table (checkpointed upserts).
+
+    With the same ``state_dir`` the next run takes only new files."""
+    run = _stream_run(spark, source_dir, "stream-events", state_dir)
     store = TableStore(spark, f"{run}/tables")
     streams.stream_booking_events(spark, table_path(source_dir, "patient_booking_events"),
                                   table_path(source_dir, "external_booking_events"),
-                                  store, f"{run}/checkpoint")
+                                  store, f"{run}/checkpoint", FILES_PER_BATCH)
     return streams.streamed_event_table(store)
 
 
-def stream_event_volume_by_day(spark, source_dir):
-    """Stream both feeds into per-day delivery, distinct and late counts."""
-    apply_session_conf(spark)
-    run = new_run_dir(spark, "stream-volume")
+def stream_event_volume_by_day(spark, source_dir, state_dir=None):
+    """Stream both feeds into per-day delivery, distinct and late counts.
+
+    With the same ``state_dir`` the next run takes only new files."""
+    run = _stream_run(spark, source_dir, "stream-volume", state_dir)
     store = TableStore(spark, f"{run}/tables")
     streams.stream_event_volume_by_day(spark, table_path(source_dir, "patient_booking_events"),
                                        table_path(source_dir, "external_booking_events"),

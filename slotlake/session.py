@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -23,11 +22,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     # Coalesce shuffle partitions to the advisory size rather than to the
     # default parallelism, so small stages do not run hundreds of tiny tasks.
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Overwriting a table discards all of it; merges ask for less themselves.
+    "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
 
@@ -55,7 +55,6 @@ def apply_session_conf(spark: SparkSession) -> None:
 
 # Target bytes of input per shuffle partition before adaptive coalescing.
 BYTES_PER_SHUFFLE_PARTITION = 64 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def input_bytes(spark: SparkSession, paths: list[str]) -> int:
@@ -80,7 +79,7 @@ def tune_shuffle_partitions(spark: SparkSession, paths: list[str]) -> int:
     """
     parallelism = spark.sparkContext.defaultParallelism
     wanted = input_bytes(spark, paths) // BYTES_PER_SHUFFLE_PARTITION + 1
-    n = int(min(MAX_SHUFFLE_PARTITIONS, max(parallelism, wanted)))
+    n = max(parallelism, wanted)
     spark.conf.set("spark.sql.shuffle.partitions", str(n))
     return n
 
@@ -111,21 +110,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str = "run") -> str:
     """A fresh folder under the checkpoint root for one job's tables."""
     return f"{checkpoint_root(spark)}/slotlake/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def warehouse_dir(spark: SparkSession, label: str, source: str) -> str:
-    """A stable folder for tables built from ``source``: rebuilding from the
-    same source overwrites the same tables."""
-    import hashlib
-    digest = hashlib.md5(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/slotlake/{label}-{digest}"
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme so Python file APIs can use a local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def env_int(name: str, default: int) -> int:
-    value = os.environ.get(name)
-    return int(value) if value else default

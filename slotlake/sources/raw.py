@@ -24,17 +24,41 @@ def _check(table: str, found: StructType, wanted: StructType) -> None:
         raise SchemaMismatch(f"{table}: unreadable type(s) {wrong}")
 
 
+def _check_every_file(spark: SparkSession, location: str, table: str, wanted: StructType) -> None:
+    """Reject the table if any of its files lacks a declared column.
+
+    Spark reads a column that one file lacks as NULL, so each footer is
+    looked at, several at a time and without its row groups.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    listed = path.getFileSystem(conf).listFiles(path, True)
+    files = jvm.java.util.ArrayList()
+    while listed.hasNext():
+        status = listed.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            files.add(status)
+    for footer in jvm.org.apache.parquet.hadoop.ParquetFileReader.readAllFootersInParallel(conf, files, True):
+        schema = footer.getParquetMetadata().getFileMetaData().getSchema()
+        missing = [f.name for f in wanted.fields if not schema.containsField(f.name)]
+        if missing:
+            raise SchemaMismatch(f"{table}: {footer.getFile()} lacks declared column(s) {missing}")
+
+
 def read_source(spark: SparkSession, location: str, table: str,
                 with_arrival: bool = False) -> DataFrame:
     """Read one raw table, keep its declared columns, reject a bad file.
 
-    The file footer is checked against the declared schema first (a cheap
-    metadata read); the scan then selects only the declared columns so
-    extra columns are pruned at the Parquet reader.
+    Every file's footer is checked against the declared schema first (a
+    metadata read; files that disagree on a type fail to merge); the scan
+    then selects only the declared columns so extra columns are pruned at
+    the Parquet reader.
     """
     wanted = declared_schema(table, with_arrival=with_arrival)
-    found = spark.read.parquet(location).schema
+    found = spark.read.option("mergeSchema", "true").parquet(location).schema
     _check(table, found, wanted)
+    _check_every_file(spark, location, table, wanted)
     return spark.read.schema(wanted).parquet(location)
 
 

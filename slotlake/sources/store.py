@@ -2,8 +2,9 @@
 
 Each build writes its tables under one folder.  Keyed tables that are
 updated incrementally (the event tables) are partitioned by a function of
-the key and merged in place, partition by partition, with dynamic
-partition overwrite.  Small running aggregates (the streaming volume
+the key and merged partition by partition: the new contents of the touched
+partitions are first written beside the table, so an interrupted merge is
+finished by the next use of the table.  Small running aggregates (the streaming volume
 tables) are kept as numbered versions: a new version is written completely
 before readers see it, and a replayed micro-batch rewrites the same version.
 """
@@ -29,16 +30,23 @@ class TableStore:
     # -- plain tables -------------------------------------------------
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Overwrite table ``name`` and return it read back from storage."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        self._by_partition(df, partition_by or []).mode("overwrite").parquet(self.path(name))
         # Read back with the written schema: partition columns keep their
         # type and position instead of being inferred from folder names.
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
+    @staticmethod
+    def _by_partition(df: DataFrame, columns: list[str]):
+        """A writer that puts each partition into few files.
+
+        Rows gather by partition first; adaptive execution splits those of
+        a large partition and joins small ones, by size.
+        """
+        return df.hint("rebalance", *map(F.col, columns)).write.partitionBy(*columns) if columns else df.write
+
     def read(self, name: str, schema=None) -> DataFrame:
         """Read table ``name``; pass its schema when it may hold no rows."""
+        self._finish_merge(name)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
@@ -71,6 +79,21 @@ class TableStore:
         return self.read_version(name, version)
 
     # -- keyed tables merged in place, partition by partition ------------
+    def _pending(self, name: str) -> str:
+        return self.path(f"_merge_{name}")
+
+    def _finish_merge(self, name: str) -> None:
+        """Put the last merge's partitions in place, unless that was done."""
+        pending = self._pending(name)
+        if not self._fs_exists(f"{pending}/_SUCCESS") or self._fs_exists(f"{pending}/_APPLIED"):
+            return
+        rows = self.spark.read.parquet(pending)
+        if PART_COLUMN in rows.columns:
+            (self._by_partition(rows.withColumn(PART_COLUMN, F.col(PART_COLUMN).cast("bigint")), [PART_COLUMN])
+             .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
+        fs, marker = self._fs(f"{pending}/_APPLIED")
+        fs.create(marker).close()
+
     def merge_partitions(self, name: str, batch: DataFrame, keys: list[str], part: Column,
                          prefer: list[str] | None = None) -> DataFrame:
         """Upsert ``batch`` into keyed table ``name``, rewriting only the
@@ -80,30 +103,37 @@ class TableStore:
         only, so a key never moves and untouched partitions are never read
         or written.  The batch (one row per key) replaces stored rows with
         the same key; with ``prefer`` (an ordering) a stored row is kept
-        when it is greater.  Re-applying a batch yields the same table, so
-        a run interrupted during its commit can simply be repeated.
+        when it is greater.  A merge that stops half-way leaves either the
+        old table or a complete set of new partitions, which the next use
+        puts in place; repeating the run gives the same table.
         """
         batch = batch.withColumn(PART_COLUMN, part)
         path = self.path(name)
-        if not self.exists(name):
-            batch.write.partitionBy(PART_COLUMN).parquet(path)
+        self._finish_merge(name)
+        if not self._fs_exists(f"{path}/_SUCCESS"):
+            self._by_partition(batch, [PART_COLUMN]).mode("overwrite").parquet(path)
+            return self.read(name, batch.schema)
+        # The range prunes folders; the join keeps to the partitions touched.
+        first, last = batch.agg(F.min(PART_COLUMN), F.max(PART_COLUMN)).first()
+        if first is None:
             return self.read(name, batch.schema)
-        touched = [r[0] for r in batch.select(PART_COLUMN).distinct().collect()]
         target = self.spark.read.schema(batch.schema).parquet(path)
-        current = target.where(F.col(PART_COLUMN).isin(touched)) if touched else target.limit(0)
+        current = (target.where(F.col(PART_COLUMN).between(first, last))
+                   .join(batch.select(PART_COLUMN).distinct(), PART_COLUMN, "left_semi"))
         if prefer is None:
             merged = current.join(batch.select(*keys).distinct(), keys, "left_anti").unionByName(batch)
         else:
             from slotlake.functions.rows import latest_per_key
             merged = latest_per_key(current.unionByName(batch), keys, prefer)
-        (merged.select(*batch.columns).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(PART_COLUMN).parquet(path))
+        self._by_partition(merged.select(*batch.columns), [PART_COLUMN]).mode("overwrite").parquet(self._pending(name))
+        self._finish_merge(name)
         return self.read(name, batch.schema)
 
     def write_partitioned(self, name: str, df: DataFrame, part: Column) -> DataFrame:
         """Replace keyed table ``name`` completely (first or full-refresh load)."""
         out = df.withColumn(PART_COLUMN, part)
-        out.write.mode("overwrite").partitionBy(PART_COLUMN).parquet(self.path(name))
+        self._finish_merge(name)
+        self._by_partition(out, [PART_COLUMN]).mode("overwrite").parquet(self.path(name))
         return self.read(name, out.schema)
 
     # -- file system helpers (Hadoop API, works on HDFS/S3/local) -------

@@ -26,6 +26,15 @@ def test_missing_or_retyped_column_is_rejected(spark, scratch):
         read_source(spark, f"{scratch}/retyped.parquet", "clinics")
 
 
+@pytest.mark.parametrize("first", ["whole", "short"])
+def test_one_bad_file_among_good_ones_is_rejected(spark, scratch, first):
+    src = spark.read.parquet(f"{data_dir('sf0.001')}/clinics.parquet").coalesce(1)
+    for name in sorted(["whole", "short"], key=lambda n: n != first):
+        (src if name == "whole" else src.drop("clinic_address")).write.mode("append").parquet(f"{scratch}/clinics.parquet")
+    with pytest.raises(SchemaMismatch, match="clinic_address"):
+        read_source(spark, f"{scratch}/clinics.parquet", "clinics")
+
+
 def test_lazy_raw_tables_keep_arrival_time_on_event_feeds(spark):
     raw = load_raw(spark, data_dir("sf0.001"))
     assert "ingested_at" in raw.patient_booking_events.columns
