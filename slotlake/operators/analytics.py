@@ -148,20 +148,21 @@ def bookings_outside_active_range(bookings_with_feed: DataFrame, calendars: Data
                                   start, end, as_of) -> DataFrame:
     """Bookings the calendar-day grid leaves out, with the reason.
 
-    A booking with a calendar and a visit time is on the grid when its
+    A booking is on the grid when it has a calendar and a visit time, the
     calendar is active in the visit month and the visit lies in the
     reporting period.  Calendars are looked up by id (one row per calendar),
     so the join is a many-to-one equi-join.
     """
     from slotlake.functions.dates import month_start
-    b = bookings_with_feed.where(F.col("booked_calendar_id").isNotNull()
-                                 & F.col("booking_date_time").isNotNull())
+    b = bookings_with_feed
     cal = calendars.select(F.col("calendar_id").alias("_cal"), F.col("created_at").alias("_created"),
                            F.col("removed_at").alias("_removed"))
     visit = F.to_date("booking_date_time")
     visit_month = F.trunc(visit, "month")
     last_month = F.trunc(F.lit(min(end - dt.timedelta(days=1), as_of)), "month")
-    reason = (F.when(F.col("_cal").isNull(), F.lit("unknown_calendar"))
+    reason = (F.when(F.col("booked_calendar_id").isNull(), F.lit("no_calendar"))
+              .when(F.col("booking_date_time").isNull(), F.lit("no_visit_time"))
+              .when(F.col("_cal").isNull(), F.lit("unknown_calendar"))
               .when((visit < F.lit(start)) | (visit >= F.lit(end)) | (visit_month > last_month),
                     F.lit("outside_reporting_period"))
               .when(F.col("_created").isNull(), F.lit("calendar_without_creation_date"))
@@ -173,6 +174,13 @@ def bookings_outside_active_range(bookings_with_feed: DataFrame, calendars: Data
             .select("feed", "booking_id", "booked_calendar_id", "booking_date_time", "reason"))
 
 
+def _varies(column: str):
+    """Whether a group's values differ, NULL being a value of its own."""
+    missing = F.col(column).isNull()
+    return (F.coalesce(F.min(column) < F.max(column), F.lit(False))
+            | (F.bool_or(missing) & ~F.bool_and(missing)))
+
+
 def event_restatements(stacked_events: DataFrame) -> DataFrame:
     """Events delivered in more than one version, per feed and month of
     their first version: how many, how many changed status or source, and
@@ -183,21 +191,14 @@ def event_restatements(stacked_events: DataFrame) -> DataFrame:
     """
     per_event = (stacked_events.groupBy("feed", "booking_event_id")
                  .agg(F.min("created_at").alias("_first"), F.max("created_at").alias("_last"),
-                      F.count_distinct("status").alias("_statuses"),
-                      F.count_distinct("source").alias("_sources"),
-                      F.max(F.col("status").isNull().cast("int")).alias("_null_status"),
-                      F.max(F.col("source").isNull().cast("int")).alias("_null_source"),
-                      F.min(F.col("status").isNull().cast("int")).alias("_all_null_status"),
-                      F.min(F.col("source").isNull().cast("int")).alias("_all_null_source"))
+                      _varies("status").alias("_status_changed"), _varies("source").alias("_source_changed"))
                  .where(F.col("_last") > F.col("_first")))
-    status_changed = (F.col("_statuses") + F.col("_null_status") - F.col("_all_null_status")) > 1
-    source_changed = (F.col("_sources") + F.col("_null_source") - F.col("_all_null_source")) > 1
     lag_hours = (F.timestamp_diff("MICROSECOND", "_first", "_last").cast("double")
                  / F.lit(3_600_000_000.0))
     return (per_event.groupBy("feed", F.trunc(F.to_date("_first"), "month").alias("year_month"))
             .agg(F.count(F.lit(1)).alias("restated_events"),
-                 F.count_if(status_changed).alias("status_changes"),
-                 F.count_if(source_changed).alias("source_changes"),
+                 F.count_if("_status_changed").alias("status_changes"),
+                 F.count_if("_source_changed").alias("source_changes"),
                  F.avg(lag_hours).alias("avg_restatement_lag_hours")))
 
 
@@ -256,14 +257,23 @@ def patient_segments(patients: DataFrame) -> DataFrame:
 
 
 def patient_engagement_by_segment(engagement: DataFrame, patients: DataFrame) -> DataFrame:
-    """Monthly patient engagement per age band and gender."""
+    """Monthly patient engagement per age band and gender.
+
+    Bookings without a patient id form a segment of their own, 'no patient
+    id', that counts bookings but no patients: nobody knows how many made
+    them.
+    """
     seg = patient_segments(patients)
     joined = engagement.join(seg, "patient_id", "left")
-    return (joined.groupBy("year_month", F.coalesce("age_band", F.lit("unknown")).alias("age_band"),
-                           F.coalesce("gender", F.lit("unknown")).alias("gender"))
-            .agg(F.count(F.lit(1)).alias("patients"),
-                 F.count_if("is_engaged_month").alias("engaged_patients"),
-                 F.count_if("is_rebooking").alias("rebooking_patients"),
+    known = F.col("patient_id").isNotNull()
+
+    def segment(column):
+        return F.when(known, F.coalesce(column, F.lit("unknown"))).otherwise(F.lit("no patient id")).alias(column)
+
+    return (joined.groupBy("year_month", segment("age_band"), segment("gender"))
+            .agg(F.count("patient_id").alias("patients"),
+                 F.count_if(known & F.col("is_engaged_month")).alias("engaged_patients"),
+                 F.count_if(known & F.col("is_rebooking")).alias("rebooking_patients"),
                  F.sum("number_of_bookings").cast("bigint").alias("bookings"),
                  F.sum("number_of_bookings_w_mobile_app").cast("bigint").alias("mobile_bookings")))
 
@@ -283,15 +293,14 @@ def clinic_capacity_utilisation(utilisation: DataFrame, calendars: DataFrame) ->
                                  percent("booked_calendar_days", "active_calendar_days"))
 
 
-def doctor_engagement_churn(engagement: DataFrame) -> DataFrame:
+def doctor_engagement_churn(engagement: DataFrame, last_month: dt.date) -> DataFrame:
     """Per month: engaged doctors, how many stay engaged the next month and
-    how many drop out, for months whose next month is in the data.
+    how many drop out, for the months before ``last_month``.
 
     Each doctor's next month comes from a window over that doctor's months
     (at most one row per month).
     """
     from pyspark.sql import Window
-    last = engagement.agg(F.max("year_month")).scalar()
     w = Window.partitionBy("doctor_id").orderBy("year_month")
     nxt = F.lead("year_month").over(w)
     nxt_engaged = F.lead("is_engaged_month").over(w)
@@ -300,7 +309,7 @@ def doctor_engagement_churn(engagement: DataFrame) -> DataFrame:
                    nxt.alias("_next_month"), nxt_engaged.alias("_next_engaged")))
     stays = (F.col("_next_month") == F.add_months("year_month", 1)) & F.col("_next_engaged")
     engaged = doc.where("is_engaged_month").withColumn("_stays", F.coalesce(stays, F.lit(False)))
-    out = (engaged.where(F.col("year_month") < last)
+    out = (engaged.where(F.col("year_month") < F.lit(last_month))
            .groupBy("year_month")
            .agg(F.count(F.lit(1)).alias("engaged_doctors"),
                 F.count_if("_stays").alias("retained_next_month"))
@@ -331,23 +340,25 @@ def walk_in_share(bookings_with_feed: DataFrame, calendars: DataFrame,
 def cancellation_rate_by_lead_time(bookings_with_feed: DataFrame, events: DataFrame) -> DataFrame:
     """Share of confirmed bookings later cancelled, by feed and lead-time band.
 
-    A booking counts once per feed row; it is cancelled when any
-    'booking-cancelled' event exists for its id.  Cancellations are reduced
-    to one row per booking id before the join.
+    Both feeds may use one booking id, so events belong to a booking when
+    id and calendar match; it is cancelled when any of them is a
+    'booking-cancelled' event.  A booking exported twice counts once.
     """
     creations = (events.where((F.col("event_type") == "booking-created")
                               & (F.lower("status") == "confirmed"))
-                 .groupBy("booking_id").agg(F.min(F.to_date("created_at")).alias("_created_day")))
+                 .groupBy("booking_id", "calendar_id").agg(F.min(F.to_date("created_at")).alias("_created_day")))
     cancelled = (events.where(F.col("event_type") == "booking-cancelled")
-                 .select("booking_id").distinct().withColumn("_cancelled", F.lit(True)))
+                 .select("booking_id", "calendar_id").distinct().withColumn("_cancelled", F.lit(True)))
     b = (bookings_with_feed.where(F.col("booking_date_time").isNotNull() & F.col("booking_id").isNotNull())
-         .select("booking_id", "feed", F.to_date("booking_date_time").alias("_visit")))
+         .select("booking_id", F.col("booked_calendar_id").alias("calendar_id"), "feed",
+                 F.to_date("booking_date_time").alias("_visit")).distinct())
     lead = F.datediff("_visit", "_created_day")
     band = F.lit(LONGEST_LEAD_BAND)
     for upper, label in reversed(LEAD_TIME_BANDS):
         band = F.when(lead <= upper, F.lit(label)).otherwise(band)
     band = F.when(lead < 0, F.lit("created after visit")).otherwise(band)
-    joined = b.join(creations, "booking_id").join(cancelled, "booking_id", "left")
+    pair = ["booking_id", "calendar_id"]
+    joined = b.join(creations, pair).join(cancelled, pair, "left")
     out = (joined.groupBy("feed", band.alias("lead_time_band"))
            .agg(F.count(F.lit(1)).alias("confirmed_bookings"),
                 F.count_if(F.coalesce("_cancelled", F.lit(False))).alias("cancelled_bookings")))

@@ -75,15 +75,22 @@ def _warehouse(spark: SparkSession, source_dir: str, label: str, state_dir: str
     return WarehouseBuild(spark, _raw(spark, source_dir), DOCUMENTED, _store(spark, label, state_dir))
 
 
+def _shared_build(spark: SparkSession, source_dir: str, params: BuildParams = DOCUMENTED) -> WarehouseBuild:
+    """A build that stores only what several parts of a result read."""
+    return WarehouseBuild(spark, _raw(spark, source_dir), params, scratch=_store(spark, "shared"))
+
+
 def _model(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Build one model and store it.
 
     The daily grid and the confirmed pairs, which several parts of the plan
     read, are stored on the way.
     """
-    store = _store(spark, name)
-    build = WarehouseBuild(spark, _raw(spark, source_dir), DOCUMENTED, scratch=TableStore(spark, store.path("shared")))
-    return store.write(name, build.table(name), PARTITIONING.get(name))
+    build = _shared_build(spark, source_dir)
+    table = build.table(name)
+    if build.scratch.exists(name):
+        return table
+    return _store(spark, name).write(name, table, PARTITIONING.get(name))
 
 
 # ----------------------------------------------------------- staging views
@@ -321,17 +328,17 @@ def mart_patient_metrics_as_written(spark, source_dir):
 
 def doctor_kpis_with_advance_bookings(spark, source_dir):
     """Doctor KPIs counting confirmed creations made on any day."""
-    return _build(spark, source_dir, DOCUMENTED.with_(same_day_only=False)).mart_doctors_metrics
+    return _shared_build(spark, source_dir, DOCUMENTED.with_(same_day_only=False)).mart_doctors_metrics
 
 
 def patient_kpis_with_advance_bookings(spark, source_dir):
     """Patient KPIs counting confirmed creations made on any day."""
-    return _build(spark, source_dir, DOCUMENTED.with_(same_day_only=False)).mart_patient_metrics
+    return _shared_build(spark, source_dir, DOCUMENTED.with_(same_day_only=False)).mart_patient_metrics
 
 
 def monthly_kpi_summary(spark, source_dir):
     """Doctor and patient KPIs side by side, one row per month in either."""
-    b = _build(spark, source_dir)
+    b = _shared_build(spark, source_dir)
     return kpi_summary(b.mart_doctors_metrics, b.mart_patient_metrics)
 
 
@@ -364,7 +371,8 @@ def doctor_engagement_streaks(spark, source_dir):
 
 
 def patient_cohort_retention(spark, source_dir):
-    """Share of each first-booking-month cohort of patients active in later months."""
+    """Share of each first-booking-month cohort of patients active in later
+    months, by confirmed bookings made on the visit day."""
     return analytics.patient_cohort_retention(_build(spark, source_dir).patient_instances)
 
 
@@ -404,7 +412,9 @@ def clinic_capacity_utilisation(spark, source_dir):
 
 def doctor_engagement_churn(spark, source_dir):
     """Engaged doctors per month and how many stay engaged the next month."""
-    return analytics.doctor_engagement_churn(_build(spark, source_dir).fact_doctors_engagement)
+    b = _build(spark, source_dir)
+    last_day = min(b.params.end - dt.timedelta(days=1), b.params.as_of)
+    return analytics.doctor_engagement_churn(b.fact_doctors_engagement, last_day.replace(day=1))
 
 
 def walk_in_share(spark, source_dir):
@@ -430,7 +440,8 @@ def reschedule_patterns(spark, source_dir):
 
 
 def same_day_cancellations(spark, source_dir):
-    """Confirmed bookings per doctor-month and how many were cancelled on the visit day."""
+    """Confirmed bookings made on the visit day, per doctor and month, and
+    how many of them were cancelled that day."""
     b = _build(spark, source_dir)
     return analytics.same_day_cancellations(b.confirmed_bookings, b.fact_booking_events)
 

@@ -6,6 +6,8 @@ WITH bookings AS (
 labelled AS (
     SELECT b.feed, b.booking_id, b.calendar_id AS booked_calendar_id, b.booking_date_time,
            CASE
+             WHEN b.calendar_id IS NULL THEN 'no_calendar'
+             WHEN b.booking_date_time IS NULL THEN 'no_visit_time'
              WHEN c.calendar_id IS NULL THEN 'unknown_calendar'
              WHEN CAST(b.booking_date_time AS DATE) < DATE '2025-01-01'
                OR CAST(b.booking_date_time AS DATE) > DATE '2025-12-31' THEN 'outside_reporting_period'
@@ -17,6 +19,5 @@ labelled AS (
                THEN 'after_calendar_removed'
            END AS reason
     FROM bookings b LEFT JOIN calendars c ON c.calendar_id = b.calendar_id
-    WHERE b.calendar_id IS NOT NULL AND b.booking_date_time IS NOT NULL
 )
 SELECT * FROM labelled WHERE reason IS NOT NULL

@@ -12,13 +12,13 @@ events AS (
     WHERE rn = 1
 ),
 bookings AS (
-    SELECT booking_id, 'patient' AS feed, booking_date_time FROM patient_bookings
+    SELECT DISTINCT booking_id, calendar_id, 'patient' AS feed, CAST(booking_date_time AS DATE) AS booking_date_time FROM patient_bookings
     UNION ALL
-    SELECT booking_id, 'external' AS feed, booking_date_time FROM external_bookings
+    SELECT DISTINCT booking_id, calendar_id, 'external' AS feed, CAST(booking_date_time AS DATE) AS booking_date_time FROM external_bookings
 ),
 created AS (
-    SELECT booking_id, min(CAST(created_at AS DATE)) AS created_day FROM events
-    WHERE event_type = 'booking-created' AND lower(status) = 'confirmed' GROUP BY booking_id
+    SELECT booking_id, calendar_id, min(CAST(created_at AS DATE)) AS created_day FROM events
+    WHERE event_type = 'booking-created' AND lower(status) = 'confirmed' GROUP BY booking_id, calendar_id
 ),
 banded AS (
     SELECT b.feed,
@@ -27,8 +27,8 @@ banded AS (
                 WHEN datediff('day', c.created_day, CAST(b.booking_date_time AS DATE)) <= 7 THEN '1-7 days'
                 WHEN datediff('day', c.created_day, CAST(b.booking_date_time AS DATE)) <= 30 THEN '8-30 days'
                 ELSE 'over 30 days' END AS lead_time_band,
-           EXISTS (SELECT 1 FROM events x WHERE x.booking_id = b.booking_id AND x.event_type = 'booking-cancelled') AS cancelled
-    FROM bookings b JOIN created c ON c.booking_id = b.booking_id
+           EXISTS (SELECT 1 FROM events x WHERE x.booking_id = b.booking_id AND x.calendar_id = b.calendar_id AND x.event_type = 'booking-cancelled') AS cancelled
+    FROM bookings b JOIN created c ON c.booking_id = b.booking_id AND c.calendar_id = b.calendar_id
     WHERE b.booking_date_time IS NOT NULL AND b.booking_id IS NOT NULL
 ),
 per_band AS (
