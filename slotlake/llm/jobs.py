@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlake.llm import conversations, decontamination, mixing, quality, repeats, scoring, simhash, token_counts, toxicity
-from slotlake.llm.text import content_digest, id_remainder
+from slotlake.llm.text import content_digest, id_remainder, small_batches
 from slotlake.session import new_run_dir
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 

@@ -26,6 +26,11 @@ def id_remainder(column: str, divisor: int) -> Column:
     return F.pmod(F.crc32(written.cast("binary")), F.lit(divisor))
 
 
+def small_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Hand texts to Python in batches that stay small though single texts may be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def stored(spark: SparkSession, frame: DataFrame, label: str) -> DataFrame:
     """Write a frame once to the shared scratch folder and read it back.
 
