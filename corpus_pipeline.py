@@ -11,24 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlake.llm import decontamination, mixing, quality, repeats, simhash
-from slotlake.llm.text import content_digest, stored
+from slotlake.llm.text import content_digest, small_batches, stored
 
 LEAST_QUALITY = 0.3
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, fitted to the labelled ones, finds good enough."""
+    small_batches(spark)
     model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(quality.quality_score(model) >= LEAST_QUALITY)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    small_batches(spark)
     return simhash.keep_first(spark, docs)
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages that other places repeat; documents left without text go."""
+    small_batches(spark)
     cut = repeats.without_repeats(spark, docs).withColumn("n_chars", F.char_length("text").cast("long"))
     return cut.where(F.length(F.trim("text")) > 0)
 
