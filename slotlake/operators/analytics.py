@@ -407,3 +407,49 @@ def same_day_cancellations(pairs: DataFrame, events: DataFrame) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("confirmed_bookings"),
                 F.count_if(F.coalesce("_cancelled", F.lit(False))).alias("cancelled_on_visit_day")))
     return out.withColumn("same_day_cancel_percent", percent("cancelled_on_visit_day", "confirmed_bookings"))
+
+
+def doctor_engagement_shortfall(monthly: DataFrame, weekly: DataFrame, min_total: int = 5) -> DataFrame:
+    """What each doctor lacked in the months they missed engagement.
+
+    Weeks without any booking have no row in ``weekly``; they lack all their
+    bookings, so they follow from the month's number of full weeks.
+    """
+    short = F.greatest(F.lit(min_total) - F.col("number_of_bookings"), F.lit(0))
+    seen = (weekly.groupBy("year_month", "doctor_id")
+            .agg(F.count(F.lit(1)).alias("_weeks"), F.sum(short).alias("_short"),
+                 F.count_if(F.col("number_of_bookings_w_mobile_app") == 0).alias("_no_mobile")))
+    empty = F.col("number_of_full_weeks") - F.coalesce("_weeks", F.lit(0))
+    return (monthly.where(~F.col("is_engaged_month")).join(seen, ["year_month", "doctor_id"], "left")
+            .select("year_month", "doctor_id", "number_of_full_weeks",
+                    (F.col("number_of_full_weeks") - F.coalesce("count_of_engagement_week", F.lit(0))).alias("missed_weeks"),
+                    (F.coalesce("_short", F.lit(0)) + empty * min_total).alias("missing_bookings"),
+                    (F.coalesce("_no_mobile", F.lit(0)) + empty).alias("weeks_without_mobile")))
+
+
+def booking_lifecycle(bookings_with_feed: DataFrame, events_with_feed: DataFrame) -> DataFrame:
+    """Where each booking of each feed stands after all its events.
+
+    An event counts in its latest version.  Events are reduced to one row
+    per booking before they meet the bookings.
+    """
+    from slotlake.functions.rows import latest_per_key
+    latest = latest_per_key(events_with_feed, ["feed", "booking_event_id"], ["created_at", "ingested_at"],
+                            ["booking_id", "event_type", "status", "created_at"])
+
+    def when_type(name):
+        return F.when(F.col("event_type") == name, F.col("created_at"))
+
+    last = F.max_by(F.struct("event_type", "created_at", "status"), F.struct("created_at", "booking_event_id"))
+    stands = (latest.where(F.col("booking_id").isNotNull()).groupBy("feed", "booking_id")
+              .agg(F.min(when_type("booking-created")).alias("booked_at"), F.count(F.lit(1)).alias("_events"),
+                   F.count(when_type("booking-reschedules")).alias("_reschedules"),
+                   F.max(when_type("booking-cancelled")).alias("cancelled_at"), last.alias("_last")))
+    bookings = bookings_with_feed.select("feed", "booking_id", F.col("booked_calendar_id").alias("calendar_id"),
+                                         "booking_date_time").distinct()
+    return (bookings.join(stands, ["feed", "booking_id"], "left")
+            .select("feed", "booking_id", "calendar_id", "booking_date_time", "booked_at",
+                    F.coalesce("_events", F.lit(0)).alias("number_of_events"),
+                    F.coalesce("_reschedules", F.lit(0)).alias("number_of_reschedules"), "cancelled_at",
+                    F.col("_last.event_type").alias("last_event_type"), F.col("_last.created_at").alias("last_event_at"),
+                    F.col("_last.status").alias("current_status")))

@@ -439,6 +439,20 @@ def reschedule_patterns(spark, source_dir):
     return analytics.reschedule_patterns(latest)
 
 
+def doctor_engagement_shortfall(spark, source_dir):
+    """Weeks, bookings and mobile bookings lacking in each doctor-month that missed engagement."""
+    b = _shared_build(spark, source_dir)
+    return analytics.doctor_engagement_shortfall(b.doctor_monthly, b.doctor_weekly, b.params.doctor_min_bookings)
+
+
+def booking_lifecycle(spark, source_dir):
+    """When each booking was made, moved or cancelled, and its current status."""
+    b = _build(spark, source_dir)
+    bookings = dimensions.dim_bookings(b.stg_patient_bookings, b.stg_external_bookings, with_feed=True)
+    return analytics.booking_lifecycle(bookings, events.stacked_feeds(b.raw.patient_booking_events,
+                                                                      b.raw.external_booking_events))
+
+
 def same_day_cancellations(spark, source_dir):
     """Confirmed bookings made on the visit day, per doctor and month, and
     how many of them were cancelled that day."""

@@ -63,3 +63,28 @@ def test_churn_leaves_out_the_last_month(spark):
     got = analytics.doctor_engagement_churn(
         spark.createDataFrame(rows, "year_month date, doctor_id long, is_engaged_month boolean"), months[-1])
     assert sorted(map(tuple, got.collect())) == [(months[0], 3, 2, 1, 33.3333), (months[1], 2, 1, 1, 50.0)]
+
+
+def test_shortfall_counts_weeks_without_bookings(spark):
+    may = D(2025, 5, 1)
+    monthly = spark.createDataFrame([(may, 1, 3, 1, False), (may, 2, 3, None, False), (may, 3, 3, 3, True)],
+                                    "year_month date, doctor_id long, number_of_full_weeks long, count_of_engagement_week long, is_engaged_month boolean")
+    weekly = spark.createDataFrame([(may, 1, 9, 2), (may, 1, 3, 0)],
+                                   "year_month date, doctor_id long, number_of_bookings long, number_of_bookings_w_mobile_app long")
+    got = analytics.doctor_engagement_shortfall(monthly, weekly)
+    assert sorted(map(tuple, got.collect())) == [(may, 1, 3, 2, 7, 2), (may, 2, 3, 3, 15, 3)]
+
+
+def test_lifecycle_follows_the_latest_versions(spark):
+    day = lambda n: T(2025, 5, n, 9)
+    raw = raw_tables(
+        spark, patient_bookings=[booking(1, 1, 1, 7, day(20)), booking(1, 1, 1, 7, day(20)), booking(2, 1, 1, 7, day(21))],
+        external_bookings=[booking(1, 2, 2, 8, day(22))],
+        patient_booking_events=[event(1, 1, 1, day(1)), event(2, 1, 1, day(2), event_type="booking-reschedules"),
+                                event(3, 1, 1, day(3), event_type="booking-cancelled", status="cancelled"),
+                                event(3, 1, 1, day(4), event_type="booking-reschedules", status=None), event(9, 5, 1, day(1))])
+    got = analytics.booking_lifecycle(bookings_of(raw), stacked_feeds(raw.patient_booking_events, raw.external_booking_events))
+    assert sorted(map(tuple, got.collect())) == [
+        ("external", 1, 2, day(22), None, 0, 0, None, None, None, None),
+        ("patient", 1, 1, day(20), day(1), 3, 2, None, "booking-reschedules", day(4), None),
+        ("patient", 2, 1, day(21), None, 0, 0, None, None, None, None)]
