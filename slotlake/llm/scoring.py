@@ -33,7 +33,7 @@ COMMON_WORDS = 200_000
 # Documents whose words set the mixing weights; the counts they weigh cover all documents.
 WEIGHT_DOCUMENTS = 400
 MAX_EXPERTS = 8
-CHUNK_WORDS = 20_000
+CHUNK_WORDS = 8_000
 GATES, BUCKETS, REACH = 24, 25, 12.0
 # The end of a text; no word has a line break.
 END = "\n"
