@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from slotlake.operators.events import fact_booking_events
+from slotlake.plans import jobs
 from slotlake.sources.raw import load_raw
 from slotlake.sources.store import TableStore
 from slotlake.streaming import events as streams
@@ -68,3 +70,17 @@ def test_replayed_micro_batch_changes_nothing(spark, scratch):
     older = batch.withColumn("created_at", F.col("created_at") - F.expr("INTERVAL 1 DAY"))
     merge(older, 1)
     assert rows_of(streams.streamed_event_table(store)) == once
+
+
+@pytest.mark.parametrize("job", [jobs.stream_booking_events, jobs.stream_event_volume_by_day])
+def test_job_with_stored_state_takes_only_new_files(spark, scratch, job):
+    raw = load_raw(spark, data_dir("sf0.001"))
+    cut = F.lit(dt.datetime(2025, 7, 1))
+    feeds = ("patient_booking_events", "external_booking_events")
+    for late in (False, True):
+        for feed in feeds:
+            rows = raw.get(feed).where((F.col("ingested_at") >= cut) == F.lit(late))
+            rows.coalesce(1).write.mode("append").parquet(f"{scratch}/in/{feed}.parquet")
+        continued = rows_of(job(spark, f"{scratch}/in", state_dir=f"{scratch}/state"))
+    assert continued == rows_of(job(spark, data_dir("sf0.001")))
+    assert continued == rows_of(job(spark, f"{scratch}/in", state_dir=f"{scratch}/state"))
