@@ -124,8 +124,11 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, label:
     """
     rows = stored(spark, labelled_texts(docs, labels, label, max_labelled), "toxicity-labelled")
     fold = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(SCALE_FOLD)) == 0
+    # Tasks have dropped their repeats; dealt out by pair once, the rows are
+    # where both the last repeats and the counts need them.
     seen = (rows.where(~fold).select("label", "body")
-            .mapInPandas(contexts, "label int, before string, word string, context long").distinct())
+            .mapInPandas(contexts, "label int, before string, word string, context long")
+            .repartition("before", "word").distinct())
     pairs = stored(spark, class_counts(seen, "before", "word"), "toxicity-pairs")
     once = pairs.select("before", "word", F.explode(F.array(
         F.when(F.col("toxic") > 0, 1), F.when(F.col("ordinary") > 0, 0))).alias("label")).where("label is not null")
