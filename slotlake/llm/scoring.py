@@ -31,7 +31,7 @@ SLOT_BITS = 23
 BLOCK_BITS = 16
 COMMON_WORDS = 200_000
 # Documents whose words set the mixing weights; the counts they weigh cover all documents.
-WEIGHT_DOCUMENTS = 400
+WEIGHT_DOCUMENTS = 150
 MAX_EXPERTS = 8
 CHUNK_WORDS = 8_000
 GATES, BUCKETS, REACH = 24, 25, 12.0
@@ -93,7 +93,7 @@ class ContextMixer:
     corrections: np.ndarray
 
     def mixed(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip((inputs * self.weights[gate].T).sum(0), -REACH, REACH)
+        return np.clip(sum(row * self.weights[gate, i] for i, row in enumerate(inputs)), -REACH, REACH)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """log10 probability of each word, ended, under each expert."""
@@ -122,24 +122,26 @@ def learn_weights(zeros: np.ndarray, ones: np.ndarray, counts: pd.DataFrame, mod
     """
     rng = np.random.default_rng(3)
     parts = []
-    for expert, rows in counts.groupby("expert"):
-        slots, bits, word = bit_slots(rows["word"].tolist(), expert)
-        without = [np.maximum(table[slots] - (bits == bit), 0) for bit, table in enumerate((zeros, ones))]
-        x, seen = odds(*without), familiarity(sum(without))
-        gate = gate_of(seen[0], seen[2])
-        parts.append((x, bits, gate, rows["n"].to_numpy(float)[word]))
+    for expert, known in counts.groupby("expert"):
+        for at in range(0, len(known), CHUNK_WORDS // 4):
+            rows = known.iloc[at:at + CHUNK_WORDS // 4]
+            slots, bits, word = bit_slots(rows["word"].tolist(), expert)
+            without = [np.maximum(table[slots] - (bits == bit), 0) for bit, table in enumerate((zeros, ones))]
+            seen = familiarity(without[0][[0, 2]] + without[1][[0, 2]])
+            parts.append((odds(*without).astype(np.float32), bits, gate_of(*seen).astype(np.int16),
+                          rows["n"].to_numpy(np.float32)[word]))
     if not parts:
         return
     x, bits, gate, n = (np.concatenate([p[i] for p in parts], axis=-1) for i in range(4))
     for rate in (0.02, 0.01, 0.005):
-        for batch in np.array_split(rng.permutation(len(bits)), len(bits) // 2_000 + 1):
+        for batch in np.array_split(rng.permutation(len(bits)).astype(np.int32), len(bits) // 2_000 + 1):
             wrong = (bits[batch] - 1 / (1 + np.exp(-model.mixed(x[:, batch], gate[batch])))) * np.sqrt(n[batch])
             for i, row in enumerate(x[:, batch]):
                 slope = np.bincount(gate[batch], wrong * row, GATES)
                 size = np.bincount(gate[batch], np.sqrt(n[batch]), GATES)
                 model.weights[:, i] += rate * slope / np.maximum(size, 1)
     mixed = model.mixed(x, gate)
-    cell = gate * BUCKETS + bucket(mixed)
+    cell = gate.astype(np.int64) * BUCKETS + bucket(mixed)
     seen, right = np.bincount(cell, n, GATES * BUCKETS), np.bincount(cell, n * bits, GATES * BUCKETS)
     centre = np.tile(np.linspace(-REACH, REACH, BUCKETS), GATES)
     trust = 20 / (1 + np.exp(-centre))
