@@ -32,10 +32,11 @@ ANCHOR = 40
 # filter lets more fragments through to the exact steps after it.
 FILTER_BITS = 26
 # Bytes of fragments that one task sorts.
-SHARD_BYTES = 6_000_000
+SHARD_BYTES = 1_500_000
 # Anchors that occur more often and in differing fragments deal out their windows one by one.
 COMMON_ANCHOR = 20_000
 
+PLACE_BITS = 20
 ODD = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(0).integers(1, 2 ** 63, 256, np.uint64)
 
@@ -68,24 +69,30 @@ class Hasher:
 
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """Place of the first smallest value in each window of ``width`` values."""
-    n = len(values) - width + 1
-    place, reach = np.arange(len(values)), 1
+    """Place of the first smallest value in each window of ``width`` values, by their upper bits."""
+    low = np.uint64((1 << PLACE_BITS) - 1)
+    least, reach = values & ~low | np.arange(len(values), dtype=np.uint64), 1
     while reach < width:
         step = min(reach, width - reach)
-        left, right = place[:len(place) - step], place[step:]
-        place = np.where(values[right] < values[left], right, left)
+        least = np.minimum(least[:-step], least[step:])
         reach += step
-    return place[:n]
+    return (least & low).astype(np.int64)
 
 
 def fragments(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor hash, fragment hash, first byte, end) of a text's fragments; none if it is too short."""
+    """(anchor hash, fragment hash, first byte, end) of a text's fragments; none if it is too short.
+
+    A very long text is read in pieces that share no window.
+    """
     if len(raw) < MATCH:
-        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.int64))
+        return (np.empty(0, np.int64),) * 4
+    most = (1 << PLACE_BITS) - MATCH
+    if len(raw) > most + MATCH:
+        pieces = [(a, fragments(raw[a:a + most + MATCH - 1])) for a in range(0, len(raw) - MATCH + 1, most)]
+        return tuple(np.concatenate([p[i] + a * (i > 1) for a, p in pieces]) for i in range(4))
     hashed = Hasher(raw)
-    places = np.arange(len(raw) - ANCHOR + 1)
-    anchors = hashed(places, places + ANCHOR)
+    n = len(raw) - ANCHOR + 1
+    anchors = scatter((hashed.sums[ANCHOR:] - hashed.sums[:-ANCHOR]) * Hasher.down[:n])
     owner = smallest(anchors, MATCH - ANCHOR + 1)
     first = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
     end = np.append(first[1:], len(owner)) - 1 + MATCH
@@ -120,17 +127,19 @@ def in_filter(bits: np.ndarray, anchor: np.ndarray) -> np.ndarray:
 def suffix_classes(text: np.ndarray) -> np.ndarray:
     """Rank of each place's next ``MATCH`` bytes in suffix order; equal ones share a rank.
 
-    The order doubles the compared length until it is reached.  Places too
-    close to the end have meaningless ranks.
+    Places too close to the end have meaningless ranks.
     """
-    padded = np.concatenate((text, np.zeros(2 * MATCH, np.uint8)))
+    padded = np.concatenate((text, np.zeros(8, np.uint8)))
     words = sum(padded[i:len(text) + i].astype(np.uint64) << np.uint64(56 - 8 * i) for i in range(8))
     rank, length = np.unique(words, return_inverse=True)[1].astype(np.uint64), 8
+    bits = len(text).bit_length()
     while length < MATCH:
-        step = min(length, MATCH - length)
-        ahead = np.concatenate((rank[step:], np.zeros(step, np.uint64)))
-        rank = np.unique(rank << np.uint64(32) | ahead, return_inverse=True)[1].astype(np.uint64)
-        length += step
+        # As many ranks as fit one number extend the compared length at once.
+        ahead = np.minimum(np.arange(1, 64 // bits) * length, MATCH - length)
+        key = rank
+        for step in ahead:
+            key = key << np.uint64(bits) | np.concatenate((rank[step:], np.zeros(min(step, len(rank)), np.uint64)))
+        rank, length = np.unique(key, return_inverse=True)[1].astype(np.uint64), length + int(ahead[-1])
     return rank
 
 
@@ -179,14 +188,18 @@ def kept_spans(n: int, spans: list[tuple[int, int]]) -> tuple[list[tuple[int, in
 
 
 def repeated_spans(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """(content, spans) for each text with repeats; ``texts`` has content, body, repeated texts included."""
+    """(content_start, spans) for each text with repeats; ``texts`` has content, body, repeated texts included.
+
+    ``content_start`` is the first half of the digest, which is enough to
+    tell texts apart and halves what travels with every fragment.
+    """
     body = texts.where(F.octet_length("body") >= MATCH)
 
     def anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text in batch["body"]:
-                anchor, fragment, _, _ = fragments(text)
-                yield pd.DataFrame({"anchor": anchor, "fragment": fragment})
+            found = [fragments(text) for text in batch["body"]]
+            yield pd.DataFrame({"anchor": np.concatenate([f[0] for f in found]),
+                                "fragment": np.concatenate([f[1] for f in found])})
 
     # Common passages and copies merge before the shuffle.
     anchors = stored(spark, body.select("body").mapInPandas(anchored, "anchor long, fragment long").groupBy("anchor")
@@ -225,39 +238,44 @@ def repeated_spans(spark: SparkSession, texts: DataFrame) -> DataFrame:
 
     def single_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            parts: dict[int, bytes] = {}
             for text in batch["body"]:
                 anchor, fragment, first, end = fragments(text)
                 wanted = in_filter(crowded.value, anchor)
-                if wanted.any():
-                    counts = (end - first - MATCH + 1)[wanted]
-                    offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                    start = np.repeat(first[wanted], counts) + offset
-                    yield pd.DataFrame({"fragment": np.repeat(fragment[wanted], counts), "offset": offset,
-                                        "window": Hasher(text)(start, start + MATCH).view(np.int64)})
+                parts |= {f: text[a:b] for f, a, b in zip(*(x[wanted].tolist() for x in (fragment, first, end)))}
+            if parts:
+                starts = [np.arange(len(part) - MATCH + 1) for part in parts.values()]
+                yield pd.DataFrame({
+                    "fragment": np.repeat(np.array(list(parts), np.int64), [len(s) for s in starts]),
+                    "offset": np.concatenate(starts),
+                    "window": np.concatenate([Hasher(p)(s, s + MATCH) for p, s in zip(parts.values(), starts)]).view(np.int64)})
 
     def located(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for content, text in zip(batch["content"], batch["body"], strict=True):
-                anchor, fragment, first, end = fragments(text)
-                wanted = in_filter(repeated.value, anchor)
-                yield pd.DataFrame({"content": [content] * int(wanted.sum()), "fragment": fragment[wanted],
-                                    "first_byte": first[wanted], "size": (end - first)[wanted]})
+            found = [fragments(text) for text in batch["body"]]
+            anchor, fragment, first, end = (np.concatenate([f[i] for f in found]) for i in range(4))
+            content = np.repeat(batch["content"].to_numpy(object), [len(f[0]) for f in found])
+            wanted = in_filter(repeated.value, anchor)
+            yield pd.DataFrame({"content": content[wanted], "fragment": fragment[wanted],
+                                "first_byte": first[wanted], "size": (end - first)[wanted]})
 
     found = "fragment long, first int, last int"
     sorted_out = (body.select("body").mapInPandas(edge_fragments, "shard long, fragments binary, sizes binary, packed binary")
                   .groupBy("shard").applyInPandas(indexed, found))
-    single = body.select("body").mapInPandas(single_windows, "fragment long, offset int, window long").distinct()
+    # Dealt out by window once, the rows are where each of the next steps needs them.
+    single = (body.select("body").mapInPandas(single_windows, "fragment long, offset int, window long")
+              .repartition("window").distinct())
     twice = single.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
     counted = single.join(twice, "window").groupBy("fragment").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
 
-    places = stored(spark, body.mapInPandas(located, "content binary, fragment long, first_byte long, size long"), "repeats-places")
+    places = stored(spark, body.withColumn("content", F.substring("content", 1, 16)).mapInPandas(located, "content binary, fragment long, first_byte int, size int"), "repeats-places")
     whole = (places.groupBy("fragment").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
              .select("fragment", F.lit(0).alias("first"), F.lit(None).cast("int").alias("last")))
     spans = whole.unionByName(sorted_out).unionByName(counted)
     start = F.col("first_byte") + F.col("first")
     end = F.col("first_byte") + F.coalesce(F.col("last") + MATCH, F.col("size"))
-    return (places.join(spans, "fragment").select("content", F.struct(start.alias("start"), end.alias("end")).alias("span"))
-            .groupBy("content").agg(F.collect_set("span").alias("spans")))
+    return (places.join(spans, "fragment").select(F.col("content").alias("content_start"), F.struct(start.alias("start"), end.alias("end")).alias("span"))
+            .groupBy("content_start").agg(F.collect_set("span").alias("spans")))
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -280,7 +298,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 rows.append((content, left, len(text), len(text) - len(left), runs))
             yield pd.DataFrame(rows, columns=["content", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return (texts.dropDuplicates(["content"]).join(spans, "content", "left")
+    return (texts.withColumn("content_start", F.substring("content", 1, 16)).dropDuplicates(["content_start"])
+            .join(spans, "content_start", "left")
             .mapInPandas(cut, "content binary, kept binary, n_bytes long, n_removed long, n_spans long"))
 
 
