@@ -1,22 +1,23 @@
-"""How likely texts are, by logistic mixing of hashed-context bit predictors.
-
-A word is predicted bit by bit.  Each context (the word so far, and its last
-five, three and two bytes, within one language) has counts of zeros and ones
-in a hashed table; the counts' log-odds are combined by weights that depend
-on how often the word so far was seen, learned online, and a last table
-corrects the outcome by how often it proved right.  Every language is an expert; a text's
-probability is the mean of the experts', so its language is inferred, not
-given.  A text counts as its lower-cased words, each ended, and a last end.
-
-Counts cover all training documents.  As words repeat, the model scores each
-different word once: the commonest go to every task, the others by a join.
+"""How likely texts are, by online mixing of the bits that contexts foretell.
+
+A text is read in order, bit by bit.  Its contexts are the word so far within
+each language, the last five, three and two bytes, and the word so far with
+the word before it.  Each context foretells the next bit by how often either
+bit followed it in training.  The log-odds are combined by weights that adapt
+after every byte, so a text's language and manner are inferred as it is read,
+and a last table corrects the outcome by how often it proved right.  A text
+counts as its lower-cased words, each ended, and a last end.
+
+Counts cover all training texts and are kept for every context on its own,
+dealt out by context.  Texts are read in chunks; a chunk asks for the counts
+of the contexts that it has, each once.  The weights that texts start with
+and the corrections are sums over all training texts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -27,17 +28,17 @@ from pyspark.sql import functions as F
 from slotlake.llm.repeats import Hasher, scatter
 from slotlake.llm.text import stored, whole_text
 
-SLOT_BITS = 23
-BLOCK_BITS = 16
 COMMON_WORDS = 200_000
-# Documents whose words set the mixing weights; the counts they weigh cover all documents.
-WEIGHT_DOCUMENTS = 150
 MAX_EXPERTS = 8
-CHUNK_WORDS = 8_000
-GATES, BUCKETS, REACH = 24, 25, 12.0
+# Bytes of text whose contexts one chunk asks for, and whose counts one block holds, on average.
+CHUNK_BYTES = 1_500_000
+BLOCK_BYTES = 1_500_000
+# Times that all training texts are read to learn the weights.
+ROUNDS = 2
+RATE = 0.004
+GATES, BUCKETS, REACH = 8, 25, 12.0
 # The end of a text; no word has a line break.
 END = "\n"
-SALTS = np.array([3, 5, 7, 11], np.uint64) << np.uint64(40)
 
 
 def split_words(text: str | None) -> list[str]:
@@ -45,108 +46,87 @@ def split_words(text: str | None) -> list[str]:
     return [w.decode("utf-8", "replace") for w in (text or "").encode("utf-8", "replace").lower().split()] + [END]
 
 
-def bit_slots(words: list[str], expert: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(slots by context, bit, word) for every bit of some words under one expert."""
-    raw = "".join(w if w == END else w + END for w in words).encode("utf-8", "replace")
-    flat = np.frombuffer(raw, np.uint8)
+def written(text: str | None) -> bytes:
+    """The bytes that are scored."""
+    return "".join(w if w == END else w + END for w in split_words(text)).encode("utf-8", "replace")
+
+
+def context_keys(texts: list[bytes], experts: int) -> np.ndarray:
+    """For every context and byte of some texts, a hash of the context with the byte itself as its last 8 bits."""
+    raw = b"".join(texts)
+    flat, place = np.frombuffer(raw, np.uint8), np.arange(len(raw))
+    sizes = np.array([len(t) for t in texts])
+    begin = np.repeat(np.cumsum(sizes) - sizes, sizes)
     ends = np.flatnonzero(flat == 10)
-    word = np.searchsorted(ends, np.arange(len(flat)))
-    start = np.concatenate(([0], ends[:-1] + 1))[word]
-    place = np.arange(len(flat)) - start
-    so_far = Hasher(raw)(start, start + place)
-    recent, last = np.zeros(len(flat), np.uint64), []
-    for back in range(1, 6):
-        earlier = np.where(place >= back, np.roll(flat, back), 0).astype(np.uint64)
-        recent = recent | earlier << np.uint64(8 * back)
-        last.append(recent + (np.uint64(expert + 1) << np.uint64(50)))
-    contexts = np.stack([so_far + np.uint64(expert + 1), last[4], last[2], last[1]])
-    step = np.arange(8)
-    node = (flat[:, None].astype(np.uint64) | np.uint64(256)) >> (8 - step).astype(np.uint64)
-    slots = scatter(scatter(contexts + SALTS[:, None])[:, :, None] + node) >> np.uint64(64 - SLOT_BITS)
-    bits = flat[:, None] >> (7 - step).astype(np.uint8) & 1
-    return slots.reshape(len(contexts), -1).astype(np.int64), bits.ravel(), np.repeat(word, 8)
-
-
-def odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return np.clip(np.log((ones + 0.05) / (zeros + 0.05)), -REACH, REACH)
-
-
-def familiarity(seen: np.ndarray) -> np.ndarray:
-    """0 to 7 for contexts never seen up to those seen 64 times and more."""
-    return np.minimum(np.log2(seen + 1), 7).astype(np.int8)
-
-
-def gate_of(so_far: np.ndarray, recent: np.ndarray) -> np.ndarray:
-    """Which weights apply, by how familiar the word so far and its last bytes are."""
-    return so_far.astype(np.int64) * 3 + np.minimum(recent // 3, 2)
-
-
-@dataclass
-class ContextMixer:
-    """Log-odds by slot in steps of a tenth, familiarity by slot, mixing weights by gate, and final corrections."""
-
-    table: np.ndarray
-    familiar: np.ndarray
-    experts: list[str]
-    prior: list[float]
-    weights: np.ndarray
-    corrections: np.ndarray
-
-    def mixed(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip(sum(row * self.weights[gate, i] for i, row in enumerate(inputs)), -REACH, REACH)
-
-    def word_scores(self, words: list[str]) -> np.ndarray:
-        """log10 probability of each word, ended, under each expert."""
-        out = np.zeros((len(words), len(self.experts)))
-        for at in range(0, len(words), CHUNK_WORDS):
-            part = words[at:at + CHUNK_WORDS]
-            for expert in range(len(self.experts)):
-                slots, bits, word = bit_slots(part, expert)
-                gate = gate_of(self.familiar[slots[0]], self.familiar[slots[2]])
-                x = self.mixed(self.table[slots].astype(np.float32) / 10, gate)
-                x = (x + self.corrections[gate, bucket(x)]) / 2
-                cost = np.logaddexp(0, np.where(bits == 1, -x, x))
-                out[at:at + len(part), expert] = -np.bincount(word, cost, len(part)) / np.log(10)
-        return out
+    starts = np.concatenate(([0, 0], ends[:-1] + 1))
+    word = np.searchsorted(ends, place)
+    hashed = Hasher(raw)
+    so_far = hashed(starts[word + 1], place)
+    others = [hashed(np.maximum(since, begin), place) for since in (place - 5, place - 3, place - 2, starts[word])]
+    keys = np.stack([so_far] * experts + others)
+    for i, row in enumerate(keys):
+        row[:] = scatter(row + (np.uint64(i + 1) << np.uint64(40))) & ~np.uint64(255) | flat
+    return keys
+
+
+def by_block(keys: list[np.ndarray], block_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """(order, ends of the blocks) that bring keys together by their first bits."""
+    block = (np.concatenate(keys) >> np.uint64(64 - block_bits)).astype(np.uint32)
+    return np.argsort(block, kind="stable"), np.cumsum(np.bincount(block, minlength=1 << block_bits))
+
+
+def foretold(keys: np.ndarray, own: np.ndarray, known: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """For each key, log-odds of the 8 bits of its byte in steps of a tenth, then how familiar its context is.
+
+    ``known`` has the sorted keys of training and ``sums`` their added counts.
+    Bytes that start alike are neighbours there, so a bit's counts are
+    differences of sums.  ``own`` is taken out of the counts, else a context
+    seen once would seem to have been foretold.
+    """
+    def added(bits: int, keys: np.ndarray) -> np.ndarray:
+        rest = np.uint64((1 << (8 - bits)) - 1)
+        return sums[np.searchsorted(known, keys | rest, "right")] - sums[np.searchsorted(known, keys & ~rest)]
+
+    out, total = np.zeros((len(keys), 9), np.int8), added(0, keys) - own
+    some = np.flatnonzero(total)
+    keys, own, before = keys[some], own[some], total[some]
+    for bit in range(8):
+        like = added(bit + 1, keys) - own
+        out[some, bit] = np.rint(10 * np.clip(np.log((like + 0.05) / (before - like + 0.05)), -REACH, REACH))
+        before = like
+    out[:, 8] = np.minimum(np.log2(total + 1), GATES - 1)
+    return out
 
 
 def bucket(x: np.ndarray) -> np.ndarray:
-    return np.rint((x + REACH) * (BUCKETS - 1) / (2 * REACH)).astype(np.int64)
+    return np.rint(np.abs(x) * (BUCKETS - 1) / REACH).astype(np.int64)
 
 
-def learn_weights(zeros: np.ndarray, ones: np.ndarray, counts: pd.DataFrame, model: ContextMixer) -> None:
-    """Learn weights word by word, then the corrections.
+def read_in_order(x: np.ndarray, gate: np.ndarray, sizes: np.ndarray, weights: np.ndarray,
+                  corrections: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(log10 probability of each text, sums of adapted weights, sums of outcomes).
 
-    An occurrence is first taken out of the counts, else a word seen once
-    would seem to have been foretold.
+    ``x`` has the log-odds of the bits that did follow, by context, byte and
+    bit.  All texts advance together, each with weights of its own.
     """
-    rng = np.random.default_rng(3)
-    parts = []
-    for expert, known in counts.groupby("expert"):
-        for at in range(0, len(known), CHUNK_WORDS // 4):
-            rows = known.iloc[at:at + CHUNK_WORDS // 4]
-            slots, bits, word = bit_slots(rows["word"].tolist(), expert)
-            without = [np.maximum(table[slots] - (bits == bit), 0) for bit, table in enumerate((zeros, ones))]
-            seen = familiarity(without[0][[0, 2]] + without[1][[0, 2]])
-            parts.append((odds(*without).astype(np.float32), bits, gate_of(*seen).astype(np.int16),
-                          rows["n"].to_numpy(np.float32)[word]))
-    if not parts:
-        return
-    x, bits, gate, n = (np.concatenate([p[i] for p in parts], axis=-1) for i in range(4))
-    for rate in (0.02, 0.01, 0.005):
-        for batch in np.array_split(rng.permutation(len(bits)).astype(np.int32), len(bits) // 2_000 + 1):
-            wrong = (bits[batch] - 1 / (1 + np.exp(-model.mixed(x[:, batch], gate[batch])))) * np.sqrt(n[batch])
-            for i, row in enumerate(x[:, batch]):
-                slope = np.bincount(gate[batch], wrong * row, GATES)
-                size = np.bincount(gate[batch], np.sqrt(n[batch]), GATES)
-                model.weights[:, i] += rate * slope / np.maximum(size, 1)
-    mixed = model.mixed(x, gate)
-    cell = gate.astype(np.int64) * BUCKETS + bucket(mixed)
-    seen, right = np.bincount(cell, n, GATES * BUCKETS), np.bincount(cell, n * bits, GATES * BUCKETS)
-    centre = np.tile(np.linspace(-REACH, REACH, BUCKETS), GATES)
-    trust = 20 / (1 + np.exp(-centre))
-    model.corrections = np.clip(np.log((right + trust + 1e-4) / (seen - right + 20 - trust + 1e-4)),
-                                -REACH, REACH).reshape(GATES, BUCKETS)
+    order = np.argsort(-sizes, kind="stable")
+    begin, left = (np.cumsum(sizes) - sizes)[order], np.searchsorted(-sizes[order], -np.arange(sizes.max()))
+    own = np.repeat(weights[None], len(sizes), axis=0).astype(np.float32)
+    mixed, lanes = np.empty((len(x), 8), np.float32), np.arange(len(sizes))
+    for at, n in enumerate(left):
+        place, lane = begin[:n] + at, lanes[:n]
+        now, odds = gate[place], x[place] * np.float32(0.1)
+        w = own[lane, now]
+        mixed[place] = sure = np.clip(np.matmul(w[:, None], odds)[:, 0], -REACH, REACH)
+        own[lane, now] = w + np.matmul(odds, (RATE / (1 + np.exp(sure)))[:, :, None])[:, :, 0]
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    visits = np.bincount(text * GATES + gate, minlength=len(sizes) * GATES).reshape(-1, GATES)
+    cell = gate[:, None] * BUCKETS + bucket(mixed)
+    side = np.sign(mixed)
+    outcomes = np.stack([np.bincount(cell.ravel(), v, GATES * BUCKETS) for v in (None, (side.ravel() + 1) / 2)])
+    cost = np.logaddexp(0, -(mixed + side * corrections.astype(np.float32)[cell]) / 2).sum(1)
+    adapted = np.einsum("tg,tgi->gi", visits[order], own)
+    return -np.bincount(text, cost, len(sizes)) / np.log(10), np.column_stack([adapted, visits.sum(0)]), outcomes
 
 
 def count_words(spark: SparkSession, docs: DataFrame, language: str) -> DataFrame:
@@ -165,77 +145,137 @@ def count_words(spark: SparkSession, docs: DataFrame, language: str) -> DataFram
                   .groupBy("word", "language").agg(F.sum("n").alias("n")), "score-words")
 
 
-def fit_mixer(spark: SparkSession, docs: DataFrame, words: DataFrame, language: str) -> ContextMixer:
-    """Count bits in every context over all ``words``, then learn how to combine them."""
-    sizes = words.groupBy("language").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "language").limit(MAX_EXPERTS).collect()
-    experts = [r.language for r in sizes] or [""]
-    prior = [r.n / sum(s.n for s in sizes) for r in sizes] or [1.0]
-    blocks = 1 << (SLOT_BITS - BLOCK_BITS)
+class Mixer:
+    """Counts of all contexts in ``texts``, and what is learned from them.
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(2 << SLOT_BITS, np.float32)
-        for batch in batches:
-            for name, rows in batch.groupby("language"):
-                expert = experts.index(name) if name in experts else len(experts) - 1
-                for at in range(0, len(rows), CHUNK_WORDS):
-                    part = rows.iloc[at:at + CHUNK_WORDS]
-                    slots, bits, word = bit_slots(part["word"].tolist(), expert)
-                    n = part["n"].to_numpy(np.float32)[word]
-                    for row in slots:
-                        np.add.at(total, bits.astype(np.int64) << SLOT_BITS | row, n)
-        squeeze = zstandard.ZstdCompressor(1).compress
-        parts = total.reshape(2, blocks, -1)
-        yield pd.DataFrame({"block": range(blocks), "counts": [squeeze(parts[:, b].tobytes()) for b in range(blocks)]})
-
-    def added(rows: pd.DataFrame) -> pd.DataFrame:
-        whole = sum(np.frombuffer(zstandard.ZstdDecompressor().decompress(c), np.float32) for c in rows["counts"])
-        return pd.DataFrame({"block": [rows["block"].iloc[0]], "counts": [zstandard.ZstdCompressor(1).compress(whole.tobytes())]})
-
-    # Few tasks, as each returns a table of fixed size.
-    tasks = max(2, spark.sparkContext.defaultParallelism)
-    kind = "block int, counts binary"
-    table = np.zeros((2, blocks, 1 << BLOCK_BITS), np.float32)
-    for row in words.coalesce(tasks).mapInPandas(counted, kind).groupBy("block").applyInPandas(added, kind).toLocalIterator():
-        table[:, row.block] = np.frombuffer(zstandard.ZstdDecompressor().decompress(row.counts), np.float32).reshape(2, -1)
-    zeros, ones = table.reshape(2, -1)
-    model = ContextMixer(np.empty(0, np.int8), familiarity(zeros + ones), experts, prior, np.full((GATES, len(SALTS)), 0.3),
-                         np.tile(np.linspace(-REACH, REACH, BUCKETS), (GATES, 1)))
-    some = docs.orderBy(F.xxhash64(F.lit(9), "text"), "text").limit(WEIGHT_DOCUMENTS)
-    own = count_words(spark, some, language).toPandas().sort_values(["language", "word"])
-    own["expert"] = [experts.index(x) if x in experts else len(experts) - 1 for x in own["language"]]
-    learn_weights(zeros, ones, own, model)
-    model.table = np.rint(odds(zeros, ones) * 10).astype(np.int8)
-    return model
+    ``texts`` has row, expert and body; expert is -1 for texts that are only
+    scored, else the language that a training text counts for.
+    """
+
+    def __init__(self, spark: SparkSession, texts: DataFrame, experts: int):
+        size = texts.agg(F.coalesce(F.sum(F.octet_length("body")), F.lit(0))).first()[0]
+        self.experts, self.inputs = experts, experts + 4
+        self.block_bits = max(1, (size // BLOCK_BYTES).bit_length())
+        part = F.pmod(F.xxhash64("row"), F.lit(size // CHUNK_BYTES + 1))
+        self.texts = texts.withColumn("chunk", part * (MAX_EXPERTS + 1) + F.col("expert") + 1)
+        self.weights = np.full((GATES, self.inputs), 1.0 / self.inputs)
+        self.corrections = np.tile(np.linspace(0, REACH, BUCKETS), GATES)
+        # Rows are few and each takes long, so they are dealt out to more tasks than their size asks for.
+        self.tasks = max(4 * spark.sparkContext.defaultParallelism, size // BLOCK_BYTES)
+        self.answers = stored(spark, self.asked().repartition(self.tasks, "block").groupBy("block").applyInPandas(answered, "chunk long, block int, odds binary"),
+                              "score-odds")
+        for _ in range(ROUNDS):
+            self.learn()
+
+    def asked(self) -> DataFrame:
+        """(chunk, block, keys, counts): the contexts of each chunk, counted if it is for training."""
+        experts, block_bits = self.experts, self.block_bits
+
+        def ask(rows: pd.DataFrame) -> pd.DataFrame:
+            expert = rows["expert"].iloc[0]
+            found = [np.unique(k, return_counts=True) for k in context_keys([written(t) for t in rows.sort_values("row")["body"]], experts)]
+            order, ends = by_block([k for k, _ in found], block_bits)
+            keys = np.concatenate([k for k, _ in found])[order]
+            counts = np.concatenate([n * (expert >= 0 and (i >= experts or i == expert)) for i, (_, n) in enumerate(found)])[order].astype(np.uint32)
+            spans = [(b, *s) for b, s in enumerate(zip([0, *ends[:-1]], ends, strict=True)) if s[0] < s[1]]
+            return pd.DataFrame({"chunk": rows["chunk"].iloc[0], "block": [b for b, _, _ in spans],
+                                 "keys": [keys[a:z].tobytes() for _, a, z in spans], "counts": [counts[a:z].tobytes() for _, a, z in spans]})
+
+        return self.texts.repartition(self.tasks, "chunk").groupBy("chunk").applyInPandas(ask, "chunk long, block int, keys binary, counts binary")
+
+    def read(self, training: bool, result, kind: str) -> DataFrame:
+        """``result`` of the rows of each chunk, their sizes, and what ``read_in_order`` finds."""
+        experts, block_bits, weights, corrections = self.experts, self.block_bits, self.weights, self.corrections
+
+        def one(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values("row")
+            texts = [written(t) for t in rows["body"]]
+            found = [np.unique(k, return_inverse=True) for k in context_keys(texts, experts)]
+            order, _ = by_block([k for k, _ in found], block_bits)
+            odds = np.empty((len(order), 9), np.int8)
+            unpack = zstandard.ZstdDecompressor().decompress
+            odds[order] = np.frombuffer(b"".join(map(unpack, answers.sort_values("block")["odds"])), np.int8).reshape(-1, 9)
+            x, first = np.empty((len(found[0][1]), len(found), 8), np.int8), 0
+            for i, (keys, place) in enumerate(found):
+                own = odds[first + place]
+                x[:, i], first = own[:, :8], first + len(keys)
+            # The last context, which has the preceding word, is the longest.
+            sizes = np.array([len(t) for t in texts])
+            return result(rows, sizes, *read_in_order(x, own[:, 8].astype(np.int64), sizes, weights, corrections))
+
+        of = F.col("chunk") % (MAX_EXPERTS + 1)
+        wanted = of > 0 if training else of == 0
+        texts, answers = (f.where(wanted).repartition(self.tasks, "chunk").groupBy("chunk") for f in (self.texts, self.answers))
+        return texts.cogroup(answers).applyInPandas(one, kind)
+
+    def learn(self) -> None:
+        """Read all training texts; start from their mean adapted weights and correct by their outcomes from now on."""
+        def sums(rows, sizes, scores, adapted, outcomes) -> pd.DataFrame:
+            values = np.concatenate([adapted.ravel(), outcomes.ravel()])
+            return pd.DataFrame({"cell": range(len(values)), "value": values})
+
+        found = self.read(True, sums, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
+        if found.empty:
+            return
+        values = found.sort_values("cell")["value"].to_numpy()
+        cut = GATES * (self.inputs + 1)
+        adapted, (seen, right) = values[:cut].reshape(GATES, -1), values[cut:].reshape(2, -1)
+        visits = adapted[:, -1:]
+        self.weights = np.where(visits > 0, adapted[:, :-1] / np.maximum(visits, 1), self.weights)
+        centre = np.tile(np.linspace(0, REACH, BUCKETS), GATES)
+        trust = 20 / (1 + np.exp(-centre))
+        self.corrections = np.clip(np.log((right + trust) / (seen - right + 20 - trust)), -REACH, REACH)
+
+    def scores(self) -> DataFrame:
+        """(row, n_bytes, score) of the texts that are not for training."""
+        def scored(rows, sizes, scores, adapted, outcomes) -> pd.DataFrame:
+            return pd.DataFrame({"row": rows["row"].to_numpy(), "n_bytes": sizes, "score": scores})
+
+        return self.read(False, scored, "row long, n_bytes long, score double")
+
+
+def answered(rows: pd.DataFrame) -> pd.DataFrame:
+    """What all training texts foretell for the contexts that chunks ask for, within one block."""
+    keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
+    counts = [np.frombuffer(n, np.uint32) for n in rows["counts"]]
+    known = np.concatenate([k[n > 0] for k, n in zip(keys, counts, strict=True)])
+    order = np.argsort(known)
+    sums = np.concatenate(([0], np.cumsum(np.concatenate([n[n > 0] for n in counts])[order], dtype=np.int64)))
+    known, pack = known[order], zstandard.ZstdCompressor(1).compress
+    return pd.DataFrame({"chunk": rows["chunk"], "block": rows["block"],
+                         "odds": [pack(foretold(k, n > 0, known, sums).tobytes()) for k, n in zip(keys, counts, strict=True)]})
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame, language: str = "lang") -> DataFrame:
-    """One row for each document: doc_id, n_tokens, n_known, train_tokens, base_score, score.
+    """One row for each document: doc_id, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte.
 
     ``score`` is the text's log10 probability under the mixed model learned
-    from ``training``, ``base_score`` that under word frequencies with half
-    a count added to each.  ``language`` names a column of ``training`` that
-    parts its texts into experts; it may be missing, and ``docs`` needs none.
-    Empty and missing texts consist of their end.  Without training rows
-    every word is unknown.
+    from ``training``, ``bits_per_byte`` the same as the bits that each byte
+    of its words and ends takes, and ``base_score`` the log10 probability
+    under word frequencies with half a count added to each.  ``language``
+    names a column of ``training`` that parts its texts into experts; it may
+    be missing, and ``docs`` needs none.  Empty and missing texts consist of
+    their end.  Without training rows every word is unknown.
     """
     words = count_words(spark, training, language)
-    model = fit_mixer(spark, training, words, language)
+    sizes = words.groupBy("language").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "language").limit(MAX_EXPERTS).collect()
+    experts = max(1, len(sizes))
+    # Further languages share the last expert.
+    named = F.coalesce(F.col(language).cast("string"), F.lit("")) if language in training.columns else F.lit("")
+    expert = F.coalesce(*[F.when(named == r.language, i) for i, r in enumerate(sizes)], F.lit(experts - 1))
+    id_type = dict(docs.dtypes)["doc_id"]
+    # Stored row numbers stay as they are, whatever is computed again later.
+    texts = stored(spark, docs.select("doc_id", F.lit(-1).alias("expert"), whole_text().alias("body"))
+                   .unionAll(training.select(F.lit(None).cast(id_type), expert, whole_text()))
+                   .withColumn("row", F.monotonically_increasing_id()), "score-texts")
+    scores = Mixer(spark, texts.drop("doc_id"), experts).scores()
+
     known = stored(spark, words.groupBy("word").agg(F.sum("n").alias("n")), "score-known")
     total, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    experts = [f"s{i}" for i in range(len(model.experts))]
-    rated = "word string, n long, " + ", ".join(f"{e} double" for e in experts)
-
-    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.concat([batch.reset_index(drop=True), pd.DataFrame(model.word_scores(batch["word"].tolist()), columns=experts)], axis=1)
-
-    common = (known.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).repartition(spark.sparkContext.defaultParallelism)
-              .mapInPandas(rate, rated).toPandas())
+    common = known.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
     place = {w: i for i, w in enumerate(common["word"])}
     spare = 0.5 * (distinct + 1)
-    base = lambda n: np.log10((n + 0.5) / (total + spare))
-    values = np.column_stack([common["n"] > 0, base(common["n"].to_numpy(float)), common[experts]]).astype(float)
-    sums = ["n_known", "base_score", *experts]
+    values = np.log10((common["n"].to_numpy(float) + 0.5) / (total + spare))
 
     def first_pass(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -243,25 +283,18 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame, langu
             for text in batch["body"]:
                 found = split_words(text)
                 at = [place.get(w, -1) for w in found]
-                rest = [w for w, i in zip(found, at) if i < 0]
+                rest = [w for w, i in zip(found, at, strict=True) if i < 0]
                 at = np.array([i for i in at if i >= 0], np.int64)
-                rows.append((len(found), *(values[at].sum(0) if len(at) else np.zeros(len(sums))), rest))
+                rows.append((len(found), len(at), values[at].sum(), rest))
             yield pd.concat([batch[["row", "doc_id"]].reset_index(drop=True),
-                             pd.DataFrame(rows, columns=["n_tokens", *sums, "rest"])], axis=1)
-
-    # Stored row numbers stay as they are, whatever is computed again later.
-    kind = f"row long, doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long, " + "".join(f"{s} double, " for s in sums) + "rest array<string>"
-    begun = stored(spark, docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", whole_text().alias("body"))
-                   .mapInPandas(first_pass, kind), "score-begun")
-    rare = begun.select("row", F.explode("rest").alias("word"))
-    ratings = (rare.select("word").distinct().join(known, "word", "left").select("word", F.coalesce("n", F.lit(0)).alias("n"))
-               .mapInPandas(rate, rated)
-               .withColumn("n_known", (F.col("n") > 0).cast("double"))
-               .withColumn("base_score", F.log10((F.col("n") + 0.5) / F.lit(float(total + spare)))))
-    added = rare.join(ratings, "word").groupBy("row").agg(*[F.sum(s).alias(f"more_{s}") for s in sums])
-    whole = begun.drop("rest").join(added, "row", "left").select(
-        "doc_id", "n_tokens", *[(F.col(s) + F.coalesce(f"more_{s}", F.lit(0.0))).alias(s) for s in sums])
-    best = F.greatest(*experts) if len(experts) > 1 else F.col(experts[0])
-    mean = sum(F.lit(p) * F.pow(F.lit(10.0), F.col(e) - best) for p, e in zip(model.prior, experts, strict=True))
-    return whole.select("doc_id", "n_tokens", F.col("n_known").cast("long").alias("n_known"),
-                        F.lit(total).cast("long").alias("train_tokens"), "base_score", (best + F.log10(mean)).alias("score"))
+                             pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "rest"])], axis=1)
+
+    begun = stored(spark, texts.where("expert < 0").mapInPandas(
+        first_pass, f"row long, doc_id {id_type}, n_tokens long, n_known long, base_score double, rest array<string>"), "score-begun")
+    n = F.coalesce("n", F.lit(0))
+    added = (begun.select("row", F.explode("rest").alias("word")).join(known, "word", "left").groupBy("row")
+             .agg(F.sum((n > 0).cast("long")).alias("more_known"), F.sum(F.log10((n + 0.5) / F.lit(float(total + spare)))).alias("more_score")))
+    return begun.join(added, "row", "left").join(scores, "row").select(
+        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + F.coalesce("more_score", F.lit(0.0))).alias("base_score"),
+        "score", (-F.col("score") * F.lit(float(np.log2(10))) / F.col("n_bytes")).alias("bits_per_byte"))

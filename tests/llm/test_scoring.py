@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from slotlake.llm import scoring
@@ -36,11 +37,12 @@ def test_counts_cover_all_words_and_the_model_beats_frequencies(spark, monkeypat
     assert all(r.score < 0 for r in got)
 
 
-def test_word_probabilities_sum_to_one_at_most(spark, documents):
+def test_text_probabilities_sum_to_one_at_most(spark, documents):
     docs, _ = documents
-    model = scoring.fit_mixer(spark, docs, scoring.count_words(spark, docs, "lang"), "lang")
-    short = [chr(c) for c in range(33, 127)] + [chr(a) + chr(b) for a in range(33, 127) for b in range(33, 127)] + ["\n"]
-    assert (10 ** model.word_scores(short)).sum(axis=0).max() <= 1 + 1e-9
+    signs = [chr(c) for c in range(33, 127) if not chr(c).isupper()]
+    short = ["", *signs, *(a + b for a in signs for b in signs), *(f"{a} {b}" for a in signs for b in signs)]
+    got = scoring.score_texts(spark, spark.createDataFrame(list(enumerate(short)), "doc_id long, text string"), docs)
+    assert sum(10 ** r.score for r in got.collect()) <= 1 + 1e-9
 
 
 def test_without_training_rows(spark, documents):
@@ -48,3 +50,10 @@ def test_without_training_rows(spark, documents):
     got = scoring.score_texts(spark, docs.drop("lang").limit(3), docs.limit(0)).collect()
     assert len(got) == 3 and all(r.n_known == 0 and r.train_tokens == 0 for r in got)
     assert scoring.score_texts(spark, docs.limit(0), docs).collect() == []
+
+
+def test_weights_are_learned_from_all_training_texts(spark):
+    texts = [(i, i % 2, f"w{i} " * (i % 7)) for i in range(700)] + [(i, 0, "same text") for i in range(700, 1000)]
+    mixer = scoring.Mixer(spark, spark.createDataFrame(texts, "row long, expert int, body string"), 2)
+    read = mixer.read(True, lambda rows, sizes, *_: pd.DataFrame({"n": sizes}), "n long").groupBy().sum("n").first()[0]
+    assert read == sum(len(scoring.written(t)) for _, _, t in texts)
