@@ -1,9 +1,11 @@
 """Text scores: exact word counts, and a model that learns."""
 
+import itertools
 import math
 import random
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -57,3 +59,16 @@ def test_weights_are_learned_from_all_training_texts(spark):
     mixer = scoring.Mixer(spark, spark.createDataFrame(texts, "row long, expert int, body string"), 2)
     read = mixer.read(True, lambda rows, sizes, *_: pd.DataFrame({"n": sizes}), "n long").groupBy().sum("n").first()[0]
     assert read == sum(len(scoring.written(t)) for _, _, t in texts)
+
+
+def test_every_context_has_counts_of_its_own():
+    rng = np.random.default_rng(5)
+    raw = [bytes(rng.choice(list(b"abcdefgh\n"), 20_000)) + b"\n"]
+    last_two = scoring.context_keys(raw, 1)[3]
+    keys, counts = np.unique(last_two, return_counts=True)
+    got = scoring.foretold(last_two, np.zeros(len(last_two), np.int64), keys, np.concatenate(([0], np.cumsum(counts))))
+    seen = Counter((raw[0][max(i - 2, 0):i], bit, raw[0][i] >> (8 - bit)) for i in range(len(raw[0])) for bit in range(9))
+    for i in range(0, len(raw[0]), 97):
+        path = [seen[raw[0][max(i - 2, 0):i], bit, raw[0][i] >> (8 - bit)] for bit in range(9)]
+        want = [10 * max(-12, min(12, math.log((b + 0.05) / (a - b + 0.05)))) for a, b in itertools.pairwise(path)]
+        assert got[i, :8] == pytest.approx(want, abs=0.51)
