@@ -148,9 +148,14 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, label:
 
     before = class_counts(once, "before").where("toxic > 0 and ordinary > 0").select(
         "before", F.col("toxic").alias("toxic_total"), F.col("ordinary").alias("ordinary_total"))
-    pair = telling(pairs, ["before", "word"], toxic_share).merge(
-        before.join(F.broadcast(spark.createDataFrame([(w,) for w in [START, *known.index]], "before string")), "before", "left_semi")
-        .toPandas(), on="before").merge(known.add_suffix("_word"), left_on="word", right_index=True)
+    def among(frame: DataFrame, column: str, wanted: pd.Series) -> pd.DataFrame:
+        names = spark.createDataFrame([(w,) for w in wanted.unique()], f"{column} string")
+        return frame.join(F.broadcast(names), column, "left_semi").toPandas()
+
+    # A pair may tell much though its word stands after few others, as in a set phrase.
+    pair = telling(pairs, ["before", "word"], toxic_share)
+    pair = pair.merge(among(before, "before", pair["before"]), on="before").merge(
+        among(words, "word", pair["word"]), on="word", suffixes=("", "_word"))
     lower = [DISCOUNT * (np.maximum(pair[f"{c}_word"] - DISCOUNT, 0) / total[c]
                          + freed * ((pair["toxic_word"] > 0).astype(int) + (pair["ordinary_word"] > 0)) / total.classes)
              for c in ("toxic", "ordinary")]

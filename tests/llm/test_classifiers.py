@@ -50,6 +50,14 @@ def test_toxicity_on_unseen_texts(spark, labelled):
     assert held_out_errors(labelled, toxicity.toxicity_score(model), "toxic") < 0.03
 
 
+def test_an_insult_that_only_one_word_precedes(spark):
+    # Made-up insult that always follows the same ordinary word.
+    rows = [(i, f"{prose(30)} {'green oaf' if i % 4 == 0 else 'green'} {prose(30)}", int(i % 4 == 0)) for i in range(1200)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(spark, labelled.select("doc_id", "text"), labelled.where("doc_id < 900").select("doc_id", "toxic"))
+    assert held_out_errors(labelled, toxicity.toxicity_score(model), "toxic") < 0.03
+
+
 def test_odd_texts_and_missing_labels(spark, labelled):
     odd = spark.createDataFrame([(None, None), (1, ""), (1, " \n"), (2, "!"), (3, "x" * 100_000)], "doc_id long, text string")
     none = labelled.select("doc_id", F.lit(None).cast("int").alias("quality"), F.lit(None).cast("int").alias("toxic"))
