@@ -25,7 +25,8 @@ from slotlake.llm.text import content_digest, stored
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
-# Fingerprints that fit the upper tree; every fingerprint is then dealt out by it.
+# The upper tree is fitted to one fingerprint in so many, and to so many at most; it then deals out every one.
+TREE_SHARE = 10
 TREE_SAMPLE = 200_000
 SHARD_SIZE = 10_000
 LEAF_SIZE = 1_024
@@ -136,9 +137,10 @@ def fingerprint_links(spark: SparkSession, prints: DataFrame, max_bits: int = MA
     may have partners.
     """
     count = prints.count()
-    sample = prints.orderBy(F.xxhash64("fingerprint")).limit(TREE_SAMPLE).toPandas()["fingerprint"]
-    depth = math.ceil(math.log2(count / SHARD_SIZE)) if count > SHARD_SIZE else 0
-    tree = grow_tree(sample.to_numpy(np.int64).view(np.uint64), depth, max_bits, np.random.default_rng(1))
+    tree = None
+    if count > SHARD_SIZE:
+        sample = prints.orderBy(F.xxhash64("fingerprint")).limit(min(TREE_SAMPLE, count // TREE_SHARE)).toPandas()["fingerprint"]
+        tree = grow_tree(sample.to_numpy(np.int64).view(np.uint64), math.ceil(math.log2(count / SHARD_SIZE)), max_bits, np.random.default_rng(1))
 
     def deal(batches):
         for batch in batches:

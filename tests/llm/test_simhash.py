@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from slotlake.llm import simhash
 from slotlake.llm.components import connected_components
@@ -55,6 +56,17 @@ def test_tree_loses_no_link_and_makes_none(spark, monkeypatch):
     assert sorted(map(sorted, got.values())) == sorted(sorted(g) for g in want.values() if len(g) > 1)
 
 
+def test_the_tree_is_fitted_to_a_small_share(spark, monkeypatch):
+    fitted, grow = [], simhash.grow_tree
+    monkeypatch.setattr(simhash, "grow_tree", lambda points, *rest: fitted.append(len(points)) or grow(points, *rest))
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))
+    simhash.fingerprint_links(spark, prints)
+    assert not fitted
+    monkeypatch.setattr(simhash, "SHARD_SIZE", 300)
+    simhash.fingerprint_links(spark, prints)
+    assert fitted[0] == 100
+
+
 def test_documents_with_missing_repeated_and_empty_rows(spark):
     text = " ".join(f"w{i}" for i in range(400))
     rows = [(5, text, "x"), (3, text.upper(), "x"), (9, None, None), (8, "", "y"), (7, " ", None), (5, text, "x"),
