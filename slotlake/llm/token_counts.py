@@ -69,12 +69,12 @@ def piece_counter(model: bytes) -> Callable[[list[str]], list[int]]:
         return whole
     # The encoder puts one blank before what it is given.  With that blank
     # written out every word has one to give up, and a lone one is a piece.
-    known = {" ": 1}
+    known = {" ": 1, "▁": 1}
 
     def by_word(texts: list[str]) -> list[int]:
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-            known[" "] = 1
+            known.update({" ": 1, "▁": 1})
         split = [BLANKS_AND_WORD.findall(f" {text}") if text else [] for text in texts]
         new = [w for w in set().union(*split) if w not in known]
         known.update(zip(new, whole([w[1:] for w in new]), strict=True))
