@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotlake.llm import conversations, decontamination, mixing, quality, repeats, scoring, simhash, token_counts, toxicity
+from slotlake.llm import (
+    conversations, credentials, decontamination, filter_audit, mixing, quality, repeats, scoring, simhash, token_alignment, token_counts,
+    toxicity)
 from slotlake.llm.text import content_digest, id_remainder, small_batches
 from slotlake.session import new_run_dir
 
@@ -92,3 +94,24 @@ def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = id_remainder("doc_id", 5) == 1
     found = scoring.score_texts(spark, docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five filters remove from each source at every step of every order."""
+    return filter_audit.audit_filters(spark, table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    found, _ = token_alignment.align_tokenizers(spark, table(spark, source_dir, "documents"),
+                                                f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Places of secrets in every document, with the weaker parts of credentials that stand together."""
+    found = credentials.find_credentials(table(spark, source_dir, "documents"))
+    counts = [F.size(credentials.of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in credentials.BASE]
+    base = F.sha2(credentials.written_spans(credentials.of_kinds(*credentials.BASE)).cast("binary"), 256)
+    return found.select("doc_id", *counts, base.alias("base_sha256"), credentials.written_spans().alias("spans"))
