@@ -227,11 +227,13 @@ def patient_monthly_engagement_split(days: DataFrame, within_days: int = 30, min
     month's counts.  The engagement flag is the SQL maximum (NULLs
     ignored) of the per-instance condition in three-valued logic.  Per
     day, the first instance contributes its own flag; the others on that
-    day are same-day rebookings whose condition is false.
+    day are same-day rebookings whose condition is false.  The literal SQL
+    looks the counts up by patient id, so a NULL patient has none.
     """
     w_month = Window.partitionBy("patient_id", "year_month")
-    d = (days.withColumn("_nb", F.sum("instances").over(w_month))
-         .withColumn("_mob", F.sum("mobile_instances").over(w_month)))
+    known = F.col("patient_id").isNotNull()
+    d = (days.withColumn("_nb", F.when(known, F.sum("instances").over(w_month)))
+         .withColumn("_mob", F.when(known, F.sum("mobile_instances").over(w_month))))
     thresholds = (F.col("_nb") >= min_total) & (F.col("_mob") >= min_channel)
     first_flag = F.datediff("date_day", "prev_day") <= within_days
     first_cond = (month_gap("prev_day", "date_day") == 1) & thresholds

@@ -33,6 +33,7 @@ from slotlake.session import (
 from slotlake.sources.raw import RawTables, load_raw, read_source, table_path
 from slotlake.sources.schemas import ARRIVAL_COLUMN, DECLARED_COLUMNS, EVENT_COLUMNS, RAW_TABLES
 from slotlake.sources.store import TableStore
+from slotlake.streaming import engagement as live
 from slotlake.streaming import events as streams
 
 # Arrival time splitting "already loaded" from "new" in the load examples.
@@ -75,18 +76,19 @@ def _warehouse(spark: SparkSession, source_dir: str, label: str, state_dir: str
     return WarehouseBuild(spark, _raw(spark, source_dir), DOCUMENTED, _store(spark, label, state_dir))
 
 
-def _shared_build(spark: SparkSession, source_dir: str, params: BuildParams = DOCUMENTED) -> WarehouseBuild:
+def _shared_build(spark: SparkSession, source_dir: str, params: BuildParams = DOCUMENTED,
+                  keep_pairs: bool = True) -> WarehouseBuild:
     """A build that stores only what several parts of a result read."""
-    return WarehouseBuild(spark, _raw(spark, source_dir), params, scratch=_store(spark, "shared"))
+    return WarehouseBuild(spark, _raw(spark, source_dir), params, keep_pairs=keep_pairs, scratch=_store(spark, "shared"))
 
 
 def _model(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Build one model and store it.
 
-    The daily grid and the confirmed pairs, which several parts of the plan
-    read, are stored on the way.
+    The doctor marts read the confirmed pairs twice, so these are stored on
+    the way.
     """
-    build = _shared_build(spark, source_dir)
+    build = _shared_build(spark, source_dir, keep_pairs=name.startswith("mart_doctors"))
     table = build.table(name)
     if build.scratch.exists(name):
         return table
@@ -333,7 +335,7 @@ def doctor_kpis_with_advance_bookings(spark, source_dir):
 
 def patient_kpis_with_advance_bookings(spark, source_dir):
     """Patient KPIs counting confirmed creations made on any day."""
-    return _shared_build(spark, source_dir, DOCUMENTED.with_(same_day_only=False)).mart_patient_metrics
+    return _build(spark, source_dir, DOCUMENTED.with_(same_day_only=False)).mart_patient_metrics
 
 
 def monthly_kpi_summary(spark, source_dir):
@@ -722,7 +724,6 @@ def _stream_run(spark, source_dir, label: str, state_dir: str | None) -> str:
     """Folder of a stream's tables and checkpoint, with the session sized for its feeds."""
     apply_session_conf(spark)
     tune_shuffle_partitions(spark, [table_path(source_dir, t) for t in ("patient_booking_events", "external_booking_events")])
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", streams.ROCKSDB)
     return state_dir or new_run_dir(spark, label)
 
 
@@ -746,5 +747,17 @@ def stream_event_volume_by_day(spark, source_dir, state_dir=None):
     store = TableStore(spark, f"{run}/tables")
     streams.stream_event_volume_by_day(spark, table_path(source_dir, "patient_booking_events"),
                                        table_path(source_dir, "external_booking_events"),
-                                       store, f"{run}/checkpoint")
+                                       store, f"{run}/checkpoint", FILES_PER_BATCH)
     return streams.event_volume_table(store)
+
+
+def live_doctor_engagement(spark, source_dir, state_dir=None):
+    """Weekly doctor engagement brought up to date with the new files of both event streams.
+
+    With the same ``state_dir`` the next run revises the weeks it stored."""
+    run = _stream_run(spark, source_dir, "live-engagement", state_dir)
+    store = TableStore(spark, f"{run}/tables")
+    live.stream_doctor_engagement(spark, table_path(source_dir, "patient_booking_events"),
+                                  table_path(source_dir, "external_booking_events"), _build(spark, source_dir).booked_rows,
+                                  store, f"{run}/checkpoint", FILES_PER_BATCH)
+    return live.live_weeks(store)

@@ -74,6 +74,9 @@ class TableStore:
         v = self.latest_version(name, before)
         return None if v is None else self.read_version(name, v)
 
+    def has_version(self, name: str, version: int) -> bool:
+        return self._fs_exists(f"{self.path(name)}/v={version}/_SUCCESS")
+
     def write_version(self, name: str, version: int, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/v={version}")
         return self.read_version(name, version)
@@ -94,6 +97,20 @@ class TableStore:
         fs, marker = self._fs(f"{pending}/_APPLIED")
         fs.create(marker).close()
 
+    def touched(self, name: str, batch: DataFrame, part: Column) -> DataFrame | None:
+        """Stored rows of the partitions that the keys of ``batch`` fall into; None if there are none."""
+        self._finish_merge(name)
+        if not self._fs_exists(f"{self.path(name)}/_SUCCESS"):
+            return None
+        # The range prunes folders; the join keeps to the partitions touched.
+        parts = batch.select(part.alias(PART_COLUMN)).distinct()
+        first, last = parts.agg(F.min(PART_COLUMN), F.max(PART_COLUMN)).first()
+        if first is None:
+            return None
+        stored = self.spark.read.parquet(self.path(name))
+        stored = stored.withColumn(PART_COLUMN, F.col(PART_COLUMN).cast("bigint"))
+        return stored.where(F.col(PART_COLUMN).between(first, last)).join(parts, PART_COLUMN, "left_semi").drop(PART_COLUMN)
+
     def merge_partitions(self, name: str, batch: DataFrame, keys: list[str], part: Column,
                          prefer: list[str] | None = None) -> DataFrame:
         """Upsert ``batch`` into keyed table ``name``, rewriting only the

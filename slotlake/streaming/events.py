@@ -22,8 +22,7 @@ from slotlake.sources.store import TableStore
 
 EVENT_TABLE = "booking_events"
 DELIVERY_TABLE = "event_deliveries_by_day"
-DISTINCT_TABLE = "distinct_events_by_day"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ID_TABLE = "event_ids_by_day"
 VERSION_ORDER = ["created_at", ARRIVAL_COLUMN, FEED_RANK]
 
 
@@ -106,45 +105,57 @@ def _add_counts(store: TableStore, table: str, keys: list[str], counts: list[str
     return add
 
 
+def _day_part():
+    """Stored partition of an event day: its month, counted from year 0."""
+    return (F.year("event_day") * 12 + F.month("event_day")).cast("bigint")
+
+
+def _add_event_ids(store: TableStore, batch: DataFrame) -> None:
+    """Mark the batch's event ids in the stored bitmaps of their feed and day.
+
+    A bitmap covers a range of ids, which come from one sequence.  Marking an
+    id again changes nothing, so a repeated batch does no harm.
+    """
+    keys = ["feed", "event_day", "id_range"]
+    marked = (batch.groupBy("feed", "event_day", F.bitmap_bucket_number(EVENT_KEY).alias("id_range"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(EVENT_KEY)).alias("ids")))
+    stored = store.touched(ID_TABLE, batch.select("event_day"), _day_part())
+    if stored is not None:
+        known = stored.join(marked.select(*keys), keys, "left_semi")
+        marked = marked.unionByName(known).groupBy(*keys).agg(F.bitmap_or_agg("ids").alias("ids"))
+    store.merge_partitions(ID_TABLE, marked, keys, _day_part())
+
+
 def stream_event_volume_by_day(spark: SparkSession, patient_path: str, external_path: str,
                                store: TableStore, checkpoint: str,
                                max_files_per_trigger: int | None = None,
                                available_now: bool = True, late_after_hours: float = 1.0):
     """Event volume per feed and event day, updated as late rows arrive.
 
-    Two queries share the input: one adds deliveries and late deliveries
-    per day (stateless, additive), the other first drops repeated
-    (feed, day, event id) keys in streaming state and adds the newly seen
-    keys as distinct events.  The state holds exactly the distinct keys an
-    exact count needs, in RocksDB when the provider is configured.
+    Deliveries add up in a small table of days.  Distinct events are counted
+    in stored bitmaps of their ids, so the stream itself keeps no state and a
+    day may be revised at any age.
     """
-    def source():
-        s = (read_feed_stream(spark, patient_path, "patient_booking_events", "patient",
-                              max_files_per_trigger)
-             .unionByName(read_feed_stream(spark, external_path, "external_booking_events",
-                                           "external", max_files_per_trigger)))
-        late = (F.timestamp_diff("MICROSECOND", "created_at", ARRIVAL_COLUMN) > int(late_after_hours * 3_600_000_000))
-        return s.select("feed", F.to_date("created_at").alias("event_day"), "booking_event_id",
-                        F.lit(1).cast("bigint").alias("deliveries"),
-                        late.cast("bigint").alias("late_deliveries"))
-
-    keys = ["feed", "event_day"]
-    deliveries = source().writeStream.foreachBatch(
-        _add_counts(store, DELIVERY_TABLE, keys, ["deliveries", "late_deliveries"]))
-    q1 = _run(deliveries, f"{checkpoint}/deliveries", available_now)
-    distinct = (source().dropDuplicates(["feed", "event_day", "booking_event_id"])
-                .select("feed", "event_day", F.lit(1).cast("bigint").alias("distinct_events"))
-                .writeStream.foreachBatch(_add_counts(store, DISTINCT_TABLE, keys, ["distinct_events"])))
-    q2 = _run(distinct, f"{checkpoint}/distinct", available_now)
-    return q1, q2
+    late = F.timestamp_diff("MICROSECOND", "created_at", ARRIVAL_COLUMN) > int(late_after_hours * 3_600_000_000)
+    source = (read_feed_stream(spark, patient_path, "patient_booking_events", "patient", max_files_per_trigger)
+              .unionByName(read_feed_stream(spark, external_path, "external_booking_events", "external",
+                                            max_files_per_trigger))
+              .select("feed", F.to_date("created_at").alias("event_day"), EVENT_KEY,
+                      F.lit(1).cast("bigint").alias("deliveries"), late.cast("bigint").alias("late_deliveries")))
+    add_deliveries = _add_counts(store, DELIVERY_TABLE, ["feed", "event_day"], ["deliveries", "late_deliveries"])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        _add_event_ids(store, batch)
+        add_deliveries(batch, batch_id)
+
+    return _run(source.writeStream.foreachBatch(add), checkpoint, available_now)
 
 
 def event_volume_table(store: TableStore) -> DataFrame | None:
-    d = store.read_latest(DELIVERY_TABLE)
-    u = store.read_latest(DISTINCT_TABLE)
-    if d is None or u is None:
+    days = store.read_latest(DELIVERY_TABLE)
+    if days is None:
         return None
-    return (d.join(u, ["feed", "event_day"], "full_outer")
-            .select("feed", "event_day", F.coalesce("deliveries", F.lit(0)).cast("bigint").alias("deliveries"),
-                    F.coalesce("distinct_events", F.lit(0)).cast("bigint").alias("distinct_events"),
-                    F.coalesce("late_deliveries", F.lit(0)).cast("bigint").alias("late_deliveries")))
+    distinct = (store.read(ID_TABLE).groupBy("feed", "event_day")
+                .agg(F.sum(F.bitmap_count("ids")).alias("distinct_events")))
+    return (days.join(distinct, ["feed", "event_day"])
+            .select("feed", "event_day", "deliveries", "distinct_events", "late_deliveries"))
