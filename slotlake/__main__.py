@@ -4,8 +4,8 @@
 
 Without --output the first rows are printed; with it the result is written
 as Parquet.  --state names the folder where nightly loads, builds and
-streams keep their tables and go on from.  ``run_data_tests`` exits with an
-error if a test fails.  ``python -m slotlake --list`` prints the job names.
+streams keep their tables and go on from.  ``run_data_tests`` and
+``release_warehouse`` exit with an error if a test fails.  ``python -m slotlake --list`` prints the job names.
 """
 
 from __future__ import annotations
@@ -48,6 +48,9 @@ def main(argv: list[str] | None = None) -> int:
         df.write.mode("overwrite").parquet(args.output)
     else:
         df.show(50, truncate=False)
+    if args.job == "release_warehouse" and df.where("failed_tests > 0").count():
+        print("some models failed their data tests and were not released", file=sys.stderr)
+        return 1
     if args.job == "run_data_tests":
         try:
             raise_on_failures(df)

@@ -55,8 +55,8 @@ def fact_booking_events(patient: DataFrame, external: DataFrame) -> DataFrame:
     return latest.select(*EVENT_COLUMNS)
 
 
-def confirmed_creations(events: DataFrame) -> DataFrame:
-    """Confirmed booking-creation events with their day and channel.
+def confirmed_creations(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Confirmed booking-creation events with their day and channel, and the columns to ``keep``.
 
     The event type is compared exactly (a pushed-down Parquet filter); the
     status is compared after lower-casing only, so padded values fail.
@@ -64,7 +64,7 @@ def confirmed_creations(events: DataFrame) -> DataFrame:
     return (events
             .where((F.col("event_type") == "booking-created")
                    & (F.lower("status") == "confirmed"))
-            .select(EVENT_KEY, "booking_id", "calendar_id", "created_at", "source",
+            .select(EVENT_KEY, "booking_id", "calendar_id", "created_at", "source", *(keep or []),
                     F.to_date("created_at").alias("event_day"),
                     F.coalesce(F.lower("source") == "mobile app", F.lit(False)).alias("is_mobile")))
 

@@ -80,6 +80,39 @@ def volume_anomalies(series: DataFrame, history_days: int = 14, min_history: int
             .select("table_name", "day", "row_count", "baseline_mean", "baseline_sd", "kind"))
 
 
+def snapshot(tables: dict[str, DataFrame], observed_at: dt.datetime) -> DataFrame:
+    """One row for each table with its present row count, to append to a snapshot log."""
+    return _union([df.agg(F.count(F.lit(1)).alias("row_count"))
+                   .select(F.lit(name).alias("table_name"), F.lit(observed_at).cast("timestamp_ntz").alias("observed_at"), "row_count")
+                   for name, df in tables.items()])
+
+
+def check_snapshots(log: DataFrame, history: int = 14, min_history: int = 7, sigmas: float = 3.0,
+                    change: float = 0.10) -> DataFrame:
+    """Freshness and volume of tables without a time column, from their snapshot log alone.
+
+    A table is stale when it did not grow since the snapshot before.  Its
+    growth is a spike or a drop when it lies more than ``sigmas`` standard
+    deviations and a share of ``change`` from the mean of the preceding
+    snapshots, of which at least ``min_history`` must have a growth.  Rows of
+    one table and time that were logged twice count once.
+    """
+    per_table = Window.partitionBy("table_name").orderBy("observed_at")
+    before = per_table.rowsBetween(-history, -1)
+    grown = (log.groupBy("table_name", "observed_at").agg(F.max("row_count").alias("row_count"))
+             .withColumn("growth", F.col("row_count") - F.lag("row_count").over(per_table)))
+    known = F.count("growth").over(before) >= min_history
+    mean, sd, growth = F.col("baseline_mean"), F.col("baseline_sd"), F.col("growth")
+    volume = (F.when(growth.isNull() | mean.isNull(), F.lit(None).cast("string"))
+              .when((growth > mean + sigmas * sd) & (growth > mean * (1 + change)), "spike")
+              .when((growth < mean - sigmas * sd) & (growth < mean * (1 - change)), "drop").otherwise("normal"))
+    return (grown.withColumn("baseline_mean", F.when(known, F.avg("growth").over(before)))
+            .withColumn("baseline_sd", F.when(known, F.stddev_samp("growth").over(before)))
+            .select("table_name", "observed_at", "row_count", "growth",
+                    F.when(growth == 0, "fail").when(growth.isNotNull(), "pass").alias("freshness"),
+                    "baseline_mean", "baseline_sd", volume.alias("volume")))
+
+
 def check_volume(tables: dict[str, tuple[DataFrame, str]], **kwargs) -> DataFrame:
     """Volume anomalies for several (frame, time column) tables at once."""
     series = _union([daily_counts(df, name, col) for name, (df, col) in tables.items()])

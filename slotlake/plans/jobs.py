@@ -13,6 +13,7 @@ Parameters default to the reporting setup: a 2025 date spine, run date
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -20,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlake.config import AS_WRITTEN, DOCUMENTED, BuildParams
-from slotlake.operators import analytics, dimensions, engagement, events, grid, monitoring
+from slotlake.operators import analytics, dimensions, engagement, events, grid, month_close, monitoring
 from slotlake.operators import quality, staging
 from slotlake.operators.marts import monthly_kpi_summary as kpi_summary
 from slotlake.plans import event_loads as loads
+from slotlake.plans import publish, release
 from slotlake.plans.build import PARTITIONING, STORED_TABLES, WarehouseBuild
 from slotlake.plans.declared_tests import (
     ACCEPTED_VALUES, COMPOSITE_KEYS, FOREIGN_KEYS, RAW_NOT_NULL, TIME_COLUMNS, UNIQUE,
@@ -43,8 +45,12 @@ LOOKBACK = dt.timedelta(hours=1)
 # Check time and limit of source freshness monitoring.
 MONITOR_AS_OF = dt.datetime(2026, 2, 1)
 FRESHNESS_HOURS = 24.0
+# Raw tables that carry no time of their own rows' arrival.
+SNAPSHOT_TABLES = ("clinics", "patient_bookings", "external_bookings")
 # New files that one streaming micro-batch takes from each feed.
 FILES_PER_BATCH = 1_000
+# First night of the event load that keeps a log.
+FIRST_LOGGED_NIGHT = dt.datetime(2025, 12, 1)
 # Load stamp of a full-refresh event load.
 FULL_REFRESH_LOADED_AT = dt.datetime(2026, 2, 1)
 
@@ -344,6 +350,13 @@ def monthly_kpi_summary(spark, source_dir):
     return kpi_summary(b.mart_doctors_metrics, b.mart_patient_metrics)
 
 
+def kpi_changes_after_month_close(spark, source_dir):
+    """Doctor KPIs of each month as known at its close and as they stand now."""
+    b = _build(spark, source_dir)
+    versions = events.stacked_feeds(b.raw.patient_booking_events, b.raw.external_booking_events)
+    return month_close.kpi_changes(b.booked_rows, versions, b.month_weeks, b.params)
+
+
 def calendar_monthly_utilization(spark, source_dir):
     """Active days, booked days and bookings per calendar and month."""
     return analytics.calendar_monthly_utilization(_build(spark, source_dir).fact_booking_calendar_daily)
@@ -521,6 +534,31 @@ def run_data_tests(spark, source_dir, state_dir=None):
     return b.store.write("data_test_results", results)
 
 
+def release_warehouse(spark, source_dir, state_dir=None):
+    """Build every model apart from those in use, test it, and release what
+    passes and rests on released models; one row per model.
+
+    From the command line a failed test fails the run, after the release."""
+    releases = _store(spark, "release", state_dir)
+    candidates = TableStore(spark, releases.path(f"candidates/{uuid.uuid4().hex[:12]}"))
+    b = WarehouseBuild(spark, _raw(spark, source_dir), DOCUMENTED, candidates)
+    results = quality.run_tests(declared_suite(), _test_tables(b, _staged_events(spark, b.raw, b.store)))
+    folders = {m: source_dir if m in release.STAGING_VIEWS else candidates.path(m) for m in release.MODELS}
+    return release.release(releases, folders, results)
+
+
+def publish_warehouse(spark, source_dir, state_dir=None, database=None):
+    """Register all models under their names in the catalog and profile every column as read back by name."""
+    store = _store(spark, "published", state_dir)
+    # A folder of its own for each publication, so that readers of the one before are not disturbed.
+    tables = TableStore(spark, store.path(uuid.uuid4().hex[:12]))
+    b = WarehouseBuild(spark, _raw(spark, source_dir), DOCUMENTED, tables, partitioning={})
+    built = b.build_all() | {n: df.select(*loads.OUTPUT_COLUMNS) for n, df in _staged_events(spark, b.raw, tables).items()}
+    views = {view: (table_path(source_dir, t), DECLARED_COLUMNS[t]) for view, t in release.STAGING_VIEWS.items()}
+    names = publish.publish(spark, views, {n: (tables.path(n), df.schema) for n, df in built.items()}, database)
+    return publish.profile(spark, names)
+
+
 # ---------------------------------------------------------- quality checks
 def check_not_null(spark, source_dir):
     """NULL counts of the columns declared not null on the raw tables."""
@@ -614,6 +652,15 @@ def monitor_sources(spark, source_dir):
     return _store(spark, "monitoring").write("source_monitoring", out)
 
 
+def log_source_snapshot(spark, source_dir, state_dir=None, observed_at=None):
+    """Append the row counts of the tables without a load time to their snapshot log, and check the whole log."""
+    raw = _raw(spark, source_dir)
+    log = _store(spark, "snapshots", state_dir).path("source_snapshots")
+    observed = observed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    monitoring.snapshot({t: raw.get(t) for t in SNAPSHOT_TABLES}, observed).coalesce(1).write.mode("append").parquet(log)
+    return monitoring.check_snapshots(spark.read.parquet(log))
+
+
 def booking_id_feed_clashes(spark, source_dir):
     """Booking ids used by both booking feeds, with row counts and patient agreement."""
     raw = _raw(spark, source_dir)
@@ -647,6 +694,18 @@ def incremental_event_load_lookback(spark, source_dir, state_dir=None):
     return _replayed(spark, source_dir, LOOKBACK, "event-load-lookback", state_dir)
 
 
+def resume_event_load(spark, source_dir, state_dir=None):
+    """Run the nightly loads that the stored event tables lack, and return the log of every night and feed.
+
+    The first night takes all history; each later one continues from the
+    tables that the night before stored."""
+    raw = _raw(spark, source_dir)
+    p, e = raw.patient_booking_events, raw.external_booking_events
+    bounds = loads.cutoff_range(spark, p, e)
+    last = max(FIRST_LOGGED_NIGHT, bounds[1]) if bounds else FIRST_LOGGED_NIGHT
+    return loads.load_missing_nights(_store(spark, "resumed-load", state_dir), p, e, FIRST_LOGGED_NIGHT, last)
+
+
 def late_events_lost_by_strict_load(spark, source_dir):
     """Events the strict nightly load never stores, with how late they arrived."""
     raw = _raw(spark, source_dir)

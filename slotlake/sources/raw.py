@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow import parquet
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from slotlake.sources.schemas import (
     ARRIVAL_COLUMN, EVENT_FEEDS, RAW_TABLES, declared_schema)
 
+# Footers read by the driver at once; a table with more files is checked by tasks.
+FILES_AT_ONCE = 200
+# Storage that Python tasks can open.
+TASK_STORAGE = ("file", "hdfs", "s3", "gs", "abfs")
+
 
 class SchemaMismatch(ValueError):
     """A raw file lacks a declared column or stores it in another type."""
@@ -24,26 +34,63 @@ def _check(table: str, found: StructType, wanted: StructType) -> None:
         raise SchemaMismatch(f"{table}: unreadable type(s) {wrong}")
 
 
+def _reject(table: str, path: str, missing: list[str]) -> None:
+    raise SchemaMismatch(f"{table}: {path} lacks declared column(s) {missing}")
+
+
+def _check_footers(spark: SparkSession, files, table: str, columns: list[str]) -> None:
+    """Read the footers of a few files here, several at a time and without their row groups."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for footer in jvm.org.apache.parquet.hadoop.ParquetFileReader.readAllFootersInParallel(conf, files, True):
+        schema = footer.getParquetMetadata().getFileMetaData().getSchema()
+        missing = [c for c in columns if not schema.containsField(c)]
+        if missing:
+            _reject(table, footer.getFile().toString(), missing)
+
+
+def _check_footers_in_tasks(spark: SparkSession, location: str, table: str, columns: list[str]) -> None:
+    """Let tasks read the footers; only a file that lacks a column comes back."""
+    def lacking(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path in batch["path"]:
+                if path.startswith("file:"):
+                    found = parquet.read_schema(path.removeprefix("file:")).names
+                else:
+                    files, inside = FileSystem.from_uri(path)
+                    found = parquet.read_schema(inside, filesystem=files).names
+                missing = [c for c in columns if c not in found]
+                if missing:
+                    yield pd.DataFrame({"path": [path], "missing": [missing]})
+
+    # Without its content column this source lists files and opens none.
+    files = spark.read.format("binaryFile").load(location).select("path")
+    bad = files.mapInPandas(lacking, "path string, missing array<string>").first()
+    if bad:
+        _reject(table, bad.path, list(bad.missing))
+
+
 def _check_every_file(spark: SparkSession, location: str, table: str, wanted: StructType) -> None:
     """Reject the table if any of its files lacks a declared column.
 
-    Spark reads a column that one file lacks as NULL, so each footer is
-    looked at, several at a time and without its row groups.
+    Spark reads a column that one file lacks as NULL, so every footer is
+    looked at: those of a few files here, those of many by tasks.  Storage
+    that tasks can't open from Python is read here as well, a few files at a
+    time.
     """
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(location)
-    listed = path.getFileSystem(conf).listFiles(path, True)
-    files = jvm.java.util.ArrayList()
+    storage = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    listed, columns = storage.listFiles(path, True), wanted.names
     while listed.hasNext():
-        status = listed.next()
-        if not status.getPath().getName().startswith(("_", ".")):
-            files.add(status)
-    for footer in jvm.org.apache.parquet.hadoop.ParquetFileReader.readAllFootersInParallel(conf, files, True):
-        schema = footer.getParquetMetadata().getFileMetaData().getSchema()
-        missing = [f.name for f in wanted.fields if not schema.containsField(f.name)]
-        if missing:
-            raise SchemaMismatch(f"{table}: {footer.getFile()} lacks declared column(s) {missing}")
+        files = jvm.java.util.ArrayList()
+        while listed.hasNext() and files.size() < FILES_AT_ONCE:
+            status = listed.next()
+            if not status.getPath().getName().startswith(("_", ".")):
+                files.add(status)
+        if listed.hasNext() and storage.getUri().getScheme() in TASK_STORAGE:
+            return _check_footers_in_tasks(spark, location, table, columns)
+        _check_footers(spark, files, table, columns)
 
 
 def read_source(spark: SparkSession, location: str, table: str,

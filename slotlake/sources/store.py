@@ -97,10 +97,14 @@ class TableStore:
         fs, marker = self._fs(f"{pending}/_APPLIED")
         fs.create(marker).close()
 
+    def has_rows(self, name: str) -> bool:
+        """Whether a keyed table holds any partition; one without rows has no file to read."""
+        self._finish_merge(name)
+        return self._fs_exists(f"{self.path(name)}/_SUCCESS") and bool(self._list_dir_names(self.path(name)))
+
     def touched(self, name: str, batch: DataFrame, part: Column) -> DataFrame | None:
         """Stored rows of the partitions that the keys of ``batch`` fall into; None if there are none."""
-        self._finish_merge(name)
-        if not self._fs_exists(f"{self.path(name)}/_SUCCESS"):
+        if not self.has_rows(name):
             return None
         # The range prunes folders; the join keeps to the partitions touched.
         parts = batch.select(part.alias(PART_COLUMN)).distinct()

@@ -28,6 +28,7 @@ CHANGED = "_changed_weeks"
 VISITS = "doctor_made_visits"
 WEEK_KEY = ["doctor_id", "beginning_of_week"]
 COUNTS = ["number_of_bookings", "number_of_bookings_w_mobile_app"]
+WEEKS_SCHEMA = f"year_month date, doctor_id bigint, beginning_of_week date, {' bigint, '.join(COUNTS)} bigint"
 MONDAY = dt.date(1970, 1, 5)
 
 
@@ -105,6 +106,6 @@ def stream_doctor_engagement(spark: SparkSession, patient_path: str, external_pa
 
 def live_weeks(store: TableStore, min_total: int = 5, min_channel: int = 1) -> DataFrame:
     """Doctor weeks with bookings, and whether they meet the thresholds."""
-    weeks = store.read(WEEKS).where(F.col(COUNTS[0]) > 0)
+    weeks = store.read(WEEKS, WEEKS_SCHEMA).where(F.col(COUNTS[0]) > 0)
     engaged = (F.col(COUNTS[0]) >= min_total) & (F.col(COUNTS[1]) >= min_channel)
     return weeks.select("year_month", "beginning_of_week", "doctor_id", *COUNTS, engaged.alias("is_engaged_week"))

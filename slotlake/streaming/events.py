@@ -155,7 +155,7 @@ def event_volume_table(store: TableStore) -> DataFrame | None:
     days = store.read_latest(DELIVERY_TABLE)
     if days is None:
         return None
-    distinct = (store.read(ID_TABLE).groupBy("feed", "event_day")
+    distinct = (store.read(ID_TABLE, "feed string, event_day date, id_range bigint, ids binary").groupBy("feed", "event_day")
                 .agg(F.sum(F.bitmap_count("ids")).alias("distinct_events")))
     return (days.join(distinct, ["feed", "event_day"])
             .select("feed", "event_day", "deliveries", "distinct_events", "late_deliveries"))

@@ -144,3 +144,42 @@ def test_generic_incremental_load(spark):
     assert sorted((r.k, r.v) for r in tolerant.collect()) == [(1, "a"), (2, "late"), (3, "newer")]
     first = ev.load_incremental(source, None, ["k"], ["created_at"], T(2025, 1, 3))
     assert first.count() == 3 and {r._loaded_at for r in first.collect()} == {T(2025, 1, 3)}
+
+
+def _log(spark, scratch, patient, external, *lasts):
+    store = TableStore(spark, scratch)
+    for last in lasts:
+        log = loads.load_missing_nights(store, patient, external, T(2025, 3, 2), last)
+    return store, sorted(tuple(r) for r in log.collect())
+
+
+def test_nightly_log_counts_what_each_night_adds(spark, scratch):
+    p, e = _feeds(spark, _late_event_rows())
+    _, log = _log(spark, scratch, p, e, T(2025, 3, 4))
+    day1, day2 = T(2025, 3, 1, 11), T(2025, 3, 1, 12, 30)
+    assert log == [(T(2025, 3, 2), "external", 0, 0, 0, 0, 0, None), (T(2025, 3, 2), "patient", 2, 2, 2, 0, 2, day1),
+                   (T(2025, 3, 3), "external", 0, 0, 0, 0, 0, None), (T(2025, 3, 3), "patient", 4, 2, 1, 1, 3, day2),
+                   (T(2025, 3, 4), "external", 0, 0, 0, 0, 0, None), (T(2025, 3, 4), "patient", 0, 0, 0, 0, 3, day2)]
+
+
+def test_nights_loaded_in_several_calls_or_repeated_leave_the_same_log(spark, scratch, monkeypatch):
+    p, e = _feeds(spark, _late_event_rows(), _late_event_rows()[:1])
+    at_once, log = _log(spark, f"{scratch}/once", p, e, T(2025, 3, 4))
+    _, in_parts = _log(spark, f"{scratch}/parts", p, e, T(2025, 3, 2), T(2025, 3, 2), T(2025, 3, 4))
+    assert in_parts == log
+    # A night that stops after it stored its tables runs again.
+    finished, stopped = loads._log_finished, []
+
+    def stop_once(store, cutoff):
+        if cutoff == T(2025, 3, 3) and not stopped:
+            stopped.append(cutoff)
+            raise InterruptedError
+        finished(store, cutoff)
+
+    monkeypatch.setattr(loads, "_log_finished", stop_once)
+    with pytest.raises(InterruptedError):
+        _log(spark, f"{scratch}/stopped", p, e, T(2025, 3, 4))
+    repeated, again = _log(spark, f"{scratch}/stopped", p, e, T(2025, 3, 4))
+    assert again == log
+    for name in (*loads.STAGING_NAMES.values(), loads.FACT_NAME):
+        assert_same_rows(rows_of(repeated.read(name)), rows_of(at_once.read(name)), name)

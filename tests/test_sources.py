@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from slotlake.sources import raw as raw_reads
 from slotlake.sources.raw import SchemaMismatch, load_raw, read_source
 from tests.conftest import data_dir
 
@@ -40,3 +41,15 @@ def test_lazy_raw_tables_keep_arrival_time_on_event_feeds(spark):
     assert "ingested_at" in raw.patient_booking_events.columns
     assert "ingested_at" not in raw.business_events("patient_booking_events").columns
     assert len(raw.calendars.columns) == 11
+
+
+@pytest.mark.parametrize("storage", [("file",), ()])
+def test_one_bad_file_among_many_is_rejected(spark, scratch, monkeypatch, storage):
+    monkeypatch.setattr(raw_reads, "FILES_AT_ONCE", 3)
+    monkeypatch.setattr(raw_reads, "TASK_STORAGE", storage)
+    clinics = spark.createDataFrame([(i, "Clinic", "Street 1", True) for i in range(12)], raw_reads.declared_schema("clinics"))
+    clinics.repartition(12).write.parquet(f"{scratch}/all clinics")
+    assert read_source(spark, f"{scratch}/all clinics", "clinics").count() == 12
+    clinics.drop("clinic_address").coalesce(1).write.mode("append").parquet(f"{scratch}/all clinics")
+    with pytest.raises(SchemaMismatch, match="clinic_address"):
+        read_source(spark, f"{scratch}/all clinics", "clinics")
