@@ -178,8 +178,17 @@ def test_nights_loaded_in_several_calls_or_repeated_leave_the_same_log(spark, sc
 
     monkeypatch.setattr(loads, "_log_finished", stop_once)
     with pytest.raises(InterruptedError):
-        _log(spark, f"{scratch}/stopped", p, e, T(2025, 3, 4))
+        _log(spark, f"{scratch}/stopped", p, e, T(2025, 3, 2), T(2025, 3, 4))
     repeated, again = _log(spark, f"{scratch}/stopped", p, e, T(2025, 3, 4))
     assert again == log
     for name in (*loads.STAGING_NAMES.values(), loads.FACT_NAME):
         assert_same_rows(rows_of(repeated.read(name)), rows_of(at_once.read(name)), name)
+
+
+def test_log_of_history_equals_that_of_single_nights(spark, scratch):
+    raw = load_raw(spark, data_dir("sf0.001"))
+    window = F.col("ingested_at").between(T(2025, 2, 27), T(2025, 3, 4, 12))
+    p, e = raw.patient_booking_events.where(window), raw.external_booking_events.where(window)
+    _, in_one_pass = _log(spark, f"{scratch}/once", p, e, T(2025, 3, 5))
+    _, by_night = _log(spark, f"{scratch}/nights", p, e, *[T(2025, 3, day) for day in range(2, 6)])
+    assert in_one_pass == by_night and len(by_night) == 8 and sum(row[4] for row in by_night) > 10
