@@ -96,7 +96,7 @@ def fragments(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     owner = smallest(anchors, MATCH - ANCHOR + 1)
     first = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
     end = np.append(first[1:], len(owner)) - 1 + MATCH
-    return anchors[owner[first]].view(np.int64), hashed(first, end).view(np.int64), first, end
+    return scatter(anchors[owner[first]]).view(np.int64), hashed(first, end).view(np.int64), first, end
 
 
 def bit_of(anchor: np.ndarray) -> np.ndarray:
