@@ -271,7 +271,9 @@ def repeated_spans(spark: SparkSession, texts: DataFrame) -> DataFrame:
     places = stored(spark, body.withColumn("content", F.substring("content", 1, 16)).mapInPandas(located, "content binary, fragment long, first_byte int, size int"), "repeats-places")
     whole = (places.groupBy("fragment").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
              .select("fragment", F.lit(0).alias("first"), F.lit(None).cast("int").alias("last")))
-    spans = whole.unionByName(sorted_out).unionByName(counted)
+    spans = whole.unionByName(sorted_out)
+    if anchors.where(~alike & common).first():
+        spans = spans.unionByName(counted)
     start = F.col("first_byte") + F.col("first")
     end = F.col("first_byte") + F.coalesce(F.col("last") + MATCH, F.col("size"))
     return (places.join(spans, "fragment").select(F.col("content").alias("content_start"), F.struct(start.alias("start"), end.alias("end")).alias("span"))
