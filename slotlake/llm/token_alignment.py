@@ -26,7 +26,7 @@ from slotlake.llm.token_counts import read_tokenizer
 WORDS = re.compile(r"(?: [^ ]*+(?<![^\s▁]))*+(?: [^ ]*+)?+")
 # How byte-level vocabularies cut a text before they merge bytes.
 PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 # Merged ends in each piece.
 PIECE = 256
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_overlaps"]
