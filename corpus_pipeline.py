@@ -42,15 +42,19 @@ def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, with how many copies of each; sources weigh 1, 2, 3 in turn."""
-    named = docs.withColumn("content", content_digest())
-    mixed = mixing.mix_sources(spark, named, keys=("doc_id", "content")).where("copies > 0").select(
-        F.col("doc_id").alias("mixed_id"), F.col("content").alias("mixed_content"), "copies")
+    """The documents that the mix takes, with how many copies of each; sources weigh 1, 2, 3 in turn.
+
+    A column ``copies`` that the documents bring along is replaced; further
+    columns stay as they are.
+    """
+    keyed = docs.select("doc_id", "text", "source", content_digest().alias("content"))
+    mixed = mixing.mix_sources(spark, keyed, keys=("doc_id", "content")).where("copies > 0")
     # Rows alike in id and text share their copies.
-    shares = mixed.groupBy("mixed_id", "mixed_content").agg(F.sum("copies").alias("copies"))
-    return (named.dropDuplicates(["doc_id", "content"])
-            .join(shares, F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (F.col("content") == F.col("mixed_content")))
-            .select(*docs.columns, "copies"))
+    shares = mixed.groupBy(F.col("doc_id").alias("_mixed_id"), F.col("content").alias("_mixed_content")).agg(F.sum("copies").alias("_copies"))
+    kept = docs.drop("copies")
+    return (kept.withColumn("_content", content_digest()).dropDuplicates(["doc_id", "_content"])
+            .join(shares, F.col("doc_id").eqNullSafe(F.col("_mixed_id")) & (F.col("_content") == F.col("_mixed_content")))
+            .select(*kept.columns, F.col("_copies").alias("copies")))
 
 
 STAGES = [

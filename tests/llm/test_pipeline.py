@@ -34,3 +34,13 @@ def test_each_stage_takes_effect(spark, scratch):
     assert not any(passage in r.text for r in seen.collect())
     mix = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in mix.collect()} <= clean and mix.columns[-1] == "copies"
+
+
+def test_the_mix_keeps_further_columns(spark):
+    rows = [(i, f"some words of text {i}", "ab"[i % 2], "kept", 7) for i in range(20)] + [(None, None, None, "kept", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, content string, copies int")
+    mixed = corpus_pipeline.training_mix(spark, docs, "")
+    got = mixed.collect()
+    assert mixed.columns == ["doc_id", "text", "source", "content", "copies"]
+    assert got and all(r.content == "kept" and 1 <= r.copies <= 3 for r in got)
+    assert corpus_pipeline.training_mix(spark, docs.limit(0), "").collect() == []
