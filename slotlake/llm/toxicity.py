@@ -1,15 +1,17 @@
 """Toxicity by class-conditional Kneser-Ney language models.
 
-Toxic and ordinary documents each have a bigram model.  A class's bigrams
-back off to its words, and its words to one distribution that both classes
-share, so a rare expression says the same under both.  A text is read in
-windows; a window's score is the difference of its two log-likelihoods by
-length, and the text takes its most toxic window, so that one insult counts
-in a long text as in a short one.
+Toxic and ordinary documents each have a model.  A word is foretold by the
+word before it, else spelled letter by letter.  Every order gives up part of
+its counts to the next lower one.  The lowest is a distribution that both
+classes share, so a rare word says what its start says under both, and
+nothing more.  A text's score is the difference of its log-likelihoods over
+its few most toxic words, by their number: insults count in a long text as
+in a short one.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 import zlib
 from dataclasses import dataclass
@@ -23,44 +25,52 @@ from pyspark.sql import functions as F
 from slotlake.llm.labels import labelled_texts
 from slotlake.llm.text import stored
 
-# Labelled documents that fit the models, and n-grams of each order that scoring looks up.
+# Labelled documents that fit the models.
 MAX_LABELLED = 40_000
-MAX_NGRAMS = 50_000
+# Most frequent starts of words and most telling pairs of words that scoring looks up; others are left to the lower order.
+MAX_STARTS = 200_000
+MAX_PAIRS = 50_000
 DISCOUNT = 0.75
-# An expression seen in fewer contexts is left to the shared counts.
+# An expression seen in fewer contexts is left to the lower order.
 LEAST_CONTEXTS = 5
-WINDOW = 5
+# Letters of a word that are spelled.
+MAX_LETTERS = 12
+# Distinct words of a text that its score is the mean of.
+TOP_WORDS = 3
 # One labelled document in so many sets the scale of scores instead of adding to the counts.
 SCALE_FOLD = 5
 WORDS = re.compile(r"[^\W_]+")
-START = ""
+START, END = "", " "
+
+
+def longest_known(word: str, starts: dict) -> str:
+    """The longest start of a word, with its end as a last letter, that is in ``starts``."""
+    start = (word + END)[:MAX_LETTERS]
+    while start and start not in starts:
+        start = start[:-1]
+    return start
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios of known expressions, and the scale that makes them probabilities."""
+    """Log-likelihood ratios of known starts and pairs of words, and the scale that makes them probabilities."""
 
-    words: dict[str, float]
+    starts: dict[str, float]
     pairs: dict[tuple[str, str], float]
     slope: float = 1.0
     offset: float = 0.0
 
     def excess(self, text: str | None) -> float:
-        """Toxic minus ordinary log-likelihood per word of the most toxic window."""
+        """Toxic minus ordinary log-likelihood per word over the most toxic words."""
         found = WORDS.findall((text or "").lower())
-        if not found:
-            return 0.0
-        word, pair = self.words.get, self.pairs.get
-        ratio = np.array([r if (r := pair(p)) is not None else word(p[1], 0.0)
-                          for p in zip([START, *found], found)])
-        last: dict[str, int] = {}
-        for i, w in enumerate(found):
-            if i - last.get(w, -WINDOW) < WINDOW:
-                ratio[i] = 0.0  # saying it again adds nothing within a window
-            last[w] = i
-        total = np.concatenate(([0.0], np.cumsum(ratio)))
-        width = min(WINDOW, len(ratio))
-        return float((total[width:] - total[:-width]).max() / width)
+        alone = {w: self.starts.get(longest_known(w, self.starts), 0.0) for w in set(found)}
+        most: dict[str, float] = {}
+        for pair in set(zip([START, *found], found)):
+            word = pair[1]
+            ratio = self.pairs.get(pair, alone[word])
+            most[word] = max(most.get(word, ratio), ratio)
+        top = heapq.nlargest(TOP_WORDS, most.values())
+        return sum(top) / len(top) if top else 0.0
 
     def score(self, texts: pd.Series) -> pd.Series:
         excess = np.array([self.excess(t) for t in texts], float)
@@ -101,17 +111,33 @@ def class_counts(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
 
 
-def telling(counts: DataFrame, by: list[str], toxic_share: float) -> pd.DataFrame:
-    """The expressions whose classes differ most for how often they occur; rare ones are left out."""
-    count = F.col("toxic") + F.col("ordinary")
-    evidence = F.abs(F.col("toxic") - toxic_share * count) / F.sqrt(count)
-    return counts.where(count >= LEAST_CONTEXTS).orderBy(evidence.desc(), *by).limit(MAX_NGRAMS).toPandas()
+def likelihoods(starts: pd.DataFrame) -> dict[str, tuple[np.ndarray, float]]:
+    """For each start of a word: its probability in toxic and in ordinary text, and what it leaves to lower orders.
 
-
-def log_ratio(toxic, ordinary, toxic_total, ordinary_total, toxic_lower, ordinary_lower) -> np.ndarray:
-    """Difference of two discounted log-probabilities, each with its share of the lower order added."""
-    share = lambda count, total, lower: np.maximum(count - DISCOUNT, 0) / total + lower
-    return np.log(share(toxic, toxic_total, toxic_lower) / share(ordinary, ordinary_total, ordinary_lower))
+    ``starts`` has each start's contexts by class (toxic, ordinary) and how
+    many different letters follow it there (toxic_next, ordinary_next); the
+    empty start has the totals.  Both classes leave the same share, the
+    smaller one, so that words that neither knows tell nothing and no
+    class's probabilities add up to more than 1.
+    """
+    rows = {r.start: (np.array([r.toxic, r.ordinary], float), np.array([r.toxic_next, r.ordinary_next], float))
+            for r in starts.itertuples()}
+    found: dict[str, tuple[np.ndarray, float]] = {}
+    for start in sorted(rows, key=len):
+        count, following = rows[start]
+        known = count > 0
+        left = float((DISCOUNT * following[known] / count[known]).min())
+        if start:
+            (before, shared), total = found[start[:-1]], rows[start[:-1]][0]
+            found[start] = before * discounted(count, total, shared, count.sum() / total.sum()), left
+        else:
+            found[start] = np.ones(2), left
+    return found
+
+
+def discounted(count: np.ndarray, total: np.ndarray, left: float, lower: np.ndarray | float) -> np.ndarray:
+    """Probability by class of something seen ``count`` times in ``total``; a class without any trusts the lower order."""
+    return np.where(total > 0, np.maximum(count - DISCOUNT, 0) / np.maximum(total, 1) + left * lower, lower)
 
 
 def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, label: str = "toxic",
@@ -130,37 +156,49 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, label:
             .mapInPandas(contexts, "label int, before string, word string, context long")
             .repartition("before", "word").distinct())
     pairs = stored(spark, class_counts(seen, "before", "word"), "toxicity-pairs")
-    once = pairs.select("before", "word", F.explode(F.array(
-        F.when(F.col("toxic") > 0, 1), F.when(F.col("ordinary") > 0, 0))).alias("label")).where("label is not null")
-    words = stored(spark, class_counts(once, "word"), "toxicity-words")
-    both = (F.col("toxic") > 0).cast("int") + (F.col("ordinary") > 0).cast("int")
-    total = words.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.sum(both).alias("classes")).first()
+    kinds = [F.sum((F.col(c) > 0).cast("long")).alias(name) for c, name in (("toxic", "toxic_next"), ("ordinary", "ordinary_next"))]
+    sums = [F.sum(c).alias(c) for c in ("toxic", "ordinary")]
+
+    # A word counts once for each word that it follows.
+    words = stored(spark, pairs.groupBy("word").agg(*kinds).toDF("word", "toxic", "ordinary"), "toxicity-words")
+    total = words.agg(*sums).first()
     if not total.toxic or not total.ordinary:
         return ToxicityModel({}, {}, 0.0, 0.0 if total.toxic or not total.ordinary else -50.0)
-    toxic_share = total.toxic / (total.toxic + total.ordinary)
-
-    # What discounting frees goes by the number of classes that know a word,
-    # and in equal parts to both: a word that neither knows tells nothing.
-    known = telling(words, ["word"], toxic_share).set_index("word")
-    freed = DISCOUNT * total.classes / (total.toxic + total.ordinary)
-    shared = freed * ((known["toxic"] > 0).astype(int) + (known["ordinary"] > 0)) / total.classes
-    of_words = log_ratio(known["toxic"], known["ordinary"], total.toxic, total.ordinary, shared, shared)
-
-    before = class_counts(once, "before").where("toxic > 0 and ordinary > 0").select(
-        "before", F.col("toxic").alias("toxic_total"), F.col("ordinary").alias("ordinary_total"))
-    def among(frame: DataFrame, column: str, wanted: pd.Series) -> pd.DataFrame:
-        names = spark.createDataFrame([(w,) for w in wanted.unique()], f"{column} string")
-        return frame.join(F.broadcast(names), column, "left_semi").toPandas()
+    spelled = F.concat("word", F.lit(END))
+    starts = stored(spark, words.select(F.explode(F.sequence(F.lit(0), F.least(F.length(spelled), F.lit(MAX_LETTERS)))).alias("n"),
+                                        spelled.alias("word"), "toxic", "ordinary")
+                    .groupBy(F.expr("left(word, n)").alias("start")).agg(*sums), "toxicity-starts")
+    frequent = F.col("toxic") + F.col("ordinary") >= LEAST_CONTEXTS
+    following = starts.where("start != ''").groupBy(F.expr("left(start, length(start) - 1)").alias("start")).agg(*kinds)
+    # A start is never rarer than what it starts, so the most frequent ones lack none of their own starts.
+    chosen = (starts.where(frequent | (F.col("start") == "")).join(following, "start", "left").fillna(0)
+              .orderBy((F.col("toxic") + F.col("ordinary")).desc(), F.length("start"), "start").limit(MAX_STARTS).toPandas())
+    by_start = likelihoods(chosen)
+    counts = dict(zip(chosen["start"], chosen["toxic"] + chosen["ordinary"]))
 
     # A pair may tell much though its word stands after few others, as in a set phrase.
-    pair = telling(pairs, ["before", "word"], toxic_share)
-    pair = pair.merge(among(before, "before", pair["before"]), on="before").merge(
-        among(words, "word", pair["word"]), on="word", suffixes=("", "_word"))
-    lower = [DISCOUNT * (np.maximum(pair[f"{c}_word"] - DISCOUNT, 0) / total[c]
-                         + freed * ((pair["toxic_word"] > 0).astype(int) + (pair["ordinary_word"] > 0)) / total.classes)
-             for c in ("toxic", "ordinary")]
-    of_pairs = log_ratio(pair["toxic"], pair["ordinary"], pair["toxic_total"], pair["ordinary_total"], *lower)
-    model = ToxicityModel(of_words.to_dict(), dict(zip(zip(pair["before"], pair["word"]), of_pairs, strict=True)))
+    toxic_share = total.toxic / (total.toxic + total.ordinary)
+    count = F.col("toxic") + F.col("ordinary")
+    evidence = F.abs(F.col("toxic") - toxic_share * count) / F.sqrt(count)
+    telling = pairs.where(frequent).orderBy(evidence.desc(), "before", "word").limit(MAX_PAIRS).toPandas()
+
+    def among(frame: DataFrame, column: str) -> dict[str, tuple]:
+        names = spark.createDataFrame([(w,) for w in telling[column].unique()], f"{column} string")
+        return {r[0]: r[1:] for r in frame.join(F.broadcast(names), column, "left_semi").select(column, *frame.drop(column).columns).collect()}
+
+    before = among(pairs.groupBy("before").agg(*sums, *kinds).where("toxic > 0 and ordinary > 0"), "before")
+    alone = among(words, "word")
+    of_pairs = {}
+    for r in telling.itertuples():
+        if r.before in before:
+            totals, following = np.array(before[r.before], float).reshape(2, 2)
+            start = longest_known(r.word, by_start)
+            lower, left = by_start[start]
+            if start != (r.word + END)[:MAX_LETTERS]:
+                lower = lower * left * sum(alone[r.word]) / counts[start]
+            toxic, ordinary = discounted(np.array([r.toxic, r.ordinary]), totals, (DISCOUNT * following / totals).min(), lower)
+            of_pairs[r.before, r.word] = float(np.log(toxic / ordinary))
+    model = ToxicityModel({s: float(np.log(p[0] / p[1])) for s, (p, _) in by_start.items()}, of_pairs)
 
     def measured(batches):
         for batch in batches:

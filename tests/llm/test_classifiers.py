@@ -1,7 +1,10 @@
 """Quality and toxicity models on made-up texts: accuracy on rows they have not seen."""
 
 import random
+from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +61,33 @@ def test_an_insult_that_only_one_word_precedes(spark):
     assert held_out_errors(labelled, toxicity.toxicity_score(model), "toxic") < 0.03
 
 
+def test_rare_insults_share_what_their_start_says(spark):
+    # Made-up insults with one stem, each rare on its own.
+    rows = [(i, f"{prose(20)} {'oafish' if i % 4 == 0 else 'ocean'}{'abcdefghij'[i // 4 % 10]}{'klmnopqrst'[i // 40 % 10]} {prose(20)}", int(i % 4 == 0))
+            for i in range(1200)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(spark, labelled.select("doc_id", "text"), labelled.where("doc_id < 300").select("doc_id", "toxic"))
+    assert held_out_errors(labelled, toxicity.toxicity_score(model), "toxic") < 0.03
+
+
+def test_probabilities_of_words_add_up_to_one_at_most():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abc", k=rng.randrange(1, 6))) + toxicity.END for _ in range(300)]
+    counts, following = defaultdict(lambda: np.zeros(2, int)), defaultdict(lambda: [set(), set()])
+    for word, n in Counter(words).items():
+        for label in (0, 1):
+            seen = rng.randrange(n + 1)
+            for end in range(len(word) + 1):
+                counts[word[:end]][label] += seen
+                if seen and end:
+                    following[word[:end - 1]][label].add(word[end - 1])
+    starts = pd.DataFrame([(s, *c, *map(len, following[s])) for s, c in counts.items() if c.sum()],
+                          columns=["start", "toxic", "ordinary", "toxic_next", "ordinary_next"])
+    found = toxicity.likelihoods(starts)
+    sums = sum(p for s, (p, _) in found.items() if s.endswith(toxicity.END))
+    assert all(0.5 < sums) and all(sums <= 1 + 1e-9)
+
+
 def test_odd_texts_and_missing_labels(spark, labelled):
     odd = spark.createDataFrame([(None, None), (1, ""), (1, " \n"), (2, "!"), (3, "x" * 100_000)], "doc_id long, text string")
     none = labelled.select("doc_id", F.lit(None).cast("int").alias("quality"), F.lit(None).cast("int").alias("toxic"))
