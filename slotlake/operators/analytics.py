@@ -453,3 +453,30 @@ def booking_lifecycle(bookings_with_feed: DataFrame, events_with_feed: DataFrame
                     F.coalesce("_reschedules", F.lit(0)).alias("number_of_reschedules"), "cancelled_at",
                     F.col("_last.event_type").alias("last_event_type"), F.col("_last.created_at").alias("last_event_at"),
                     F.col("_last.status").alias("current_status")))
+
+
+def doctor_bookings_not_counted(bookings: DataFrame, active_months: DataFrame, events: DataFrame, start, end) -> DataFrame:
+    """Per doctor and visit month: bookings that the KPIs count, and the others by the first reason that applies.
+
+    Creations are reduced to one row per booking and calendar with the days
+    of the confirmed ones, so no booking is doubled.  Bookings without a
+    doctor or a visit time in the period are left out.
+    """
+    visit = F.to_date("booking_date_time")
+    rows = (bookings.where(F.col("doctor_id").isNotNull() & (visit >= F.lit(start)) & (visit < F.lit(end)))
+            .select("doctor_id", "booking_id", F.col("booked_calendar_id").alias("calendar_id"),
+                    visit.alias("date_day"), F.trunc(visit, "month").alias("year_month")))
+    active = active_months.select("calendar_id", "year_month").distinct().withColumn("_active", F.lit(True))
+    confirmed_day = F.when(F.lower("status") == "confirmed", F.to_date("created_at"))
+    creations = (events.where(F.col("event_type") == "booking-created").groupBy("booking_id", "calendar_id")
+                 .agg(F.collect_set(confirmed_day).alias("_days")))
+    reason = (F.when(F.col("_active").isNull(), "outside_grid")
+              .when(F.col("_days").isNull(), "without_creation")
+              .when(F.size("_days") == 0, "unconfirmed")
+              .when(~F.array_contains("_days", F.col("date_day")), "created_other_day")
+              .otherwise("counted"))
+    found = (rows.join(active, ["calendar_id", "year_month"], "left").join(creations, ["booking_id", "calendar_id"], "left")
+             .select("year_month", "doctor_id", reason.alias("reason")))
+    reasons = ("outside_grid", "without_creation", "unconfirmed", "created_other_day", "counted")
+    return found.groupBy("year_month", "doctor_id").agg(
+        F.count(F.lit(1)).alias("number_of_bookings"), *[F.count_if(F.col("reason") == r).alias(r) for r in reasons])

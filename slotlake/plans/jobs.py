@@ -468,6 +468,14 @@ def booking_lifecycle(spark, source_dir):
                                                                       b.raw.external_booking_events))
 
 
+def doctor_bookings_not_counted(spark, source_dir):
+    """How many bookings of each doctor and month the KPIs leave out, and why."""
+    b = _build(spark, source_dir)
+    p = b.params
+    months = grid.calendar_months(b.stg_calendars, p.start, p.end, p.as_of)
+    return analytics.doctor_bookings_not_counted(b.dim_bookings, months, b.fact_booking_events, p.start, p.end)
+
+
 def same_day_cancellations(spark, source_dir):
     """Confirmed bookings made on the visit day, per doctor and month, and
     how many of them were cancelled that day."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from slotlake.operators import analytics, dimensions
+from slotlake.operators import analytics, dimensions, grid
 from slotlake.operators.events import latest_versions, stacked_feeds
 from tests.builders import D, T, booking, calendar, event, raw_tables
 
@@ -88,3 +88,19 @@ def test_lifecycle_follows_the_latest_versions(spark):
         ("external", 1, 2, day(22), None, 0, 0, None, None, None, None),
         ("patient", 1, 1, day(20), day(1), 3, 2, None, "booking-reschedules", day(4), None),
         ("patient", 2, 1, day(21), None, 0, 0, None, None, None, None)]
+
+
+def test_bookings_fall_under_the_first_reason(spark):
+    visit, before = T(2025, 5, 10, 9), T(2025, 5, 8, 9)
+    raw = raw_tables(
+        spark, calendars=[calendar(1, 7, T(2025, 4, 20), T(2025, 6, 2))],
+        patient_bookings=[booking(i, 1, 1, 7, visit) for i in (1, 1, 2, 3, 4, 5)] + [
+            booking(6, 1, 1, 7, T(2025, 7, 1, 9)), booking(7, 1, None, 7, visit), booking(8, 1, 1, None, visit), booking(9, 1, 1, 7, None)],
+        patient_booking_events=[
+            event(1, 1, 1, before), event(2, 1, 1, visit, status="Confirmed"), event(3, 2, 1, before), event(4, 3, 1, visit, status="confirmed "),
+            event(5, 3, 1, visit, status=None), event(6, 4, 2, visit), event(7, 5, 1, visit, event_type="booking-cancelled")])
+    events = latest_versions(stacked_feeds(raw.patient_booking_events, raw.external_booking_events))
+    start, end = D(2025, 1, 1), D(2026, 1, 1)
+    months = grid.calendar_months(raw.calendars, start, end, D(2025, 12, 31))
+    got = analytics.doctor_bookings_not_counted(bookings_of(raw), months, events, start, end)
+    assert sorted(map(tuple, got.collect())) == [(D(2025, 5, 1), 7, 7, 1, 2, 1, 1, 2), (D(2025, 7, 1), 7, 1, 1, 0, 0, 0, 0)]
