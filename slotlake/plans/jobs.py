@@ -25,7 +25,7 @@ from slotlake.operators import analytics, dimensions, engagement, events, grid,
 from slotlake.operators import quality, staging
 from slotlake.operators.marts import monthly_kpi_summary as kpi_summary
 from slotlake.plans import event_loads as loads
-from slotlake.plans import publish, release
+from slotlake.plans import publish, quarantine, release
 from slotlake.plans.build import PARTITIONING, STORED_TABLES, WarehouseBuild
 from slotlake.plans.declared_tests import (
     ACCEPTED_VALUES, COMPOSITE_KEYS, FOREIGN_KEYS, RAW_NOT_NULL, TIME_COLUMNS, UNIQUE,
@@ -567,6 +567,17 @@ def publish_warehouse(spark, source_dir, state_dir=None, database=None):
     return publish.profile(spark, names)
 
 
+def quarantine_failing_rows(spark, source_dir, state_dir=None):
+    """Set aside the raw rows that fail a data test, build the warehouse from
+    the others and test it; one row for each row id and test that it failed."""
+    store = _store(spark, "quarantine", state_dir)
+    accepted = quarantine.set_aside(store, _raw(spark, source_dir))
+    b = WarehouseBuild(spark, accepted, DOCUMENTED, store)
+    results = quality.run_tests(declared_suite(), _test_tables(b, _staged_events(spark, accepted, store)))
+    quality.raise_on_failures(store.write("data_test_results", results))
+    return quarantine.quarantine_report(store)
+
+
 # ---------------------------------------------------------- quality checks
 def check_not_null(spark, source_dir):
     """NULL counts of the columns declared not null on the raw tables."""
