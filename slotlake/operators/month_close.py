@@ -47,6 +47,33 @@ def known_versions(events: DataFrame, closes: list[dt.date]) -> DataFrame:
             .select(EVENT_KEY, "since", "until", "version.*"))
 
 
+def known(view: int | Column) -> Column:
+    """Whether a version is the latest one known at the close of number ``view``."""
+    return (F.col("since") <= view) & (F.col("until") > view)
+
+
+def confirmed_pairs(booked: DataFrame, events: DataFrame, closes: list[dt.date]) -> DataFrame:
+    """Booked grid rows with their confirmed creations, each with the closes at which it was known."""
+    creations = confirmed_creations(known_versions(events, closes), keep=["since", "until"])
+    return booked.join(creations.withColumnRenamed("event_day", "date_day"), ["booking_id", "calendar_id", "date_day"])
+
+
+def engagement_by_view(pairs: DataFrame, month_weeks: DataFrame, params: BuildParams,
+                       views: range) -> tuple[DataFrame, DataFrame]:
+    """Whether each doctor-month is ``engaged``, and each doctor's ``first`` engaged month: arrays over ``views``."""
+    made = pairs.where((F.col("booked_by") == "doctor") & F.col("doctor_id").isNotNull() & F.col("is_full_week"))
+    weekly = made.groupBy("year_month", "doctor_id", "beginning_of_week").agg(F.array(*[
+        (F.count_if(known(v)) >= params.doctor_min_bookings)
+        & (F.count_if(known(v) & F.col("is_mobile")) >= params.doctor_min_mobile) for v in views]).alias("engaged"))
+    monthly = (weekly.groupBy("year_month", "doctor_id")
+               .agg(F.array(*[F.count_if(F.get("engaged", F.lit(i))) for i in range(len(views))]).alias("weeks"))
+               .join(F.broadcast(month_weeks), "year_month")
+               .withColumn("engaged", F.transform("weeks", lambda n: (n > 0) & (n >= F.col("number_of_full_weeks")))))
+    first = monthly.groupBy("doctor_id").agg(F.array(*[
+        F.min(F.when(F.get("engaged", F.lit(i)), F.col("year_month"))) for i in range(len(views))]).alias("first"))
+    return monthly, first
+
+
 def kpi_changes(booked: DataFrame, events: DataFrame, month_weeks: DataFrame, params: BuildParams) -> DataFrame:
     """Bookings and (newly) engaged doctors of each month, at its close and now.
 
@@ -57,26 +84,11 @@ def kpi_changes(booked: DataFrame, events: DataFrame, month_weeks: DataFrame, pa
     closes = [(m + dt.timedelta(days=32)).replace(day=1) for m in months]
     views = range(len(closes) + 1)
 
-    def known(view: int | Column) -> Column:
-        return (F.col("since") <= view) & (F.col("until") > view)
-
     # The close of the row's own month, and the view of today.
     own_close, today = F.months_between("year_month", F.lit(months[0])).cast("int"), F.lit(views[-1])
 
-    creations = confirmed_creations(known_versions(events, closes), keep=["since", "until"])
-    pairs = booked.join(creations.withColumnRenamed("event_day", "date_day"), ["booking_id", "calendar_id", "date_day"])
-
-    # For every view of the log: which weeks, then months, a doctor was engaged in.
-    made = pairs.where((F.col("booked_by") == "doctor") & F.col("doctor_id").isNotNull() & F.col("is_full_week"))
-    weekly = made.groupBy("year_month", "doctor_id", "beginning_of_week").agg(F.array(*[
-        (F.count_if(known(v)) >= params.doctor_min_bookings)
-        & (F.count_if(known(v) & F.col("is_mobile")) >= params.doctor_min_mobile) for v in views]).alias("engaged"))
-    monthly = (weekly.groupBy("year_month", "doctor_id")
-               .agg(F.array(*[F.count_if(F.get("engaged", F.lit(v))) for v in views]).alias("weeks"))
-               .join(F.broadcast(month_weeks), "year_month")
-               .withColumn("engaged", F.transform("weeks", lambda n: (n > 0) & (n >= F.col("number_of_full_weeks")))))
-    first = monthly.groupBy("doctor_id").agg(F.array(*[
-        F.min(F.when(F.get("engaged", F.lit(v)), F.col("year_month"))) for v in views]).alias("first"))
+    pairs = confirmed_pairs(booked, events, closes)
+    monthly, first = engagement_by_view(pairs, month_weeks, params, views)
     engaged = monthly.join(first, "doctor_id").select("year_month", "doctor_id", *[
         column for name, view in (("at_close", own_close), ("final", today)) for column in (
             F.get("engaged", view).alias(f"engaged_{name}"), (F.get("first", view) == F.col("year_month")).alias(f"new_engaged_{name}"))])

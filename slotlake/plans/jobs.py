@@ -25,7 +25,7 @@ from slotlake.operators import analytics, dimensions, engagement, events, grid,
 from slotlake.operators import quality, staging
 from slotlake.operators.marts import monthly_kpi_summary as kpi_summary
 from slotlake.plans import event_loads as loads
-from slotlake.plans import publish, quarantine, release
+from slotlake.plans import mart_changes, publish, quarantine, release
 from slotlake.plans.build import PARTITIONING, STORED_TABLES, WarehouseBuild
 from slotlake.plans.declared_tests import (
     ACCEPTED_VALUES, COMPOSITE_KEYS, FOREIGN_KEYS, RAW_NOT_NULL, TIME_COLUMNS, UNIQUE,
@@ -49,6 +49,8 @@ FRESHNESS_HOURS = 24.0
 SNAPSHOT_TABLES = ("clinics", "patient_bookings", "external_bookings")
 # New files that one streaming micro-batch takes from each feed.
 FILES_PER_BATCH = 1_000
+# First night whose changes to the doctor mart are published.
+FIRST_PUBLISHED_NIGHT = dt.datetime(2025, 12, 1)
 # First night of the event load that keeps a log.
 FIRST_LOGGED_NIGHT = dt.datetime(2025, 12, 1)
 # Load stamp of a full-refresh event load.
@@ -357,6 +359,20 @@ def kpi_changes_after_month_close(spark, source_dir):
     return month_close.kpi_changes(b.booked_rows, versions, b.month_weeks, b.params)
 
 
+def publish_kpi_changes(spark, source_dir, state_dir=None):
+    """Doctor-months of the monthly mart that each night's events added, changed or removed.
+
+    With the same ``state_dir`` only nights not yet published are worked out."""
+    b = _build(spark, source_dir)
+    store = _store(spark, "kpi-changes", state_dir)
+    feeds = b.raw.patient_booking_events, b.raw.external_booking_events
+    bounds = loads.cutoff_range(spark, *feeds)
+    if bounds:
+        mart_changes.publish_missing_nights(store, b.booked_rows, events.stacked_feeds(*feeds), b.month_weeks,
+                                            b.params, FIRST_PUBLISHED_NIGHT, bounds[1])
+    return mart_changes.published_changes(store)
+
+
 def calendar_monthly_utilization(spark, source_dir):
     """Active days, booked days and bookings per calendar and month."""
     return analytics.calendar_monthly_utilization(_build(spark, source_dir).fact_booking_calendar_daily)
