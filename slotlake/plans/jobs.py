@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlake.config import AS_WRITTEN, DOCUMENTED, BuildParams
-from slotlake.operators import analytics, dimensions, engagement, events, grid, month_close, monitoring
+from slotlake.operators import analytics, dimensions, engagement, events, forecast, grid, month_close, monitoring
 from slotlake.operators import quality, staging
 from slotlake.operators.marts import monthly_kpi_summary as kpi_summary
 from slotlake.plans import event_loads as loads
@@ -33,7 +33,8 @@ from slotlake.plans.declared_tests import (
 from slotlake.session import (
     apply_session_conf, new_run_dir, tune_shuffle_partitions)
 from slotlake.sources.raw import RawTables, load_raw, read_source, table_path
-from slotlake.sources.schemas import ARRIVAL_COLUMN, DECLARED_COLUMNS, EVENT_COLUMNS, RAW_TABLES
+from slotlake.sources.schemas import (
+    ARRIVAL_COLUMN, BOOKING_FEEDS, DECLARED_COLUMNS, EVENT_COLUMNS, EVENT_FEEDS, RAW_TABLES)
 from slotlake.sources.store import TableStore
 from slotlake.streaming import engagement as live
 from slotlake.streaming import events as streams
@@ -49,6 +50,8 @@ FRESHNESS_HOURS = 24.0
 SNAPSHOT_TABLES = ("clinics", "patient_bookings", "external_bookings")
 # New files that one streaming micro-batch takes from each feed.
 FILES_PER_BATCH = 1_000
+# Month whose engagement is forecast, on its first day.
+FORECAST_MONTH = dt.date(2025, 12, 1)
 # First night whose changes to the doctor mart are published.
 FIRST_PUBLISHED_NIGHT = dt.datetime(2025, 12, 1)
 # First night of the event load that keeps a log.
@@ -373,6 +376,17 @@ def publish_kpi_changes(spark, source_dir, state_dir=None):
     return mart_changes.published_changes(store)
 
 
+def forecast_doctor_engagement(spark, source_dir):
+    """Probability that each known doctor's coming month is an engaged one, from what is known as it starts."""
+    raw, start = _raw(spark, source_dir), F.lit(FORECAST_MONTH).cast("timestamp_ntz")
+    time_columns = dict.fromkeys(EVENT_FEEDS, ARRIVAL_COLUMN) | dict.fromkeys(BOOKING_FEEDS, "booking_date_time")
+    past = {t: raw.get(t).where(F.col(c) < start) for t, c in time_columns.items()}
+    store = _store(spark, "forecast")
+    b = WarehouseBuild(spark, RawTables(calendars=raw.calendars, **past), DOCUMENTED, scratch=store)
+    signals = forecast.doctor_month_signals(b.fact_doctors_engagement, b.doctor_weekly, b.dim_dates, FORECAST_MONTH)
+    return forecast.engagement_probability(store.write("doctor_month_signals", signals), FORECAST_MONTH)
+
+
 def calendar_monthly_utilization(spark, source_dir):
     """Active days, booked days and bookings per calendar and month."""
     return analytics.calendar_monthly_utilization(_build(spark, source_dir).fact_booking_calendar_daily)
