@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slotlake.functions import percent, surrogate_key
 from slotlake.functions.dates import date_spine, day_of_week
-from slotlake.functions.rows import REPLICATE_CHUNK, replicate
+from slotlake.functions.rows import REPLICATE_CHUNK, latest_per_key, replicate
 
 
 @settings(max_examples=25, deadline=None)
@@ -46,3 +46,10 @@ def test_replicate_makes_exact_copies(spark):
     counts = {r.k: (r.n, r.lo, r.hi) for r in out.groupBy("k").agg(
         F.count(F.lit(1)).alias("n"), F.min("i").alias("lo"), F.max("i").alias("hi")).collect()}
     assert counts == {"a": (n, 1, n), "b": (1, 1, 1)}
+
+
+def test_latest_row_of_a_key_does_not_depend_on_row_order(spark):
+    rows = [(1, 5, "a"), (1, 5, "b"), (1, 4, "c"), (2, None, "d")]
+    for given in (rows, rows[::-1]):
+        df = spark.createDataFrame(given, "k int, at int, v string").coalesce(1)
+        assert sorted(map(tuple, latest_per_key(df, ["k"], ["at", "at"]).collect())) == [(1, 5, "b"), (2, None, "d")]

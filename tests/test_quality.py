@@ -89,3 +89,15 @@ def test_volume_spike_and_drop(spark, last, kind):
     found = monitoring.check_volume({"t": (df, "ts")}).collect()
     day15 = [r for r in found if r.day == dt.date(2025, 1, 15)]
     assert (day15[0].kind if day15 else None) == kind
+
+
+def test_packed_keys_differ_as_their_values_do(spark):
+    # Made-up keys: digests, their bytes as text, numbers and near misses of each.
+    texts = ["417e", "A~", "41", "A", "4", "41\n", "41AB", "41ab", "", "\x00A", "ab" * 16, "AB" * 16]
+    numbers = [0, 1, 255, 256, -1, 2**63 - 1, -2**63]
+    for values, kind in ((texts, "string"), (numbers, "bigint")):
+        df = spark.createDataFrame([(v,) for v in [*values, None]], f"k {kind}")
+        packed = [r[0] for r in df.select(*quality._key_parts(df, ("k",))).collect()]
+        assert len(set(map(str, packed))) == len(values) + 1 and packed[-1] is None
+    digest = spark.createDataFrame([("0f" * 16,)], "k string")
+    assert len(digest.select(*quality._key_parts(digest, ("k",))).first()[0]) == 17
