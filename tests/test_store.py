@@ -60,6 +60,23 @@ def test_interrupted_merge_loses_nothing(spark, scratch, monkeypatch, stopped_at
     assert contents(store) == {1: "a", 2: "B", 15: "c", 16: "e", 35: "D"}
 
 
+@pytest.mark.parametrize("few_rows", [0, 10])
+def test_a_small_batch_leaves_stored_rows_where_they_are(spark, scratch, monkeypatch, few_rows):
+    monkeypatch.setattr("slotlake.sources.store.FEW_ROWS", few_rows)
+    plans = []
+
+    class Watched(TableStore):
+        def _gathered(self, df, columns):
+            plans.append(df._jdf.queryExecution().sparkPlan().toString())
+            return super()._gathered(df, columns)
+
+    store = Watched(spark, scratch)
+    store.write_partitioned("t", keyed(spark, {1: "a", 2: "b", 15: "c"}), part())
+    store.merge_partitions("t", keyed(spark, {2: "B", 3: "e"}), ["booking_event_id"], part())
+    assert contents(store) == {1: "a", 2: "B", 3: "e", 15: "c"}
+    assert ("SortMergeJoin" in plans[-1]) == (few_rows == 0)
+
+
 def test_loads_continue_from_stored_nights(spark, scratch, monkeypatch):
     rows = [event(i, i, 1, T(2025, 3, i, 10), ingested=T(2025, 3, i, 12)) for i in range(1, 6)]
     store = TableStore(spark, scratch)
