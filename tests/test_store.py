@@ -75,6 +75,9 @@ def test_a_small_batch_leaves_stored_rows_where_they_are(spark, scratch, monkeyp
     store.merge_partitions("t", keyed(spark, {2: "B", 3: "e"}), ["booking_event_id"], part())
     assert contents(store) == {1: "a", 2: "B", 3: "e", 15: "c"}
     assert ("SortMergeJoin" in plans[-1]) == (few_rows == 0)
+    held = store.touched("t", keyed(spark, {4: "f"}), part())
+    assert "SortMergeJoin" not in held._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(r.booking_event_id for r in held.collect()) == [1, 2, 3]
 
 
 def test_loads_continue_from_stored_nights(spark, scratch, monkeypatch):
