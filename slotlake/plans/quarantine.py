@@ -17,7 +17,7 @@ from slotlake.functions.rows import latest_per_key
 from slotlake.plans.declared_tests import ACCEPTED_VALUES, RAW_NOT_NULL
 from slotlake.sources.raw import RawTables
 from slotlake.sources.schemas import BOOKING_FEEDS, DECLARED_COLUMNS, EVENT_FEEDS, RAW_TABLES
-from slotlake.sources.store import TableStore
+from slotlake.sources.store import TableStore, few
 
 # References of each raw table: column and the tables that hold its parent rows.
 REFERENCES = {
@@ -32,12 +32,17 @@ def _failure(kind: str, column: str, fails: Column) -> Column:
     return F.when(fails, F.struct(F.lit(kind).alias("test_kind"), F.lit(column).alias("column_name")))
 
 
-def _mark(rows: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether the row's ``column`` is among ``values``, which are distinct and not NULL."""
-    return rows.join(values.withColumn(flag, F.lit(True)), column, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
+def _mark(store: TableStore, table: str, rows: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: whether the row's ``column`` is among ``values``, which are distinct and not NULL.
+
+    The values are stored first, so that rows are shuffled only if many values fail.
+    """
+    values = store.write(f"_work{flag}_{table}", values)
+    found = few(values.withColumn(flag, F.lit(True)), values.count())
+    return rows.join(found, column, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
 
 
-def tested_rows(table: str, raw: RawTables, accepted: dict[str, DataFrame]) -> DataFrame:
+def tested_rows(store: TableStore, table: str, raw: RawTables, accepted: dict[str, DataFrame]) -> DataFrame:
     """All rows of a raw table with ``failed_tests``, an array that is empty for accepted rows.
 
     ``accepted`` holds the accepted rows of every table that this one refers
@@ -52,13 +57,13 @@ def tested_rows(table: str, raw: RawTables, accepted: dict[str, DataFrame]) -> D
     repeated = F.col(key).isNull()
     if table in BOOKING_FEEDS:
         ids = [raw.get(feed).select(key).where(F.col(key).isNotNull()).distinct() for feed in BOOKING_FEEDS]
-        rows = _mark(rows, key, ids[0].join(ids[1], key, "left_semi"), "_in_both_feeds")
+        rows = _mark(store, table, rows, key, ids[0].join(ids[1], key, "left_semi"), "_in_both_feeds")
         repeated = repeated | F.col("_in_both_feeds")
     failures.append(_failure("primary_key", key, repeated))
     for column, parents in REFERENCES.get(table, {}).items():
         known = reduce(DataFrame.union, [accepted[p].select(column) for p in parents])
-        orphans = rows.select(column).where(F.col(column).isNotNull()).distinct().join(known, column, "left_anti")
-        rows = _mark(rows, column, orphans, f"_orphan_{column}")
+        orphans = raw.get(table).select(column).where(F.col(column).isNotNull()).distinct().join(known, column, "left_anti")
+        rows = _mark(store, table, rows, column, orphans, f"_orphan_{column}")
         failures.append(_failure("foreign_key", column, F.col(f"_orphan_{column}")))
     return rows.select(*columns, F.array_compact(F.array(*failures)).alias("failed_tests"))
 
@@ -78,7 +83,7 @@ def set_aside(store: TableStore, raw: RawTables) -> RawTables:
     """Store failing rows as ``quarantine_<table>``, with their reasons, and return the accepted ones."""
     accepted: dict[str, DataFrame] = {}
     for table in RAW_TABLES:  # parents come first
-        tested = tested_rows(table, raw, accepted).withColumn("is_accepted", F.size("failed_tests") == 0)
+        tested = tested_rows(store, table, raw, accepted).withColumn("is_accepted", F.size("failed_tests") == 0)
         tested = store.write(f"tested_{table}", tested)
         store.write(f"quarantine_{table}", tested.where(~F.col("is_accepted")).drop("is_accepted"))
         rows = tested.where("is_accepted").drop("is_accepted", "failed_tests")

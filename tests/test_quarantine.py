@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from slotlake.plans import quarantine
 from slotlake.plans.quarantine import quarantine_report, set_aside
 from slotlake.sources.store import TableStore
 from tests.builders import T, booking, calendar, event, raw_tables
@@ -58,6 +59,16 @@ def test_one_rejected_row_takes_along_what_refers_to_it(spark, scratch):
     assert rows_of(kept) == rows_of(raw.external_bookings.where(F.col("booking_id") == 5))
 
 
+def test_rows_stay_where_they_are_if_few_values_fail(spark, scratch, monkeypatch):
+    raw = raw_tables(spark, external_bookings=[booking(i, 1, 1, None, NIGHT) for i in range(3)])
+    accepted = {t: raw.get(t) for t in ("patients", "doctors", "calendars")}
+    for few_rows, joins in ((10, 0), (-1, 4)):
+        monkeypatch.setattr("slotlake.sources.store.FEW_ROWS", few_rows)
+        tested = quarantine.tested_rows(TableStore(spark, scratch), "external_bookings", raw, accepted)
+        assert tested._jdf.queryExecution().sparkPlan().toString().count("SortMergeJoin") == joins
+        assert [len(r.failed_tests) for r in tested.collect()] == [2, 2, 2]
+
+
 def test_tables_without_rows(spark, scratch):
     store = TableStore(spark, scratch)
     accepted = set_aside(store, raw_tables(spark))
