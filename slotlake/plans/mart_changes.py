@@ -24,20 +24,19 @@ FIGURES = ("is_engaged_month boolean, first_engaged_month date, is_first_engaged
            "nb_of_bookings bigint, nb_of_unique_patient_visits bigint")
 CHANGE = f"run_at timestamp_ntz, change string, figures struct<{FIGURES}>"
 SCHEMA = f"year_month date, doctor_id bigint, published struct<{FIGURES}>, changes array<struct<{CHANGE}>>"
-# Missing nights worked out in one pass over the events.
-NIGHTS_AT_ONCE = 31
+# Missing nights for which one pass pairs bookings with events, and those whose figures are worked out side by side.
+NIGHTS_A_PASS, NIGHTS_AT_ONCE = 124, 31
+PAIRS = "_work_known_pairs"
+PAIR_COLUMNS = [*KEY, "patient_id", "beginning_of_week", "is_full_week", "booked_by", "is_mobile", "since", "until"]
 
 
-def mart_by_night(booked: DataFrame, events: DataFrame, month_weeks: DataFrame, params: BuildParams,
-                  nights: list[dt.datetime]) -> DataFrame:
-    """The doctor mart as known on each of ``nights``, side by side.
+def mart_by_night(pairs: DataFrame, month_weeks: DataFrame, params: BuildParams, views: range) -> DataFrame:
+    """The doctor mart as known on each night of ``views``, side by side.
 
     ``by_night`` is an array with the figures of a doctor-month for each
-    night, NULL where the mart had no such row.  It counts only event rows
-    that had arrived before the night.
+    night, NULL where the mart had no such row.  It counts only ``pairs``
+    that were known on the night.
     """
-    views = range(len(nights))
-    pairs = confirmed_pairs(booked, events, nights).where(F.col("doctor_id").isNotNull())
     monthly, first = engagement_by_view(pairs, month_weeks, params, views)
     patients = pairs.groupBy(*KEY, "patient_id").agg(F.array(*[F.count_if(known(v)) for v in views]).alias("made"))
     counted = patients.groupBy(*KEY).agg(
@@ -81,14 +80,20 @@ def publish_missing_nights(store: TableStore, booked: DataFrame, events: DataFra
     done = store.latest_version(PUBLISHED)
     if done is not None:
         first = dt.datetime.strptime(str(done), "%Y%m%d%H%M%S") + dt.timedelta(days=1)
-    while first <= last:
-        nights = [first + dt.timedelta(days=d) for d in range(min((last - first).days + 1, NIGHTS_AT_ONCE))]
-        before = store.read_latest(PUBLISHED)
-        if before is None:
-            before = store.spark.createDataFrame([], SCHEMA)
-        rows = with_changes(mart_by_night(booked, events, month_weeks, params, nights), before, nights)
-        store.write_version(PUBLISHED, run_version(nights[-1]), rows)
-        first = nights[-1] + dt.timedelta(days=1)
+    missing = [first + dt.timedelta(days=d) for d in range((last - first).days + 1)]
+    for start in range(0, len(missing), NIGHTS_A_PASS):
+        in_pass = missing[start:start + NIGHTS_A_PASS]
+        pairs = confirmed_pairs(booked, events, in_pass).where(F.col("doctor_id").isNotNull())
+        pairs = store.write(PAIRS, pairs.select(*PAIR_COLUMNS))
+        for at in range(0, len(in_pass), NIGHTS_AT_ONCE):
+            nights = in_pass[at:at + NIGHTS_AT_ONCE]
+            # Nights are numbered anew from the first of those side by side.
+            numbered = pairs.withColumns({c: F.col(c) - at for c in ("since", "until")})
+            before = store.read_latest(PUBLISHED)
+            if before is None:
+                before = store.spark.createDataFrame([], SCHEMA)
+            rows = with_changes(mart_by_night(numbered, month_weeks, params, range(len(nights))), before, nights)
+            store.write_version(PUBLISHED, run_version(nights[-1]), rows)
 
 
 def published_changes(store: TableStore) -> DataFrame:

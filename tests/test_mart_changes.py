@@ -6,7 +6,7 @@ import datetime as dt
 
 from slotlake.config import DOCUMENTED
 from slotlake.operators.events import stacked_feeds
-from slotlake.plans import jobs
+from slotlake.plans import jobs, mart_changes
 from slotlake.plans.build import WarehouseBuild
 from slotlake.plans.mart_changes import publish_missing_nights, published_changes
 from slotlake.sources.raw import RawTables, load_raw
@@ -72,3 +72,30 @@ def test_nights_run_one_by_one_publish_each_change_once(spark, scratch):
         (T(2025, 12, 4), *month, "changed", False, None, False, 2, 1),
         (T(2025, 12, 5), *month, "changed", False, None, False, 1, 0),
         (T(2025, 12, 6), *month, "removed", None, None, None, None, None)]
+
+
+def test_many_missing_nights_read_the_events_once(spark, scratch, monkeypatch):
+    visit, passes = T(2025, 12, 2, 9), []
+    raw = raw_tables(
+        spark, calendars=[calendar(1, 10, T(2025, 1, 1))], external_bookings=[booking(1, 1, 1, 10, visit)],
+        # Made up: a booking that is cancelled six weeks late.
+        external_booking_events=[event(1, 1, 1, visit),
+                                 event(1, 1, 1, T(2025, 12, 2, 10), status="cancelled", ingested=T(2026, 1, 15, 9))])
+    b, pair = WarehouseBuild(spark, raw), mart_changes.confirmed_pairs
+    monkeypatch.setattr(mart_changes, "confirmed_pairs", lambda *args: passes.append(args) or pair(*args))
+    store = TableStore(spark, scratch)
+    publish_missing_nights(store, b.booked_rows, stacked_feeds(raw.patient_booking_events, raw.external_booking_events),
+                           b.month_weeks, DOCUMENTED, T(2025, 12, 2), T(2026, 2, 20))
+    assert [(r.run_at, r.change) for r in sorted(published_changes(store).collect())] == [
+        (T(2025, 12, 3), "added"), (T(2026, 1, 16), "removed")]
+    assert len(passes) == 1
+
+
+def test_figures_of_many_nights_are_dealt_out_in_smaller_parts(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    jobs.dim_clinics(spark, data_dir("sf0.001"))
+    usual = spark.conf.get(size)
+    jobs.kpi_changes_after_month_close(spark, data_dir("sf0.001"))
+    assert int(spark.conf.get(size).rstrip("m")) * 4 <= int(usual.rstrip("m"))
+    jobs.dim_clinics(spark, data_dir("sf0.001"))
+    assert spark.conf.get(size) == usual
