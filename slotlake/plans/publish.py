@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DateType, IntegralType, StructType, TimestampNTZType, TimestampType
 
 PROFILE = ["layer", "relation_name", "kind", "column_name", "position", "row_count", "null_count", "distinct_count"]
 
@@ -34,6 +34,21 @@ def publish(spark: SparkSession, views: dict[str, tuple[str, list[str]]], tables
     return {prefix + f"`{n}`": kind for kind, names in (("view", views), ("table", tables)) for n in names}
 
 
+def _cell(rows: DataFrame, place: int, column: str) -> Column:
+    """A column's place and value: a whole number where its type allows, which is cheaper to count than text."""
+    kind, value = rows.schema[column].dataType, F.col(column)
+    number, text = F.lit(None), F.lit(None)
+    if isinstance(kind, (IntegralType, BooleanType)):
+        number = value
+    elif isinstance(kind, DateType):
+        number = F.unix_date(value)
+    elif isinstance(kind, (TimestampType, TimestampNTZType)):
+        number = F.unix_micros(value.cast("timestamp"))
+    else:
+        text = value
+    return F.struct(F.lit(place).alias("position"), number.cast("bigint").alias("number"), text.cast("string").alias("text"))
+
+
 def profile(spark: SparkSession, relations: dict[str, str]) -> DataFrame:
     """Rows, NULLs and distinct values of every column of the named relations, read back by name.
 
@@ -47,11 +62,11 @@ def profile(spark: SparkSession, relations: dict[str, str]) -> DataFrame:
         rows = spark.table(relation)
         columns += [(number, layer, name, kind, column, place) for place, column in enumerate(rows.columns, 1)]
         stacked.append(rows.select(F.lit(number).alias("relation"), F.explode(F.array(*[
-            F.struct(F.lit(place).alias("position"), F.col(column).cast("string").alias("value"))
-            for place, column in enumerate(rows.columns, 1)])).alias("cell")).select("relation", "cell.*"))
-    values = reduce(DataFrame.unionByName, stacked).groupBy("relation", "position", "value").agg(F.count(F.lit(1)).alias("n"))
+            _cell(rows, place, column) for place, column in enumerate(rows.columns, 1)])).alias("cell")).select("relation", "cell.*"))
+    values = reduce(DataFrame.unionByName, stacked).groupBy("relation", "position", "number", "text").agg(F.count(F.lit(1)).alias("n"))
+    missing = F.col("number").isNull() & F.col("text").isNull()
     counts = values.groupBy("relation", "position").agg(
-        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
-        F.count("value").alias("distinct_count"))
+        F.sum("n").alias("row_count"), F.sum(F.when(missing, F.col("n"))).alias("null_count"),
+        F.count_if(~missing).alias("distinct_count"))
     known = spark.createDataFrame(columns, "relation int, layer string, relation_name string, kind string, column_name string, position int")
     return known.join(counts, ["relation", "position"], "left").fillna(0, PROFILE[-3:]).select(*PROFILE)

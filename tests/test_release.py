@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from slotlake.plans import jobs, release
+from slotlake.plans import jobs, publish, release
 from slotlake.plans.build import STORED_TABLES
 from slotlake.sources.raw import load_raw
 from slotlake.sources.schemas import RAW_TABLES
@@ -70,3 +70,15 @@ def test_published_relations_are_read_back_by_name(spark, scratch):
             r = by_name[name, column]
             values = expected.agg(F.count(F.lit(1)), F.count_if(F.col(column).isNull()), F.count_distinct(column)).first()
             assert (r.position, r.row_count, r.null_count, r.distinct_count) == (place, *values)
+
+
+def test_values_are_profiled_by_type(spark):
+    spark.sql("""CREATE OR REPLACE TEMP VIEW dim_typed AS SELECT * FROM VALUES
+        (1L, true, date'2025-01-01', timestamp_ntz'2025-01-01 00:00:00.000001', 'a', 0.5D),
+        (1L, false, date'2025-01-02', timestamp_ntz'2025-01-01 00:00:00.000002', '', 1.5D),
+        (2L, NULL, NULL, NULL, NULL, NULL) AS t(id, flag, day, at, name, share)""")
+    found = {r.column_name: (r.row_count, r.null_count, r.distinct_count) for r in publish.profile(spark, {"dim_typed": "view"}).collect()}
+    assert found == {"id": (3, 0, 2)} | dict.fromkeys(["flag", "day", "at", "name", "share"], (3, 1, 2))
+    rows = spark.table("dim_typed")
+    cells = rows.select(*[publish._cell(rows, 1, c).alias(c) for c in rows.columns]).first()
+    assert {c for c in rows.columns if cells[c].text is None} == {"id", "flag", "day", "at"}
