@@ -25,6 +25,8 @@ REFERENCES = {
     **{t: {"patient_id": ["patients"], "doctor_id": ["doctors"], "calendar_id": ["calendars"]} for t in BOOKING_FEEDS},
     **{t: {"booking_id": list(BOOKING_FEEDS), "calendar_id": ["calendars"]} for t in EVENT_FEEDS},
 }
+# Both feeds of one kind have the same references, which are looked up together.
+TESTED_TOGETHER = [["patients"], ["doctors"], ["clinics"], ["calendars"], list(BOOKING_FEEDS), list(EVENT_FEEDS)]
 REPORT_KEY = ["table_name", "row_id", "test_kind", "column_name"]
 
 
@@ -32,39 +34,57 @@ def _failure(kind: str, column: str, fails: Column) -> Column:
     return F.when(fails, F.struct(F.lit(kind).alias("test_kind"), F.lit(column).alias("column_name")))
 
 
-def _mark(store: TableStore, table: str, rows: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether the row's ``column`` is among ``values``, which are distinct and not NULL.
+def failing_values(store: TableStore, tables: list[str], raw: RawTables,
+                   accepted: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Values that fail in ``tables``, which have the same references, by the flag of the rows that hold them.
 
-    The values are stored first, so that rows are shuffled only if many values fail.
+    ``accepted`` holds the accepted rows of every table referred to.  All
+    references are looked up at once, in one scan of each table.  The values
+    are stored, so that rows are shuffled only if many of them fail.
     """
-    values = store.write(f"_work{flag}_{table}", values)
-    found = few(values.withColumn(flag, F.lit(True)), values.count())
-    return rows.join(found, column, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
-
-
-def tested_rows(store: TableStore, table: str, raw: RawTables, accepted: dict[str, DataFrame]) -> DataFrame:
+    failing = {}
+    if tables[0] in BOOKING_FEEDS:
+        key = DECLARED_COLUMNS[tables[0]][0]
+        ids = reduce(DataFrame.union, [raw.get(t).select(key, F.lit(i).alias("feed")) for i, t in enumerate(BOOKING_FEEDS)])
+        feeds = ids.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("feed").alias("first"), F.max("feed").alias("last"))
+        shared = store.write(f"_work_in_both_feeds_{tables[0]}", feeds.where("first < last").select(key))
+        failing["_in_both_feeds"] = few(shared, shared.count())
+    references = REFERENCES.get(tables[0], {})
+    if references:
+        rows = reduce(DataFrame.union, [raw.get(t).select(*references) for t in tables])
+        held = rows.unpivot([], list(references), "column_name", "value").where(F.col("value").isNotNull()).distinct()
+        known = reduce(DataFrame.union, [accepted[p].select(F.lit(column).alias("column_name"), F.col(column).alias("value"))
+                                         for column, parents in references.items() for p in parents])
+        orphans = store.write(f"_work_orphans_{tables[0]}", held.join(known, ["column_name", "value"], "left_anti"))
+        sizes = dict(orphans.groupBy("column_name").count().collect())
+        for column in references:
+            values = orphans.where(F.col("column_name") == column).select(F.col("value").alias(column))
+            failing[f"_orphan_{column}"] = few(values, sizes.get(column, 0))
+    return failing
+
+
+def tested_rows(store: TableStore, table: str, raw: RawTables, accepted: dict[str, DataFrame],
+                failing: dict[str, DataFrame] | None = None) -> DataFrame:
     """All rows of a raw table with ``failed_tests``, an array that is empty for accepted rows.
 
-    ``accepted`` holds the accepted rows of every table that this one refers
-    to.  Only values without a parent row are joined back to the rows, so a
-    value that very many rows share costs one row when it is looked up.
+    ``failing`` holds the table's ``failing_values``, if they are known
+    already.  Only these are joined back to the rows, so a value that very
+    many rows share costs one row when it is looked up.
     """
     rows, key = raw.get(table), DECLARED_COLUMNS[table][0]
     columns = rows.columns
     failures = [_failure("not_null", c, F.col(c).isNull()) for t, c in RAW_NOT_NULL if t == table]
     failures += [_failure("accepted_values", c, ~F.col(c).isin(*values))
                  for t, c, values in ACCEPTED_VALUES if t == f"stg_{table}"]
+    if failing is None:
+        failing = failing_values(store, [table], raw, accepted)
+    for flag, values in failing.items():
+        rows = rows.join(values.withColumn(flag, F.lit(True)), values.columns, "left")
     repeated = F.col(key).isNull()
-    if table in BOOKING_FEEDS:
-        ids = [raw.get(feed).select(key).where(F.col(key).isNotNull()).distinct() for feed in BOOKING_FEEDS]
-        rows = _mark(store, table, rows, key, ids[0].join(ids[1], key, "left_semi"), "_in_both_feeds")
-        repeated = repeated | F.col("_in_both_feeds")
+    if "_in_both_feeds" in failing:
+        repeated = repeated | F.col("_in_both_feeds").isNotNull()
     failures.append(_failure("primary_key", key, repeated))
-    for column, parents in REFERENCES.get(table, {}).items():
-        known = reduce(DataFrame.union, [accepted[p].select(column) for p in parents])
-        orphans = raw.get(table).select(column).where(F.col(column).isNotNull()).distinct().join(known, column, "left_anti")
-        rows = _mark(store, table, rows, column, orphans, f"_orphan_{column}")
-        failures.append(_failure("foreign_key", column, F.col(f"_orphan_{column}")))
+    failures += [_failure("foreign_key", c, F.col(f"_orphan_{c}").isNotNull()) for c in REFERENCES.get(table, {})]
     return rows.select(*columns, F.array_compact(F.array(*failures)).alias("failed_tests"))
 
 
@@ -82,12 +102,15 @@ def without_copies(table: str, rows: DataFrame) -> DataFrame:
 def set_aside(store: TableStore, raw: RawTables) -> RawTables:
     """Store failing rows as ``quarantine_<table>``, with their reasons, and return the accepted ones."""
     accepted: dict[str, DataFrame] = {}
-    for table in RAW_TABLES:  # parents come first
-        tested = tested_rows(store, table, raw, accepted).withColumn("is_accepted", F.size("failed_tests") == 0)
-        tested = store.write(f"tested_{table}", tested)
-        store.write(f"quarantine_{table}", tested.where(~F.col("is_accepted")).drop("is_accepted"))
-        rows = tested.where("is_accepted").drop("is_accepted", "failed_tests")
-        accepted[table] = store.write(f"accepted_{table}", without_copies(table, rows))
+    for tables in TESTED_TOGETHER:  # parents come first
+        failing = failing_values(store, tables, raw, accepted)
+        for table in tables:
+            tested = tested_rows(store, table, raw, accepted, failing).withColumn("is_accepted", F.size("failed_tests") == 0)
+            tested = store.write(f"tested_{table}", tested)
+            store.write(f"quarantine_{table}", tested.where(~F.col("is_accepted")).drop("is_accepted"))
+            rows = tested.where("is_accepted").drop("is_accepted", "failed_tests")
+            # Events keep their copies, so the tested table serves as it is.
+            accepted[table] = rows if table in EVENT_FEEDS else store.write(f"accepted_{table}", without_copies(table, rows))
     return RawTables(**accepted)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from slotlake.operators import monitoring, quality
 from slotlake.plans.declared_tests import declared_suite
@@ -101,3 +102,11 @@ def test_packed_keys_differ_as_their_values_do(spark):
         assert len(set(map(str, packed))) == len(values) + 1 and packed[-1] is None
     digest = spark.createDataFrame([("0f" * 16,)], "k string")
     assert len(digest.select(*quality._key_parts(digest, ("k",))).first()[0]) == 17
+
+
+def test_references_of_a_table_are_checked_in_one_scan(spark):
+    child = spark.range(6).select(F.expr("nullif(id, 0)").alias("a"), (F.col("id") % 4).alias("b"))
+    tables = {"c": child, "p": spark.range(3).select(F.col("id").alias("k"))}
+    report = quality.foreign_key_report([("c", "a", "p", "k"), ("c", "b", "p", "k")], tables)
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 2
+    assert sorted(tuple(r) for r in report.collect()) == [("c", "a", 3, 3, False), ("c", "b", 1, 1, False)]

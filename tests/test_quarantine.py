@@ -73,3 +73,20 @@ def test_tables_without_rows(spark, scratch):
     store = TableStore(spark, scratch)
     accepted = set_aside(store, raw_tables(spark))
     assert accepted.patient_bookings.count() == 0 and quarantine_report(store).count() == 0
+
+
+def test_both_feeds_look_up_their_references_together(spark, scratch, monkeypatch):
+    # Both feeds hold a copy, a NULL and an unknown patient; only the external one an unknown doctor.
+    raw = raw_tables(spark, patients=[_patient(1)],
+                     patient_bookings=[booking(1, 1, None, None, NIGHT, "patient")] * 2 + [booking(2, 7, None, None, NIGHT, "patient")],
+                     external_bookings=[booking(3, 7, None, 9, NIGHT), booking(4, None, None, None, NIGHT)])
+    store, written = TableStore(spark, scratch), []
+    write = store.write
+    monkeypatch.setattr(store, "write", lambda name, df, *more: written.append(name) or write(name, df, *more))
+    accepted = set_aside(store, raw)
+    assert rows_of(quarantine_report(store)) == sorted([
+        ("patient_bookings", 2, "foreign_key", "patient_id", 1), ("external_bookings", 3, "foreign_key", "patient_id", 1),
+        ("external_bookings", 3, "foreign_key", "doctor_id", 1), ("external_bookings", 4, "not_null", "patient_id", 1)])
+    assert accepted.patient_bookings.count() == 1 and accepted.external_bookings.count() == 0
+    # Calendars, bookings and events look up references once each, bookings also ids found in both feeds.
+    assert len([name for name in written if name.startswith("_work")]) == 4
