@@ -192,3 +192,27 @@ def test_log_of_history_equals_that_of_single_nights(spark, scratch):
     _, in_one_pass = _log(spark, f"{scratch}/once", p, e, T(2025, 3, 5))
     _, by_night = _log(spark, f"{scratch}/nights", p, e, *[T(2025, 3, day) for day in range(2, 6)])
     assert in_one_pass == by_night and len(by_night) == 8 and sum(row[4] for row in by_night) > 10
+
+
+def _counted(df, rows_read):
+    """``df``, adding every row that is read from it to an accumulator."""
+    def pass_on(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(pass_on, df.schema)
+
+
+def test_history_is_read_once_for_its_arrivals_and_once_for_its_rows(spark, scratch):
+    # The feeds share ids, tie on both times and hold a NULL time and a copy.
+    patient = _late_event_rows() + [event(8, 8, 1, None, ingested=T(2025, 3, 1, 23))]
+    p, e = _feeds(spark, patient, patient[:2] + [patient[0], event(5, 5, 1, T(2025, 3, 1, 12), source="phone", ingested=T(2025, 3, 2, 23))])
+    runs = T(2025, 3, 2), T(2025, 3, 4)
+    for lookback in (None, dt.timedelta(hours=1)):
+        store, rows_read = TableStore(spark, f"{scratch}/{bool(lookback)}"), spark.sparkContext.accumulator(0)
+        loads.store_history(store, {"patient": _counted(p, rows_read), "external": _counted(e, rows_read)}, *runs, lookback)
+        assert rows_read.value == 2 * 11
+        replay = loads.replay_event_loads(spark, {"patient": p, "external": e}, *runs, lookback)
+        for name, expected in replay.items():
+            assert_same_rows(rows_of(store.read(name).select(*expected.columns)), rows_of(expected), name)
