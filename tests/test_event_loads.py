@@ -204,6 +204,14 @@ def _counted(df, rows_read):
     return df.mapInArrow(pass_on, df.schema)
 
 
+def test_a_night_reads_each_feed_once(spark, scratch):
+    p, e = _feeds(spark, _late_event_rows(), _late_event_rows()[:3])
+    store, _ = _nightly(spark, scratch, p, e, [T(2025, 3, 2)])
+    rows_read = spark.sparkContext.accumulator(0)
+    loads.nightly_event_load(store, _counted(p, rows_read), _counted(e, rows_read), T(2025, 3, 3), dt.timedelta(hours=1))
+    assert rows_read.value == 9
+
+
 def test_history_is_read_once_for_its_arrivals_and_once_for_its_rows(spark, scratch):
     # The feeds share ids, tie on both times and hold a NULL time and a copy.
     patient = _late_event_rows() + [event(8, 8, 1, None, ingested=T(2025, 3, 1, 23))]
